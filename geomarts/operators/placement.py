@@ -106,13 +106,13 @@ def impute_location(
     """
     cols = placed.columns
     has_city = F.col("city_id").isNotNull()
-    candidates = placed.where(has_city & F.col("user_id").isNotNull())
     if messages_unique:
-        candidates = candidates.where(
+        candidates = placed.where(
             (F.col("event_type") == "message") & F.col("message_id").isNotNull()
         )
     else:
-        candidates = dedup_messages(candidates)
+        candidates = dedup_messages(placed)
+    candidates = candidates.where(has_city & F.col("user_id").isNotNull())
     anchors = (
         candidates.select(
             "user_id",

@@ -15,12 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.operators import canonical as can
+from geomarts.operators import delivery as dlv
 from geomarts.operators import mobility as mob
 from geomarts.operators import placement as plc
+from geomarts.operators import social as soc
 from geomarts.operators import zones as zn
+from geomarts.operators.graph import connected_components
+from geomarts.plans import marts
 from geomarts.plans import tables as tb
 from geomarts.session import materialize, scratch_path
 from geomarts.sources.cities import load_cities, read_city_file, rejected_cities
+from geomarts.sources.landing import read_landing
 
 log = logging.getLogger(__name__)
 
@@ -71,9 +76,7 @@ def period_buckets_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per (delivery day, days late)."""
-    from geomarts.operators.delivery import late_arrivals
-
-    return late_arrivals(tb.events(spark, data_dir))
+    return dlv.late_arrivals(tb.events(spark, data_dir))
 
 
 # ---- placement ---------------------------------------------------------------
@@ -254,3 +257,175 @@ def local_hour_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_daily_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placed events and distinct users per day, city and type."""
     return zn.city_daily_activity(zn.placed_events(tb.EventLayer.whole_log(spark, data_dir).counted))
+
+
+# ---- social --------------------------------------------------------------------
+
+
+def contact_pairs_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unordered pairs in contact with message counts each way."""
+    return soc.contact_pairs(tb.events(spark, data_dir))
+
+
+def co_subscribers_report(spark: SparkSession, data_dir: str, symmetric: bool = True) -> DataFrame:
+    """Pairs of users sharing a channel, with the number of shared channels."""
+    return soc.co_subscribers(tb.events(spark, data_dir), symmetric)
+
+
+def non_contact_pairs_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-subscriber pairs with no message between them, both orders."""
+    return soc.non_contact_pairs(tb.events(spark, data_dir))
+
+
+def last_position_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest position among social events, with its city."""
+    return soc.last_position(tb.events(spark, data_dir), tb.cities(spark, data_dir), checked=True)
+
+
+def pair_positions_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-contact co-subscriber pair with both users' positions and distance."""
+    ev = materialize(tb.events(spark, data_dir), "canonical-events")
+    positions = soc.last_position(ev, tb.cities(spark, data_dir), checked=True)
+    return soc.pair_positions(soc.non_contact_pairs(ev), positions)
+
+
+def pairs_within_radius_report(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
+    """Non-contact co-subscriber pairs within the radius, both orders."""
+    ev = materialize(tb.events(spark, data_dir), "canonical-events")
+    return soc.pairs_within_radius(ev, tb.cities(spark, data_dir), radius_km)
+
+
+def nearby_user_pairs_report(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
+    """All pairs of users whose latest positions lie within the radius."""
+    positions = soc.last_position(tb.events(spark, data_dir), tb.cities(spark, data_dir), checked=True)
+    return soc.nearby_user_pairs(positions, radius_km)
+
+
+def channel_nearby_pairs_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: subscribers, placed subscribers and pairs of them living within 1 km."""
+    ev = materialize(tb.events(spark, data_dir), "canonical-events")
+    positions = soc.last_position(ev, tb.cities(spark, data_dir), checked=True)
+    return soc.channel_nearby_pairs(soc.subscriptions(ev), positions)
+
+
+def channel_audience_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: subscribers, their cities and the leading city."""
+    ev = materialize(tb.events(spark, data_dir), "canonical-events")
+    positions = soc.last_position(ev, tb.cities(spark, data_dir), checked=True)
+    return soc.channel_audience(soc.subscriptions(ev), positions)
+
+
+def contact_components_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of users connected through chains of direct messages."""
+    return connected_components(soc.contacts(tb.events(spark, data_dir)))
+
+
+# ---- deliveries ------------------------------------------------------------------
+
+
+def duplicate_deliveries_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows delivered more than once."""
+    return dlv.duplicate_deliveries(tb.raw_events(spark, data_dir))
+
+
+def redelivery_diff_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day: rows added, removed and kept against the log."""
+    return dlv.redelivery_diff(tb.raw_events(spark, data_dir), read_landing(spark, tb.table_path(data_dir, tb.LANDING)))
+
+
+def validate_landing_report(
+    spark: SparkSession, data_dir: str, quarantine_path: str | None = None
+) -> DataFrame:
+    """Per landing file: row checks; unusable rows are written to a quarantine with the reason."""
+    landing = read_landing(spark, tb.table_path(data_dir, tb.LANDING))
+    quarantine_path = quarantine_path or scratch_path(spark, "landing-quarantine")
+    dlv.landing_quarantine(landing).write.mode("overwrite").parquet(quarantine_path)
+    return dlv.validate_landing(landing)
+
+
+def stage_events_report(spark: SparkSession, data_dir: str, layer_path: str | None = None) -> DataFrame:
+    """Stage the log, then the landing, into a date-partitioned layer; return the layer."""
+    layer_path = layer_path or scratch_path(spark, "event-layer")
+    dlv.stage_events(tb.raw_events(spark, data_dir), layer_path)
+    dlv.stage_events(read_landing(spark, tb.table_path(data_dir, tb.LANDING)), layer_path)
+    return spark.read.parquet(layer_path).select(*dlv.RAW_ROW)
+
+
+def upsert_messages_report(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Merge landed messages into a message store built from the log; return the store."""
+    store_path = store_path or scratch_path(spark, "message-store")
+    landing = read_landing(spark, tb.table_path(data_dir, tb.LANDING))
+    merged = dlv.merge_messages(dlv.message_store(tb.raw_events(spark, data_dir)), landing)
+    merged.write.mode("overwrite").parquet(store_path)
+    return spark.read.parquet(store_path).select("message_id", "source", *dlv.RAW_ROW)
+
+
+# ---- marts ---------------------------------------------------------------------
+
+
+def _mart_window(spark: SparkSession, data_dir: str):
+    path = tb.table_path(data_dir, tb.EVENTS)
+    end, days = tb.whole_log_window(spark, path)
+    return path, end, days
+
+
+def build_user_mart_report(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The user mart over a window covering the whole log, written as a snapshot."""
+    path, end, days = _mart_window(spark, data_dir)
+    out_root = out_root or scratch_path(spark, "marts")
+    return marts.build_mart(spark, "users", path, tb.cities(spark, data_dir), end, days, None, out_root)
+
+
+def build_zone_mart_report(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The zone mart over a window covering the whole log, written as a sorted snapshot."""
+    path, end, days = _mart_window(spark, data_dir)
+    out_root = out_root or scratch_path(spark, "marts")
+    return marts.build_mart(spark, "zones", path, tb.cities(spark, data_dir), end, days, None, out_root)
+
+
+def build_friend_mart_report(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Friend recommendations over a window covering the whole log, written as a snapshot."""
+    path, end, days = _mart_window(spark, data_dir)
+    out_root = out_root or scratch_path(spark, "marts")
+    return marts.build_mart(
+        spark, "friends", path, tb.cities(spark, data_dir), end, days, tb.next_midnight(end), out_root
+    )
+
+
+def refresh_marts_report(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The daily run for the log's last day (30-day window): three snapshots and their row counts."""
+    path = tb.table_path(data_dir, tb.EVENTS)
+    end, _ = tb.whole_log_window(spark, path)
+    out_root = out_root or scratch_path(spark, "marts")
+    return marts.refresh_marts(
+        spark, path, tb.cities(spark, data_dir), end, 30, tb.next_midnight(end), out_root
+    )
+
+
+def backfill_marts_report(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Daily runs for the log's last three days (30-day windows)."""
+    import datetime as dt
+
+    path = tb.table_path(data_dir, tb.EVENTS)
+    end, _ = tb.whole_log_window(spark, path)
+    out_root = out_root or scratch_path(spark, "marts")
+    return marts.backfill_marts(
+        spark, path, tb.cities(spark, data_dir), end - dt.timedelta(days=2), end, 30, None, out_root
+    )
+
+
+def user_mart_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes between the user marts of the log's last day and the day before (30-day windows)."""
+    import datetime as dt
+
+    path = tb.table_path(data_dir, tb.EVENTS)
+    end, _ = tb.whole_log_window(spark, path)
+    cities = tb.cities(spark, data_dir)
+    old = marts.build_mart(spark, "users", path, cities, end - dt.timedelta(days=1), 30)
+    new = marts.build_mart(spark, "users", path, cities, end, 30)
+    return marts.user_mart_changes(old, new)
+
+
+def recommendation_zone_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommended pairs and users per zone, cross-city pairs under NULL."""
+    return marts.recommendation_zone_summary(build_friend_mart_report(spark, data_dir))
