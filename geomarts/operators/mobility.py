@@ -204,3 +204,58 @@ def city_population(current: DataFrame, homes: DataFrame) -> DataFrame:
     return cur.unionByName(hom).groupBy("city_name").agg(
         F.sum("c").cast("bigint").alias("current_users"), F.sum("h").cast("bigint").alias("home_users")
     )
+
+
+def next_city_model(stays: DataFrame, bucket_days: int = 7) -> DataFrame:
+    """Smoothed probability of each next city given the current one, from observed moves.
+
+    ``probability = (moves from->to + 1) / (moves from + C - 1)`` over every
+    city name ``to`` other than ``from`` among the ``C`` cities with a visit
+    (add-one smoothing), for every ``from`` with at least one move; ranked per
+    ``from``, most likely first, ties by name. The list of visited city names is
+    bounded by the city table and is attached as one array value.
+    """
+    flows = travel_flows(stays, bucket_days)
+    names = stays.select(F.array_sort(F.collect_set("city_name")).alias("n")).scalar()
+    totals = flows.groupBy("from_city").agg(F.sum("moves").alias("_out"))
+    grid = totals.select(
+        "from_city", "_out", F.size(names).alias("_c"), F.explode(names).alias("to_city")
+    ).where(F.col("to_city") != F.col("from_city"))
+    joined = grid.join(flows.select("from_city", "to_city", "moves"), ["from_city", "to_city"], "left")
+    prob = (F.coalesce("moves", F.lit(0)) + 1) / (F.col("_out") + F.col("_c") - 1)
+    w = Window.partitionBy("from_city").orderBy(F.desc("probability"), F.asc("to_city"))
+    return joined.withColumn("probability", prob.cast("double")).select(
+        "from_city", "to_city", "probability", F.row_number().over(w).cast("bigint").alias("rank")
+    )
+
+
+def inferred_home(stays: DataFrame, longer_than_days: int = HOME_MIN_DAYS) -> DataFrame:
+    """A likely home for users the stay rule leaves without one.
+
+    For users with no visit longer than ``longer_than_days``, the city where they
+    spent the most days in total over all visits (returns added up), then the
+    most messages, then the latest arrival. ``share`` is that city's part of
+    the user's observed days (messages when no days elapsed).
+    """
+    has_home = stays.groupBy("user_id").agg(F.max("stay_days").alias("_longest"))
+    homeless = has_home.where(F.col("_longest") <= longer_than_days).select("user_id")
+    per_city = stays.join(homeless, "user_id", "left_semi").groupBy("user_id", "city_name").agg(
+        F.sum("stay_days").alias("days"),
+        F.sum("messages").alias("messages"),
+        F.max("arrived_day").alias("last_arrival"),
+    )
+    totals = per_city.groupBy("user_id").agg(
+        F.max_by(F.struct("city_name", "days", "messages"), F.struct("days", "messages", "last_arrival")).alias("top"),
+        F.sum("days").alias("_days"),
+        F.sum("messages").alias("_msgs"),
+    )
+    share = F.when(F.col("_days") > 0, F.col("top.days") / F.col("_days")).otherwise(
+        F.col("top.messages") / F.col("_msgs")
+    )
+    return totals.select(
+        "user_id",
+        F.col("top.city_name").alias("predicted_home"),
+        F.col("top.days").cast("bigint").alias("days_there"),
+        F.col("_days").cast("bigint").alias("days_observed"),
+        share.cast("double").alias("share"),
+    )

@@ -136,3 +136,59 @@ def mirrored(pairs: DataFrame, left: str = "user_left", right: str = "user_right
             swapped.append(F.col(c))
     both = F.array(F.struct(*[F.col(c) for c in pairs.columns]), F.struct(*swapped))
     return pairs.select(F.explode(both).alias("_p")).select("_p.*")
+
+
+def pairs_within_octant(
+    points: DataFrame,
+    radius_km: float,
+    keys: Sequence[str] = (),
+    payload: Sequence[str] = ("city_name",),
+) -> DataFrame:
+    """Like :func:`pairs_within`, shuffling 9 copies of each point instead of 28.
+
+    Cells are twice the radius wide, so everything within the radius of a
+    point lies in the 2 x 2 x 2 block of cells toward the point's nearest cell
+    corner. One side emits that block, the other only its own cell, and each
+    pair still meets exactly once. Fewer rows cross the network at the cost of
+    more candidate distances per cell; there is no hot-key splitting, so this
+    suits inputs whose cells are not crowded.
+    """
+    keys = list(keys)
+    size = 2 * max(float(radius_km), 1e-3)
+    pts = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    x, y, z = unit_xyz_km(F.col("lat"), F.col("lon"))
+    s = F.lit(size)
+    pts = pts.select("*", (x / s).alias("_fx"), (y / s).alias("_fy"), (z / s).alias("_fz"))
+    side = ["user_id", "lat", "lon", *payload]
+    left = pts.select(
+        *keys,
+        F.floor("_fx").alias("_cx"), F.floor("_fy").alias("_cy"), F.floor("_fz").alias("_cz"),
+        *[F.col(c).alias(f"left_{c}") for c in side],
+    )
+
+    def toward(axis: str):
+        c = F.floor(axis)
+        step = F.when(F.col(axis) - c < 0.5, F.lit(-1)).otherwise(F.lit(1))
+        return F.array(c, c + step)
+
+    right = pts.select(
+        *keys,
+        F.explode(toward("_fx")).alias("_cx"),
+        *[F.col(c).alias(f"right_{c}") for c in side],
+        "_fy", "_fz",
+    ).select("*", F.explode(toward("_fy")).alias("_cy")).select(
+        "*", F.explode(toward("_fz")).alias("_cz")
+    ).drop("_fy", "_fz")
+    joined = left.join(right, [*keys, "_cx", "_cy", "_cz"]).where(
+        F.col("left_user_id") < F.col("right_user_id")
+    )
+    dist = haversine_km(F.col("left_lat"), F.col("left_lon"), F.col("right_lat"), F.col("right_lon"))
+    return joined.withColumn("distance_km", dist).where(
+        F.col("distance_km") <= F.lit(float(radius_km))
+    ).select(
+        *keys,
+        F.col("left_user_id").alias("user_left"),
+        F.col("right_user_id").alias("user_right"),
+        "distance_km",
+        *[f"{p}_{c}" for c in ("lat", "lon", *payload) for p in ("left", "right")],
+    )

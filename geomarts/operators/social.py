@@ -257,3 +257,19 @@ def channel_audience(subs: DataFrame, positions: DataFrame) -> DataFrame:
         F.col("top.city_name").alias("top_city"),
         F.coalesce(F.col("top.n"), F.lit(0)).cast("bigint").alias("top_city_users"),
     )
+
+
+def fast_friend_candidates(
+    subs: DataFrame, positions: DataFrame, contact: DataFrame, radius_km: float = FRIEND_RADIUS_KM
+) -> DataFrame:
+    """Non-contact co-subscriber pairs within the radius, both orders, via the lighter octant join.
+
+    Exact on the pairs it returns (each distance is the haversine); it drops
+    the hot-key splitting of :func:`friend_candidates` in exchange for a third
+    of the shuffle, which is the right trade when no (channel, cell) is crowded.
+    """
+    from geomarts.operators.proximity import pairs_within_octant
+
+    near = pairs_within_octant(_subscriber_points(subs, positions), radius_km, keys=["channel"], payload=())
+    near = near.groupBy("user_left", "user_right").agg(F.max("distance_km").alias("distance_km"))
+    return mirrored(without_contacts(near, contact))

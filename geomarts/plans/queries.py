@@ -18,6 +18,7 @@ from geomarts.operators import canonical as can
 from geomarts.operators import delivery as dlv
 from geomarts.operators import mobility as mob
 from geomarts.operators import placement as plc
+from geomarts.operators import sketches as sk
 from geomarts.operators import social as soc
 from geomarts.operators import zones as zn
 from geomarts.operators.graph import connected_components
@@ -429,3 +430,54 @@ def user_mart_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_zone_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommended pairs and users per zone, cross-city pairs under NULL."""
     return marts.recommendation_zone_summary(build_friend_mart_report(spark, data_dir))
+
+
+# ---- approximate and learned ------------------------------------------------------
+
+
+def approx_zone_reach_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct active users per (week, city), exact for small groups."""
+    placed = zn.placed_events(tb.EventLayer.whole_log(spark, data_dir).counted)
+    return sk.distinct_estimate(placed, ["week", "zone_id"], "user_id", "active_users_est")
+
+
+def approx_channel_audience_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct subscribers and subscriber cities per channel."""
+    ev = materialize(tb.events(spark, data_dir), "canonical-events")
+    subs = soc.subscriptions(ev)
+    positions = soc.last_position(ev, tb.cities(spark, data_dir), checked=True)
+    placed = subs.join(positions.select("user_id", "city_name"), "user_id", "left")
+    users = sk.distinct_estimate(subs, ["channel"], "user_id", "subscribers_est")
+    cities = sk.distinct_estimate(placed, ["channel"], "city_name", "cities_est")
+    return users.join(cities, "channel").select("channel", "subscribers_est", "cities_est")
+
+
+def approx_stay_quantiles_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of visit length per city."""
+    return sk.stay_quantiles(mob.stay_durations(_visits(spark, data_dir)))
+
+
+def approx_friend_candidates_report(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
+    """Non-contact co-subscriber pairs within the radius by the lighter spatial join."""
+    ev = materialize(tb.events(spark, data_dir), "canonical-events")
+    positions = soc.last_position(ev, tb.cities(spark, data_dir), checked=True)
+    return soc.fast_friend_candidates(soc.subscriptions(ev), positions, soc.contacts(ev), radius_km)
+
+
+def activity_hotspots_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense clusters of message positions inside each city."""
+    from geomarts.operators.clustering import activity_hotspots
+
+    msgs = tb.events(spark, data_dir).where(F.col("event_type") == "message")
+    placed = plc.nearest_city(can.dedup_messages(msgs), tb.cities(spark, data_dir), checked=True)
+    return activity_hotspots(placed.where(F.col("city_id").isNotNull()))
+
+
+def next_city_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed next-city probabilities learned from observed moves."""
+    return mob.next_city_model(_visits(spark, data_dir))
+
+
+def home_city_inference_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A likely home city for users without a visit longer than 27 days."""
+    return mob.inferred_home(mob.stay_durations(_visits(spark, data_dir)))
