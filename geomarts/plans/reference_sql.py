@@ -171,38 +171,38 @@ regs AS (
 )"""
 
 
-def _with(*ctes: str) -> str:
+def with_ctes(*ctes: str) -> str:
     return "WITH " + ",".join(ctes) + "\n"
 
 
-_BASE = (CITIES_CTE, CANON_CTE)
-_PLACED = (*_BASE, PLACED_CTE)
+BASE_CTES = (CITIES_CTE, CANON_CTE)
+_PLACED = (*BASE_CTES, PLACED_CTE)
 _LOCATED = (*_PLACED, LOCATED_CTE)
 _VISITS = (*_LOCATED, VISITS_CTE)
 _ZONES = (*_LOCATED, COUNTED_CTE)
 
-LOAD_CITIES_SQL = _with(CITIES_CTE) + "SELECT city_id, city_name, city_lat, city_lon, timezone FROM cities"
+LOAD_CITIES_SQL = with_ctes(CITIES_CTE) + "SELECT city_id, city_name, city_lat, city_lon, timezone FROM cities"
 
-CANONICAL_EVENTS_SQL = _with(*_BASE) + "SELECT * FROM canon"
+CANONICAL_EVENTS_SQL = with_ctes(*BASE_CTES) + "SELECT * FROM canon"
 
-DEDUP_MESSAGES_SQL = _with(*_BASE) + rf"""
+DEDUP_MESSAGES_SQL = with_ctes(*BASE_CTES) + rf"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY {DEDUP_ORDER}) AS rn
   FROM canon WHERE event_type = 'message' AND message_id IS NOT NULL)
 WHERE rn = 1"""
 
-PERIOD_BUCKETS_SQL = _with(*_BASE) + """
+PERIOD_BUCKETS_SQL = with_ctes(*BASE_CTES) + """
 SELECT user_id, event_type, message_id, ts, day,
        date_trunc('week', day)::DATE AS week, date_trunc('month', day)::DATE AS month
 FROM canon"""
 
-LATE_ARRIVALS_SQL = _with(*_BASE) + """
+LATE_ARRIVALS_SQL = with_ctes(*BASE_CTES) + """
 SELECT date, CAST(date_diff('day', day, date) AS INTEGER) AS days_late, count(*) AS rows
 FROM canon GROUP BY ALL"""
 
-NEAREST_CITY_SQL = _with(*_PLACED) + "SELECT * EXCLUDE (rid) FROM placed"
+NEAREST_CITY_SQL = with_ctes(*_PLACED) + "SELECT * EXCLUDE (rid) FROM placed"
 
-EVENT_LOCAL_TIME_SQL = _with(*_PLACED) + """,
+EVENT_LOCAL_TIME_SQL = with_ctes(*_PLACED) + """,
 zoned AS (
   SELECT p.*, CASE WHEN p.timezone IS NOT NULL
                    THEN (SELECT name FROM pg_timezone_names() WHERE name = p.timezone)
@@ -213,16 +213,16 @@ SELECT user_id, event_type, message_id, ts, city_name,
        CASE WHEN zone IS NOT NULL THEN timezone(zone, ts AT TIME ZONE 'UTC') END AS local_time
 FROM zoned"""
 
-CLOSEST_APPROACH_SQL = _with(*_PLACED) + """
+CLOSEST_APPROACH_SQL = with_ctes(*_PLACED) + """
 SELECT user_id, event_type, message_id, ts, city_name, dist_km FROM (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY dist_km, ts DESC,
                                message_id DESC NULLS LAST, event_type DESC, city_name DESC) AS rn
   FROM placed WHERE city_id IS NOT NULL AND user_id IS NOT NULL)
 WHERE rn = 1"""
 
-IMPUTE_LOCATION_SQL = _with(*_LOCATED, IMPUTED_CTE) + "SELECT * EXCLUDE (rid) FROM imputed"
+IMPUTE_LOCATION_SQL = with_ctes(*_LOCATED, IMPUTED_CTE) + "SELECT * EXCLUDE (rid) FROM imputed"
 
-UNLOCATED_EVENTS_SQL = _with(*_LOCATED, IMPUTED_CTE) + """
+UNLOCATED_EVENTS_SQL = with_ctes(*_LOCATED, IMPUTED_CTE) + """
 SELECT date, event_type, count(*) AS total,
        count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL) AS with_coords,
        count(*) FILTER (WHERE city_id IS NOT NULL AND NOT imputed) AS located,
@@ -230,49 +230,49 @@ SELECT date, event_type, count(*) AS total,
        count(*) FILTER (WHERE city_id IS NULL) AS unlocated
 FROM imputed GROUP BY ALL"""
 
-ACTUAL_CITY_SQL = _with(*_VISITS) + "SELECT user_id, city_id, act_city, act_ts FROM actual"
+ACTUAL_CITY_SQL = with_ctes(*_VISITS) + "SELECT user_id, city_id, act_city, act_ts FROM actual"
 
-CITY_VISITS_SQL = _with(*_VISITS) + """
+CITY_VISITS_SQL = with_ctes(*_VISITS) + """
 SELECT user_id, visit_no, city_id, city_name, arrived_ts, arrived_day, messages FROM visits"""
 
-STAY_DURATIONS_SQL = _with(*_VISITS) + """
+STAY_DURATIONS_SQL = with_ctes(*_VISITS) + """
 SELECT user_id, visit_no, city_name, arrived_day, stay_days FROM stays"""
 
-HOME_CITY_SQL = _with(*_VISITS) + "SELECT user_id, home_city, home_since FROM homes"
+HOME_CITY_SQL = with_ctes(*_VISITS) + "SELECT user_id, home_city, home_since FROM homes"
 
-TRAVEL_COUNT_SQL = _with(*_VISITS) + "SELECT user_id, count(*) AS travel_count FROM visits GROUP BY user_id"
+TRAVEL_COUNT_SQL = with_ctes(*_VISITS) + "SELECT user_id, count(*) AS travel_count FROM visits GROUP BY user_id"
 
-TRAVEL_ARRAY_SQL = _with(*_VISITS) + """
+TRAVEL_ARRAY_SQL = with_ctes(*_VISITS) + """
 SELECT user_id, list(city_name ORDER BY visit_no) AS travel_array FROM visits GROUP BY user_id"""
 
-TRAVEL_FREQUENCY_SQL = _with(*_VISITS) + """
+TRAVEL_FREQUENCY_SQL = with_ctes(*_VISITS) + """
 SELECT travel_count, count(*) AS users
 FROM (SELECT user_id, count(*) AS travel_count FROM visits GROUP BY user_id) GROUP BY travel_count"""
 
-TOP_DESTINATIONS_SQL = _with(*_VISITS) + """
+TOP_DESTINATIONS_SQL = with_ctes(*_VISITS) + """
 SELECT CAST(row_number() OVER (ORDER BY arrivals DESC, city_name) AS BIGINT) AS rank, city_name, arrivals, travellers
 FROM (SELECT city_name, count(*) AS arrivals, count(DISTINCT user_id) AS travellers
       FROM visits WHERE visit_no > 1 GROUP BY city_name)
 QUALIFY rank <= 10"""
 
-TRAVEL_FLOWS_SQL = _with(*_VISITS) + """
+TRAVEL_FLOWS_SQL = with_ctes(*_VISITS) + """
 SELECT from_city, to_city, count(*) AS moves, count(DISTINCT user_id) AS travellers FROM (
   SELECT user_id, city_name AS from_city, lead(city_name) OVER (PARTITION BY user_id ORDER BY visit_no) AS to_city
   FROM visits)
 WHERE to_city IS NOT NULL GROUP BY ALL"""
 
-RELOCATED_USERS_SQL = _with(*_VISITS) + """
+RELOCATED_USERS_SQL = with_ctes(*_VISITS) + """
 SELECT h.user_id, h.home_city, h.home_since, a.act_city
 FROM homes h JOIN actual a USING (user_id)
 WHERE h.home_city IS NOT NULL AND h.home_city <> a.act_city"""
 
-CITY_POPULATION_SQL = _with(*_VISITS) + """
+CITY_POPULATION_SQL = with_ctes(*_VISITS) + """
 SELECT city_name, CAST(sum(c) AS BIGINT) AS current_users, CAST(sum(h) AS BIGINT) AS home_users FROM (
   SELECT act_city AS city_name, 1 AS c, 0 AS h FROM actual
   UNION ALL SELECT home_city, 0, 1 FROM homes WHERE home_city IS NOT NULL)
 GROUP BY city_name"""
 
-REGISTRATIONS_SQL = _with(*_ZONES) + "SELECT * FROM regs"
+REGISTRATIONS_SQL = with_ctes(*_ZONES) + "SELECT * FROM regs"
 
 
 def _zone_kind(kind: str, source: str) -> str:
@@ -285,17 +285,17 @@ SELECT month, week, zone_id, week_{kind}, month_{kind} FROM (
 WHERE n > 0"""
 
 
-ZONE_MESSAGES_SQL = _with(*_ZONES) + _zone_kind("message", "SELECT * FROM zp WHERE event_type = 'message'")
-ZONE_REACTIONS_SQL = _with(*_ZONES) + _zone_kind("reaction", "SELECT * FROM zp WHERE event_type = 'reaction'")
-ZONE_SUBSCRIPTIONS_SQL = _with(*_ZONES) + _zone_kind(
+ZONE_MESSAGES_SQL = with_ctes(*_ZONES) + _zone_kind("message", "SELECT * FROM zp WHERE event_type = 'message'")
+ZONE_REACTIONS_SQL = with_ctes(*_ZONES) + _zone_kind("reaction", "SELECT * FROM zp WHERE event_type = 'reaction'")
+ZONE_SUBSCRIPTIONS_SQL = with_ctes(*_ZONES) + _zone_kind(
     "subscription", "SELECT * FROM zp WHERE event_type = 'subscription'"
 )
-ZONE_REGISTRATIONS_SQL = _with(*_ZONES) + _zone_kind(
+ZONE_REGISTRATIONS_SQL = with_ctes(*_ZONES) + _zone_kind(
     "user",
     "SELECT date_trunc('month', reg_day)::DATE AS month, date_trunc('week', reg_day)::DATE AS week, zone_id FROM regs",
 )
 
-TOP_ACTIVITY_ZONES_SQL = _with(*_ZONES) + """
+TOP_ACTIVITY_ZONES_SQL = with_ctes(*_ZONES) + """
 SELECT CAST(row_number() OVER (ORDER BY events DESC, zone_id) AS BIGINT) AS rank, zone_id, events,
        messages, reactions, subscriptions, active_users
 FROM (SELECT zone_id, count(*) AS events,
@@ -306,23 +306,23 @@ FROM (SELECT zone_id, count(*) AS events,
       FROM zp GROUP BY zone_id)
 QUALIFY rank <= 10"""
 
-TOP_REGISTRATION_ZONES_SQL = _with(*_ZONES) + """
+TOP_REGISTRATION_ZONES_SQL = with_ctes(*_ZONES) + """
 SELECT CAST(row_number() OVER (ORDER BY new_users DESC, zone_id) AS BIGINT) AS rank, zone_id, new_users
 FROM (SELECT zone_id, count(*) AS new_users FROM regs GROUP BY zone_id)
 QUALIFY rank <= 10"""
 
-ZONE_WEEKLY_REACH_SQL = _with(*_ZONES) + """
+ZONE_WEEKLY_REACH_SQL = with_ctes(*_ZONES) + """
 SELECT week, zone_id, count(DISTINCT user_id) FILTER (WHERE NOT reg) AS active_users,
        count(*) FILTER (WHERE reg) AS new_users
 FROM (SELECT week, zone_id, user_id, false AS reg FROM zp
       UNION ALL SELECT date_trunc('week', reg_day)::DATE, zone_id, user_id, true FROM regs)
 GROUP BY week, zone_id"""
 
-CITY_DAILY_ACTIVITY_SQL = _with(*_ZONES) + """
+CITY_DAILY_ACTIVITY_SQL = with_ctes(*_ZONES) + """
 SELECT day, zone_id, event_type, count(*) AS events, count(DISTINCT user_id) AS users
 FROM zp GROUP BY ALL"""
 
-LOCAL_HOUR_ACTIVITY_SQL = _with(*_LOCATED) + """,
+LOCAL_HOUR_ACTIVITY_SQL = with_ctes(*_LOCATED) + """,
 zoned AS (
   SELECT d.*, CASE WHEN d.timezone IS NOT NULL
                    THEN (SELECT name FROM pg_timezone_names() WHERE name = d.timezone)
@@ -372,20 +372,20 @@ positions AS (
   WHERE rn = 1
 )"""
 
-CONTACT_PAIRS_SQL = _with(*_BASE, CONTACTS_CTE) + """
+CONTACT_PAIRS_SQL = with_ctes(*BASE_CTES, CONTACTS_CTE) + """
 SELECT user_a, user_b, count(DISTINCT message_id) FILTER (WHERE fwd) AS a_to_b,
        count(DISTINCT message_id) FILTER (WHERE NOT fwd) AS b_to_a
 FROM direct GROUP BY user_a, user_b"""
 
-CO_SUBSCRIBERS_SQL = _with(*_BASE, CONTACTS_CTE) + """
+CO_SUBSCRIBERS_SQL = with_ctes(*BASE_CTES, CONTACTS_CTE) + """
 SELECT user_left, user_right, shared_channels FROM cosub
 UNION ALL SELECT user_right, user_left, shared_channels FROM cosub"""
 
-NON_CONTACT_PAIRS_SQL = _with(*_BASE, CONTACTS_CTE) + """
+NON_CONTACT_PAIRS_SQL = with_ctes(*BASE_CTES, CONTACTS_CTE) + """
 SELECT user_left, user_right, shared_channels FROM noncontact
 UNION ALL SELECT user_right, user_left, shared_channels FROM noncontact"""
 
-LAST_POSITION_SQL = _with(*_BASE, POSITIONS_CTE) + "SELECT * FROM positions"
+LAST_POSITION_SQL = with_ctes(*BASE_CTES, POSITIONS_CTE) + "SELECT * FROM positions"
 
 _PAIR_POS = f"""
 pp AS (
@@ -398,19 +398,19 @@ pp AS (
   LEFT JOIN positions r ON r.user_id = n.user_right
 )"""
 
-PAIR_POSITIONS_SQL = _with(*_BASE, CONTACTS_CTE, POSITIONS_CTE, _PAIR_POS) + "SELECT * FROM pp"
+PAIR_POSITIONS_SQL = with_ctes(*BASE_CTES, CONTACTS_CTE, POSITIONS_CTE, _PAIR_POS) + "SELECT * FROM pp"
 
-PAIRS_WITHIN_RADIUS_SQL = _with(*_BASE, CONTACTS_CTE, POSITIONS_CTE, _PAIR_POS) + """
+PAIRS_WITHIN_RADIUS_SQL = with_ctes(*BASE_CTES, CONTACTS_CTE, POSITIONS_CTE, _PAIR_POS) + """
 SELECT user_left, user_right, distance_km, left_city = right_city AS same_city
 FROM pp WHERE distance_km <= 1.0"""
 
-NEARBY_USER_PAIRS_SQL = _with(*_BASE, POSITIONS_CTE) + f"""
+NEARBY_USER_PAIRS_SQL = with_ctes(*BASE_CTES, POSITIONS_CTE) + f"""
 SELECT a.user_id AS user_left, b.user_id AS user_right,
        {haversine("a.lat", "a.lon", "b.lat", "b.lon")} AS distance_km
 FROM positions a JOIN positions b ON a.user_id < b.user_id
 WHERE {haversine("a.lat", "a.lon", "b.lat", "b.lon")} <= 1.0"""
 
-CHANNEL_AUDIENCE_SQL = _with(*_BASE, CONTACTS_CTE, POSITIONS_CTE) + """,
+CHANNEL_AUDIENCE_SQL = with_ctes(*BASE_CTES, CONTACTS_CTE, POSITIONS_CTE) + """,
 per_city AS (
   SELECT s.channel, p.city_name, count(*) AS n
   FROM subs s JOIN positions p USING (user_id) GROUP BY ALL
@@ -424,7 +424,7 @@ SELECT s.channel, s.subscribers, coalesce(t.cities, 0) AS cities, t.top_city,
 FROM (SELECT channel, count(*) AS subscribers FROM subs GROUP BY channel) s
 LEFT JOIN top t USING (channel)"""
 
-CHANNEL_NEARBY_PAIRS_SQL = _with(*_BASE, CONTACTS_CTE, POSITIONS_CTE) + f""",
+CHANNEL_NEARBY_PAIRS_SQL = with_ctes(*BASE_CTES, CONTACTS_CTE, POSITIONS_CTE) + f""",
 sp AS (SELECT s.channel, p.* FROM subs s JOIN positions p USING (user_id)),
 near AS (
   SELECT a.channel, count(*) AS near_pairs FROM sp a JOIN sp b
@@ -459,7 +459,7 @@ SCAN_DATE_WINDOW_SQL = """
 SELECT * FROM geo_events
 WHERE date BETWEEN (SELECT max(date) FROM geo_events) - INTERVAL 29 DAY AND (SELECT max(date) FROM geo_events)"""
 
-USER_MART_SQL = _with(*_VISITS) + """,
+USER_MART_SQL = with_ctes(*_VISITS) + """,
 last_visit AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY visit_no DESC) AS rn FROM stays)
   WHERE rn = 1
@@ -476,7 +476,7 @@ FROM zoned z JOIN homes h USING (user_id)
 JOIN (SELECT user_id, count(*) AS travel_count, list(city_name ORDER BY visit_no) AS travel_array
       FROM stays GROUP BY user_id) t USING (user_id)"""
 
-ZONE_MART_SQL = _with(*_ZONES) + """,
+ZONE_MART_SQL = with_ctes(*_ZONES) + """,
 cells AS (
   SELECT month, week, zone_id,
          count(*) FILTER (WHERE kind = 'message') AS m, count(*) FILTER (WHERE kind = 'reaction') AS r,
@@ -495,15 +495,16 @@ WINDOW w AS (PARTITION BY week, zone_id), mo AS (PARTITION BY month, zone_id)
 ORDER BY month, week, zone_id"""
 
 # Processing time: midnight after the log's last day partition.
-FRIEND_MART_SQL = _with(*_BASE, CONTACTS_CTE, POSITIONS_CTE, _PAIR_POS) + """,
+FRIEND_MART_SQL = with_ctes(*BASE_CTES, CONTACTS_CTE, POSITIONS_CTE, _PAIR_POS) + """,
 stamp AS (SELECT CAST(max(date) + INTERVAL 1 DAY AS TIMESTAMP) AS processed_at FROM geo_events)
 SELECT user_left, user_right, processed_at AS processed_dttm,
        CASE WHEN left_city = right_city THEN left_city END AS zone_id,
        timezone('Australia/Sydney', processed_at AT TIME ZONE 'UTC') AS local_time
 FROM pp, stamp WHERE distance_km <= 1.0"""
 
-RECOMMENDATION_ZONE_SUMMARY_SQL = _with(*_BASE, CONTACTS_CTE, POSITIONS_CTE, _PAIR_POS) + """,
+RECOMMENDATION_ZONE_SUMMARY_SQL = with_ctes(*BASE_CTES, CONTACTS_CTE, POSITIONS_CTE, _PAIR_POS) + """,
 rec AS (SELECT user_left, user_right, CASE WHEN left_city = right_city THEN left_city END AS zone_id
         FROM pp WHERE distance_km <= 1.0)
 SELECT zone_id, count(*) FILTER (WHERE user_left < user_right) AS pairs, count(DISTINCT user_left) AS users
 FROM rec GROUP BY zone_id"""
+
