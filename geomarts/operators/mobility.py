@@ -12,8 +12,7 @@ from geomarts.operators.sequence import (
     day_bucket,
     hour_bucket,
     next_row,
-    previous_row,
-    running_sum,
+    number_runs,
 )
 
 # A visit longer than this many days (strictly) makes its city a home.
@@ -54,17 +53,13 @@ def city_visits(located: DataFrame, bucket_hours: int = DEFAULT_BUCKET_HOURS) ->
     ``arrived_ts``/``arrived_day``, ``messages``, and ``last_ts``/``last_day`` of
     the visit's final message.
 
-    Ordering is per user by ``(ts, message_id)``. The previous city and the
-    running visit number come from bucketed scans, so one busy user is never a
-    single task; the visit rows are then one ordinary aggregate.
+    Ordering is per user by ``(ts, message_id)``. Visit numbers come from a
+    bucketed run-numbering scan, so one busy user is never a single task; the
+    visit rows are then one ordinary aggregate.
     """
     order = [F.col("ts"), F.col("message_id")]
     rows = located.withColumn("_b", hour_bucket(F.col("ts"), bucket_hours))
-    rows = previous_row(rows, ["user_id"], "_b", order, ["city_id"], "_prev")
-    starts = F.when(
-        F.col("_prev").isNull() | (F.col("_prev.city_id") != F.col("city_id")), F.lit(1)
-    ).otherwise(F.lit(0))
-    rows = running_sum(rows, ["user_id"], "_b", order, starts, "visit_no")
+    rows = number_runs(rows, ["user_id"], "_b", order, "city_id", "visit_no")
     return rows.groupBy("user_id", F.col("visit_no").cast("bigint").alias("visit_no")).agg(
         F.max("city_id").alias("city_id"),
         F.max("city_name").alias("city_name"),

@@ -130,3 +130,56 @@ def last_non_null(
         .withColumn(name, F.coalesce("_in", "_carry"))
         .drop("_in", "_carry")
     )
+
+
+def number_runs(
+    df: DataFrame,
+    keys: Sequence[str],
+    bucket: str,
+    order: Sequence[Column],
+    value: str,
+    name: str,
+) -> DataFrame:
+    """Add ``name``: the number (from 1) of the run of equal ``value`` each row belongs to.
+
+    A run starts at a key's first row and wherever ``value`` differs from the
+    previous row's, so A, A, B, A are runs 1, 1, 2, 3. One window per
+    ``(key, bucket)`` finds the run starts inside each bucket; a summary of
+    each bucket (its first and last value and its inner starts), aggregated
+    on the same partitioning, is scanned per key to settle each bucket's first
+    row and the number of runs before it, then joined back.
+    """
+    keys = list(keys)
+    inner, outer = _windows(keys, bucket, order)
+    v = F.col(value)
+    prev_in = F.lag(v).over(inner)
+    scanned = df.withColumn("_first", F.row_number().over(inner) == 1).withColumn(
+        "_inner_start", F.when(prev_in.isNull(), F.lit(0)).when(prev_in != v, F.lit(1)).otherwise(F.lit(0))
+    )
+    scanned = scanned.withColumn(
+        "_inner_run", F.sum("_inner_start").over(inner.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    ordkey = F.struct(*order)
+    summary = scanned.groupBy(*keys, bucket).agg(
+        F.min_by(v, ordkey).alias("_head"),
+        F.max_by(v, ordkey).alias("_tail"),
+        F.sum("_inner_start").alias("_inner"),
+    )
+    head_starts = F.when(
+        F.lag("_tail").over(outer).isNull() | (F.lag("_tail").over(outer) != F.col("_head")), F.lit(1)
+    ).otherwise(F.lit(0))
+    summary = summary.withColumn("_head_start", head_starts)
+    carry = summary.select(
+        *keys,
+        bucket,
+        "_head_start",
+        F.coalesce(
+            F.sum(F.col("_inner") + F.col("_head_start")).over(outer.rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_before"),
+    )
+    return (
+        scanned.join(carry, [*keys, bucket], "left")
+        .withColumn(name, F.col("_before") + F.col("_head_start") + F.col("_inner_run"))
+        .drop("_first", "_inner_start", "_inner_run", "_head_start", "_before")
+    )

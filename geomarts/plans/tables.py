@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from geomarts.operators.canonical import canonical_events, counted_events
 from geomarts.operators.mobility import located_messages
 from geomarts.operators.placement import check_catalogue, nearest_city
-from geomarts.session import materialize
+from geomarts.session import materialize, spread
 from geomarts.sources.cities import load_cities, read_city_file
 from geomarts.sources.events import read_events, scan_date_window
 
@@ -31,7 +31,7 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical events of the whole log."""
-    return canonical_events(raw_events(spark, data_dir))
+    return canonical_events(spread(raw_events(spark, data_dir)))
 
 
 def cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +65,8 @@ class EventLayer:
 
     @cached_property
     def placed(self) -> DataFrame:
-        return materialize(
-            nearest_city(canonical_events(self.raw), self.cities, checked=True), "placed-events"
-        )
+        events = canonical_events(spread(self.raw))
+        return materialize(nearest_city(events, self.cities, checked=True), "placed-events")
 
     @cached_property
     def counted(self) -> DataFrame:

@@ -48,3 +48,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than there are cores over all of them.
+
+    A small log can arrive as a single Parquet row group, i.e. one task, which
+    would leave the per-row work (time parsing, distances to every city) on
+    one core. Large inputs are read as many splits and pass unchanged, so this
+    costs nothing at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

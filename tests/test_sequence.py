@@ -45,3 +45,17 @@ def test_scans_match_plain_windows(spark):
         F.col("n.v").alias("next"), "run", "last",
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_run_numbers_match_plain_window(spark):
+    from geomarts.operators.sequence import number_runs
+
+    df = _frame(spark).withColumn("c", F.coalesce("v", F.lit(9)) % 3)
+    order = [F.col("t"), F.col("s")]
+    w = Window.partitionBy("k").orderBy(*order)
+    starts = F.when(F.lag("c").over(w).isNull() | (F.lag("c").over(w) != F.col("c")), 1).otherwise(0)
+    plain = df.withColumn("st", starts).select(
+        "k", "s", F.sum("st").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("run")
+    )
+    got = number_runs(df, ["k"], "b", order, "c", "run").select("k", "s", "run")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
