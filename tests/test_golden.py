@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from golden import CITY_CSV, raw_frame
+from tests.golden import CITY_CSV, raw_frame
 from geomarts.plans import marts
 from geomarts.plans.tables import EventLayer
 from geomarts.sources.cities import load_cities, read_city_file

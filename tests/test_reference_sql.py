@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from compare import diff, duck, rows_of_duck, rows_of_spark
+from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 from geomarts.plans import queries as q
 from geomarts.plans import reference_sql as sql
 

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from golden import raw_frame
+from tests.golden import raw_frame
 from geomarts.operators.canonical import canonical_events, quarantined_events
 from geomarts.operators.delivery import stage_events
 from geomarts.plans import marts
