@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.functions.geo import haversine_km
+from geomarts.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_xyz_km
 from geomarts.functions.timezones import city_zone, utc_to_local
 from geomarts.operators.canonical import CANONICAL_COLUMNS, dedup_messages
 from geomarts.operators.sequence import DEFAULT_BUCKET_HOURS, hour_bucket, last_non_null
+from geomarts.session import materialize
 
 # Largest city table that is attached to every event as one in-memory list.
 MAX_CATALOGUE_CITIES = 20_000
@@ -16,13 +17,29 @@ MAX_CATALOGUE_CITIES = 20_000
 CITY_FIELDS = ("city_id", "city_name", "timezone")
 
 
+_FITS: dict[int, tuple[DataFrame, bool]] = {}
+
+
+def catalogue_fits(cities: DataFrame, limit: int = MAX_CATALOGUE_CITIES) -> bool:
+    """Whether the city table is small enough to attach to every event as one value.
+
+    Counts at most ``limit + 1`` rows, once per city DataFrame.
+    """
+    known = _FITS.get(id(cities))
+    if known is not None and known[0] is cities and limit == MAX_CATALOGUE_CITIES:
+        return known[1]
+    fits = cities.limit(limit + 1).count() <= limit
+    if limit == MAX_CATALOGUE_CITIES:
+        _FITS[id(cities)] = (cities, fits)
+    return fits
+
+
 def check_catalogue(cities: DataFrame, limit: int = MAX_CATALOGUE_CITIES) -> DataFrame:
     """Verify the city table is small enough to ship to every task; return it unchanged."""
-    n = cities.count()
-    if n > limit:
+    if not catalogue_fits(cities, limit):
         raise ValueError(
-            f"{n} cities exceed the {limit} that can be attached to every event; "
-            "split the city table by region and place each region's events separately"
+            f"more than {limit} cities cannot be attached to every event; "
+            "use nearest_city, which places events by a grid search instead"
         )
     return cities
 
@@ -50,16 +67,21 @@ def _distances(lat: Column, lon: Column, catalogue: Column) -> Column:
     )
 
 
-def nearest_city(events: DataFrame, cities: DataFrame, checked: bool = False) -> DataFrame:
+def nearest_city(events: DataFrame, cities: DataFrame) -> DataFrame:
     """Each event with the city whose centre is nearest, and the distance in km.
 
     No distance limit; ties go to the lowest ``city_id`` (the candidates compare
     as ``(dist_km, city_id)``). An event lacking ``lat`` or ``lon`` gets NULL
     ``city_id``, ``city_name``, ``timezone`` and ``dist_km``. Rows are neither
     added nor removed.
+
+    A city table of checked, bounded size (the usual case: a few dozen to a few
+    thousand centres) is attached to every event as one array, so events are
+    placed where they are read. A larger table is searched through spatial
+    cells instead (:func:`nearest_city_by_grid`).
     """
-    if not checked:
-        check_catalogue(cities)
+    if not catalogue_fits(cities):
+        return nearest_city_by_grid(events, cities)
     lat, lon = F.col("lat"), F.col("lon")
     best = F.array_min(_distances(lat, lon, F.col("_cities")))
     best = F.when(lat.isNotNull() & lon.isNotNull(), best)
@@ -73,8 +95,88 @@ def nearest_city(events: DataFrame, cities: DataFrame, checked: bool = False) ->
     )
 
 
+# Side of the finest search cell, in km; each further level is four times wider.
+GRID_BASE_KM = 64.0
+
+
+def nearest_city_by_grid(events: DataFrame, cities: DataFrame, base_km: float = GRID_BASE_KM) -> DataFrame:
+    """Exact nearest city for any size of city table, by widening spatial cells.
+
+    Events and cities are mapped to Earth-centred coordinates and cut into
+    cubic cells. At each level every still-open event is joined with the
+    cities of its 27 neighbour cells and takes the nearest candidate. All
+    points within one cell side (straight-line) of the event lie in those
+    cells, so when the best candidate's chord is at most the side, no nearer
+    city exists and the event is settled. Open events move on to cells four
+    times wider; the last level is wider than the Earth, so every event with
+    coordinates is settled. Open events are written to the shared folder at
+    each level, so the loop never stacks lineage.
+    """
+    cols = events.columns
+    keyed = materialize(events.withColumn("_rid", F.monotonically_increasing_id()), "grid-events")
+    has_xy = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    open_ = keyed.where(has_xy).select("_rid", "lat", "lon")
+    settled = []
+    size = float(base_km)
+    while True:
+        last = size >= 2 * EARTH_RADIUS_KM
+        cand = _grid_candidates(open_, cities, size)
+        best = cand.groupBy("_rid").agg(F.min(F.struct("dist_km", "city_id", "city_name", "timezone")).alias("_b"))
+        chord = 2 * EARTH_RADIUS_KM * F.sin(F.col("_b.dist_km") / (2 * EARTH_RADIUS_KM))
+        best = materialize(best.withColumn("_done", F.lit(last) | (chord <= size)), "grid-best")
+        settled.append(best.where("_done").select("_rid", "_b"))
+        if last:
+            break
+        open_ = materialize(open_.join(best.where("_done").select("_rid"), "_rid", "left_anti"), "grid-open")
+        size *= 4
+    found = settled[0]
+    for part in settled[1:]:
+        found = found.unionByName(part)
+    out = keyed.join(found, "_rid", "left")
+    return out.select(
+        *cols,
+        F.col("_b.city_id").alias("city_id"),
+        F.col("_b.city_name").alias("city_name"),
+        F.col("_b.timezone").alias("timezone"),
+        F.col("_b.dist_km").alias("dist_km"),
+    )
+
+
+def _grid_candidates(points: DataFrame, cities: DataFrame, size_km: float) -> DataFrame:
+    from itertools import product
+
+    s = F.lit(size_km)
+
+    def cell(lat, lon):
+        x, y, z = unit_xyz_km(lat, lon)
+        return [F.floor(x / s).alias("_cx"), F.floor(y / s).alias("_cy"), F.floor(z / s).alias("_cz")]
+
+    pts = points.select("_rid", "lat", "lon", *cell(F.col("lat"), F.col("lon")))
+    offsets = F.array(
+        *[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c")) for a, b, c in product((-1, 0, 1), repeat=3)]
+    )
+    near = cities.select(
+        "city_id", "city_name", "city_lat", "city_lon", "timezone",
+        *cell(F.col("city_lat"), F.col("city_lon")), F.explode(offsets).alias("_o"),
+    ).select(
+        "city_id", "city_name", "city_lat", "city_lon", "timezone",
+        (F.col("_cx") + F.col("_o.a")).alias("_cx"),
+        (F.col("_cy") + F.col("_o.b")).alias("_cy"),
+        (F.col("_cz") + F.col("_o.c")).alias("_cz"),
+    )
+    joined = pts.join(near, ["_cx", "_cy", "_cz"])
+    return joined.select(
+        "_rid", "city_id", "city_name", "timezone",
+        haversine_km(F.col("lat"), F.col("lon"), F.col("city_lat"), F.col("city_lon")).alias("dist_km"),
+    )
+
+
 def city_distances(events: DataFrame, cities: DataFrame) -> DataFrame:
-    """One row per (located event row, city) with the haversine distance between them."""
+    """One row per (located event row, city) with the haversine distance between them.
+
+    The output is events x cities by definition, so the city table must be of
+    bounded size (:func:`check_catalogue`).
+    """
     check_catalogue(cities)
     lat, lon = F.col("lat"), F.col("lon")
     located = events.where(lat.isNotNull() & lon.isNotNull())
@@ -196,6 +298,7 @@ def unlocated_events(imputed: DataFrame) -> DataFrame:
 
 __all__ = [
     "CANONICAL_COLUMNS",
+    "catalogue_fits",
     "check_catalogue",
     "city_catalogue",
     "city_distances",
@@ -203,5 +306,6 @@ __all__ = [
     "event_local_time",
     "impute_location",
     "nearest_city",
+    "nearest_city_by_grid",
     "unlocated_events",
 ]

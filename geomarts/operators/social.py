@@ -22,7 +22,7 @@ def social_events(events: DataFrame) -> DataFrame:
     return events.where((is_direct | is_sub) & F.col("user_id").isNotNull())
 
 
-def last_position(events: DataFrame, cities: DataFrame, checked: bool = False) -> DataFrame:
+def last_position(events: DataFrame, cities: DataFrame) -> DataFrame:
     """Each user's latest social event with both coordinates, and its nearest city.
 
     Latest by ``ts``, then ``message_id`` (NULL lowest), then ``lat``, ``lon``;
@@ -35,7 +35,7 @@ def last_position(events: DataFrame, cities: DataFrame, checked: bool = False) -
     latest = rows.groupBy("user_id").agg(
         F.max_by(F.struct("lat", "lon", "ts"), F.struct("ts", "message_id", "lat", "lon")).alias("p")
     ).select("user_id", "p.lat", "p.lon", F.col("p.ts").alias("pos_ts"))
-    placed = nearest_city(latest, cities, checked=checked)
+    placed = nearest_city(latest, cities)
     return placed.select("user_id", "lat", "lon", "pos_ts", "city_id", "city_name")
 
 
@@ -191,7 +191,6 @@ def friend_mart(
     radius_km: float = FRIEND_RADIUS_KM,
     symmetric: bool = True,
     tz: str | None = RECOMMENDATION_ZONE,
-    checked: bool = False,
 ) -> DataFrame:
     """Friend recommendations: co-subscribers, never in contact, within ``radius_km``.
 
@@ -199,7 +198,7 @@ def friend_mart(
     positions lie in one city, else NULL; ``local_time`` is ``processed_at`` as
     wall-clock time in ``tz`` (the left user's city zone when ``tz`` is None).
     """
-    positions = last_position(events, cities, checked=checked)
+    positions = last_position(events, cities)
     cand = friend_candidates(subscriptions(events), positions, contacts(events), radius_km)
     rows = mirrored(cand) if symmetric else cand
     stamp = F.lit(processed_at).cast("timestamp_ntz")

@@ -40,7 +40,7 @@ def friend_mart(
     symmetric: bool = True,
 ) -> DataFrame:
     """Friend recommendations over the layer's window."""
-    return soc.friend_mart(layer.placed, layer.cities, processed_at, radius_km, symmetric, checked=True)
+    return soc.friend_mart(layer.placed, layer.cities, processed_at, radius_km, symmetric)
 
 
 def build_mart(

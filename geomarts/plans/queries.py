@@ -85,7 +85,7 @@ def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every canonical event with its nearest city and the distance to it."""
-    return plc.nearest_city(tb.events(spark, data_dir), tb.cities(spark, data_dir), checked=True)
+    return plc.nearest_city(tb.events(spark, data_dir), tb.cities(spark, data_dir))
 
 
 def city_distances_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def impute_location_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_local_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each located event's time as wall-clock time in its city."""
     return plc.event_local_time(
-        plc.nearest_city(tb.events(spark, data_dir), tb.cities(spark, data_dir), checked=True)
+        plc.nearest_city(tb.events(spark, data_dir), tb.cities(spark, data_dir))
     )
 
 
@@ -113,7 +113,7 @@ def unlocated_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def closest_approach_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, the event nearest to any city centre."""
     return plc.closest_approach(
-        plc.nearest_city(tb.events(spark, data_dir), tb.cities(spark, data_dir), checked=True)
+        plc.nearest_city(tb.events(spark, data_dir), tb.cities(spark, data_dir))
     )
 
 
@@ -123,7 +123,7 @@ def closest_approach_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _located(spark: SparkSession, data_dir: str) -> DataFrame:
     """Located messages of the whole log, written once for the branches that read them."""
     msgs = tb.events(spark, data_dir).where(F.col("event_type") == "message")
-    placed = plc.nearest_city(msgs, tb.cities(spark, data_dir), checked=True)
+    placed = plc.nearest_city(msgs, tb.cities(spark, data_dir))
     return materialize(mob.located_messages(placed), "located-messages")
 
 
@@ -134,7 +134,7 @@ def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def actual_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current city: that of their latest located message."""
     msgs = tb.events(spark, data_dir).where(F.col("event_type") == "message")
-    placed = plc.nearest_city(msgs, tb.cities(spark, data_dir), checked=True)
+    placed = plc.nearest_city(msgs, tb.cities(spark, data_dir))
     return mob.actual_city(mob.located_messages(placed))
 
 
@@ -204,7 +204,7 @@ def city_population_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def registrations_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's first located message: time, day and zone."""
     msgs = tb.events(spark, data_dir).where(F.col("event_type") == "message")
-    placed = plc.nearest_city(msgs, tb.cities(spark, data_dir), checked=True)
+    placed = plc.nearest_city(msgs, tb.cities(spark, data_dir))
     return zn.registrations(mob.located_messages(placed))
 
 
@@ -251,7 +251,7 @@ def zone_weekly_reach_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_hour_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and senders per city by local hour of day."""
     msgs = tb.events(spark, data_dir).where(F.col("event_type") == "message")
-    placed = plc.nearest_city(can.dedup_messages(msgs), tb.cities(spark, data_dir), checked=True)
+    placed = plc.nearest_city(can.dedup_messages(msgs), tb.cities(spark, data_dir))
     return zn.local_hour_activity(placed.where(F.col("city_id").isNotNull()))
 
 
@@ -280,13 +280,13 @@ def non_contact_pairs_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_position_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest position among social events, with its city."""
-    return soc.last_position(tb.events(spark, data_dir), tb.cities(spark, data_dir), checked=True)
+    return soc.last_position(tb.events(spark, data_dir), tb.cities(spark, data_dir))
 
 
 def pair_positions_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-contact co-subscriber pair with both users' positions and distance."""
     ev = materialize(tb.events(spark, data_dir), "canonical-events")
-    positions = soc.last_position(ev, tb.cities(spark, data_dir), checked=True)
+    positions = soc.last_position(ev, tb.cities(spark, data_dir))
     return soc.pair_positions(soc.non_contact_pairs(ev), positions)
 
 
@@ -298,21 +298,21 @@ def pairs_within_radius_report(spark: SparkSession, data_dir: str, radius_km: fl
 
 def nearby_user_pairs_report(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
     """All pairs of users whose latest positions lie within the radius."""
-    positions = soc.last_position(tb.events(spark, data_dir), tb.cities(spark, data_dir), checked=True)
+    positions = soc.last_position(tb.events(spark, data_dir), tb.cities(spark, data_dir))
     return soc.nearby_user_pairs(positions, radius_km)
 
 
 def channel_nearby_pairs_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel: subscribers, placed subscribers and pairs of them living within 1 km."""
     ev = materialize(tb.events(spark, data_dir), "canonical-events")
-    positions = soc.last_position(ev, tb.cities(spark, data_dir), checked=True)
+    positions = soc.last_position(ev, tb.cities(spark, data_dir))
     return soc.channel_nearby_pairs(soc.subscriptions(ev), positions)
 
 
 def channel_audience_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel: subscribers, their cities and the leading city."""
     ev = materialize(tb.events(spark, data_dir), "canonical-events")
-    positions = soc.last_position(ev, tb.cities(spark, data_dir), checked=True)
+    positions = soc.last_position(ev, tb.cities(spark, data_dir))
     return soc.channel_audience(soc.subscriptions(ev), positions)
 
 
@@ -445,7 +445,7 @@ def approx_channel_audience_report(spark: SparkSession, data_dir: str) -> DataFr
     """Approximate distinct subscribers and subscriber cities per channel."""
     ev = materialize(tb.events(spark, data_dir), "canonical-events")
     subs = soc.subscriptions(ev)
-    positions = soc.last_position(ev, tb.cities(spark, data_dir), checked=True)
+    positions = soc.last_position(ev, tb.cities(spark, data_dir))
     placed = subs.join(positions.select("user_id", "city_name"), "user_id", "left")
     users = sk.distinct_estimate(subs, ["channel"], "user_id", "subscribers_est")
     cities = sk.distinct_estimate(placed, ["channel"], "city_name", "cities_est")
@@ -460,7 +460,7 @@ def approx_stay_quantiles_report(spark: SparkSession, data_dir: str) -> DataFram
 def approx_friend_candidates_report(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
     """Non-contact co-subscriber pairs within the radius by the lighter spatial join."""
     ev = materialize(tb.events(spark, data_dir), "canonical-events")
-    positions = soc.last_position(ev, tb.cities(spark, data_dir), checked=True)
+    positions = soc.last_position(ev, tb.cities(spark, data_dir))
     return soc.fast_friend_candidates(soc.subscriptions(ev), positions, soc.contacts(ev), radius_km)
 
 
@@ -469,7 +469,7 @@ def activity_hotspots_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from geomarts.operators.clustering import activity_hotspots
 
     msgs = tb.events(spark, data_dir).where(F.col("event_type") == "message")
-    placed = plc.nearest_city(can.dedup_messages(msgs), tb.cities(spark, data_dir), checked=True)
+    placed = plc.nearest_city(can.dedup_messages(msgs), tb.cities(spark, data_dir))
     return activity_hotspots(placed.where(F.col("city_id").isNotNull()))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from geomarts.operators.canonical import canonical_events, counted_events
 from geomarts.operators.mobility import located_messages
-from geomarts.operators.placement import check_catalogue, nearest_city
+from geomarts.operators.placement import nearest_city
 from geomarts.session import materialize, spread
 from geomarts.sources.cities import load_cities, read_city_file
 from geomarts.sources.events import read_events, scan_date_window
@@ -35,8 +35,8 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, usable cities, checked to be small enough to attach to every event."""
-    return check_catalogue(load_cities(read_city_file(spark, table_path(data_dir, CITIES))))
+    """Typed, usable cities."""
+    return load_cities(read_city_file(spark, table_path(data_dir, CITIES)))
 
 
 class EventLayer:
@@ -61,12 +61,12 @@ class EventLayer:
     def window(
         cls, spark: SparkSession, events_path: str, cities_df: DataFrame, end_date, days: int
     ) -> EventLayer:
-        return cls(scan_date_window(spark, events_path, end_date, days), check_catalogue(cities_df))
+        return cls(scan_date_window(spark, events_path, end_date, days), cities_df)
 
     @cached_property
     def placed(self) -> DataFrame:
         events = canonical_events(spread(self.raw))
-        return materialize(nearest_city(events, self.cities, checked=True), "placed-events")
+        return materialize(nearest_city(events, self.cities), "placed-events")
 
     @cached_property
     def counted(self) -> DataFrame:

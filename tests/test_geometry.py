@@ -76,3 +76,25 @@ def test_balanced_join_splits_hot_keys_without_losing_pairs(spark):
     got = sorted((r.k, r.a, r.b) for r in joined.collect())
     expected = sorted((k, a, b) for k, a in rows for k2, b in rows if k == k2)
     assert got == expected
+
+
+def test_grid_nearest_city_equals_full_comparison(spark):
+    from geomarts.operators.placement import nearest_city, nearest_city_by_grid
+
+    rng = random.Random(11)
+    cities = spark.createDataFrame(
+        [(i, f"c{i}", rng.uniform(-60, 60), rng.uniform(-180, 180), None) for i in range(1, 300)]
+        + [(300, "north", 89.99, 10.0, None), (301, "dateline", 0.0, 179.99, None)],
+        "city_id long, city_name string, city_lat double, city_lon double, timezone string",
+    )
+    pts = [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(300)]
+    pts += [(89.999, -170.0), (0.0, -179.999), (None, 5.0), (10.0, 10.0), (10.0, 10.0)]
+    events = spark.createDataFrame(pts, "lat double, lon double")
+    by_grid = nearest_city_by_grid(events, cities, base_km=200.0)
+    full = nearest_city(events, cities)
+
+    def key(df):
+        rows = [(str((r.lat, r.lon)), r.city_id or 0, -1.0 if r.dist_km is None else round(r.dist_km, 6)) for r in df.collect()]
+        return sorted(rows)
+
+    assert key(by_grid) == key(full)
