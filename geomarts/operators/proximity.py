@@ -192,3 +192,50 @@ def pairs_within_octant(
         "distance_km",
         *[f"{p}_{c}" for c in ("lat", "lon", *payload) for p in ("left", "right")],
     )
+
+
+def pairs_between(
+    left_points: DataFrame,
+    right_points: DataFrame,
+    radius_km: float,
+    keys: Sequence[str] = (),
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """Pairs (left point, right point) of different users at most ``radius_km`` apart.
+
+    Both inputs have ``user_id``, ``lat``, ``lon``, ``city_name`` and the
+    ``keys``; pairs are formed only between equal ``keys``. Returns the ids as
+    ``user_a < user_b`` with ``distance_km`` and both city names, one row per
+    unordered pair and key (a pair found from both sides is kept once).
+    """
+    keys = list(keys)
+    size = max(float(radius_km), 1e-3)
+    side = ["user_id", "lat", "lon", "city_name"]
+    lp = _cells(left_points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), size)
+    rp = _cells(right_points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), size)
+    left = lp.select(*keys, "_cx", "_cy", "_cz", *[F.col(c).alias(f"l_{c}") for c in side])
+    offsets = F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.lit(c).alias("z")) for a, b, c in _OFFSETS])
+    right = rp.select(
+        *keys, *[F.col(c).alias(f"r_{c}") for c in side], "_cx", "_cy", "_cz", F.explode(offsets).alias("_o")
+    ).select(
+        *keys,
+        (F.col("_cx") + F.col("_o.x")).alias("_cx"),
+        (F.col("_cy") + F.col("_o.y")).alias("_cy"),
+        (F.col("_cz") + F.col("_o.z")).alias("_cz"),
+        *[f"r_{c}" for c in side],
+    )
+    joined = balanced_join(left, right, [*keys, "_cx", "_cy", "_cz"], slice_rows).where(
+        F.col("l_user_id") != F.col("r_user_id")
+    )
+    dist = haversine_km(F.col("l_lat"), F.col("l_lon"), F.col("r_lat"), F.col("r_lon"))
+    first = F.col("l_user_id") < F.col("r_user_id")
+    out = joined.withColumn("distance_km", dist).where(F.col("distance_km") <= F.lit(float(radius_km)))
+    out = out.select(
+        *keys,
+        F.least("l_user_id", "r_user_id").alias("user_a"),
+        F.greatest("l_user_id", "r_user_id").alias("user_b"),
+        "distance_km",
+        F.when(first, F.col("l_city_name")).otherwise(F.col("r_city_name")).alias("city_a"),
+        F.when(first, F.col("r_city_name")).otherwise(F.col("l_city_name")).alias("city_b"),
+    )
+    return out.dropDuplicates([*keys, "user_a", "user_b"])

@@ -387,7 +387,7 @@ UNION ALL SELECT user_right, user_left, shared_channels FROM noncontact"""
 
 LAST_POSITION_SQL = with_ctes(*BASE_CTES, POSITIONS_CTE) + "SELECT * FROM positions"
 
-_PAIR_POS = f"""
+PAIR_POSITIONS_CTE = f"""
 pp AS (
   SELECT n.user_left, n.user_right, l.lat AS left_lat, l.lon AS left_lon, l.city_name AS left_city,
          r.lat AS right_lat, r.lon AS right_lon, r.city_name AS right_city,
@@ -398,9 +398,9 @@ pp AS (
   LEFT JOIN positions r ON r.user_id = n.user_right
 )"""
 
-PAIR_POSITIONS_SQL = with_ctes(*BASE_CTES, CONTACTS_CTE, POSITIONS_CTE, _PAIR_POS) + "SELECT * FROM pp"
+PAIR_POSITIONS_SQL = with_ctes(*BASE_CTES, CONTACTS_CTE, POSITIONS_CTE, PAIR_POSITIONS_CTE) + "SELECT * FROM pp"
 
-PAIRS_WITHIN_RADIUS_SQL = with_ctes(*BASE_CTES, CONTACTS_CTE, POSITIONS_CTE, _PAIR_POS) + """
+PAIRS_WITHIN_RADIUS_SQL = with_ctes(*BASE_CTES, CONTACTS_CTE, POSITIONS_CTE, PAIR_POSITIONS_CTE) + """
 SELECT user_left, user_right, distance_km, left_city = right_city AS same_city
 FROM pp WHERE distance_km <= 1.0"""
 
@@ -495,14 +495,14 @@ WINDOW w AS (PARTITION BY week, zone_id), mo AS (PARTITION BY month, zone_id)
 ORDER BY month, week, zone_id"""
 
 # Processing time: midnight after the log's last day partition.
-FRIEND_MART_SQL = with_ctes(*BASE_CTES, CONTACTS_CTE, POSITIONS_CTE, _PAIR_POS) + """,
+FRIEND_MART_SQL = with_ctes(*BASE_CTES, CONTACTS_CTE, POSITIONS_CTE, PAIR_POSITIONS_CTE) + """,
 stamp AS (SELECT CAST(max(date) + INTERVAL 1 DAY AS TIMESTAMP) AS processed_at FROM geo_events)
 SELECT user_left, user_right, processed_at AS processed_dttm,
        CASE WHEN left_city = right_city THEN left_city END AS zone_id,
        timezone('Australia/Sydney', processed_at AT TIME ZONE 'UTC') AS local_time
 FROM pp, stamp WHERE distance_km <= 1.0"""
 
-RECOMMENDATION_ZONE_SUMMARY_SQL = with_ctes(*BASE_CTES, CONTACTS_CTE, POSITIONS_CTE, _PAIR_POS) + """,
+RECOMMENDATION_ZONE_SUMMARY_SQL = with_ctes(*BASE_CTES, CONTACTS_CTE, POSITIONS_CTE, PAIR_POSITIONS_CTE) + """,
 rec AS (SELECT user_left, user_right, CASE WHEN left_city = right_city THEN left_city END AS zone_id
         FROM pp WHERE distance_km <= 1.0)
 SELECT zone_id, count(*) FILTER (WHERE user_left < user_right) AS pairs, count(DISTINCT user_left) AS users
