@@ -28,10 +28,18 @@ CANONICAL_COLUMNS = (
 )
 
 
-def _typed(raw: DataFrame) -> DataFrame:
+TIME_RULES = ("coalesce", "by_type")
+
+
+def _typed(raw: DataFrame, rule: str = "coalesce") -> DataFrame:
+    if rule not in TIME_RULES:
+        raise ValueError(f"unknown time rule {rule!r}; expected one of {TIME_RULES}")
     e = F.col("event")
     is_sub = F.col("event_type") == "subscription"
-    ts = F.coalesce(event_time(e["datetime"]), event_time(e["message_ts"]))
+    if rule == "coalesce":
+        ts = F.coalesce(event_time(e["datetime"]), event_time(e["message_ts"]))
+    else:
+        ts = F.when(is_sub, event_time(e["datetime"])).otherwise(event_time(e["message_ts"]))
     user = F.when(is_sub, whole_number(e["user"])).otherwise(e["message_from"].cast("bigint"))
     reason = (
         F.when(F.col("event_type").isNull(), F.lit("missing event_type"))
@@ -62,30 +70,36 @@ def _canonical_select(typed: DataFrame) -> DataFrame:
     )
 
 
-def canonical_events(raw: DataFrame) -> DataFrame:
+def canonical_events(raw: DataFrame, rule: str = "coalesce") -> DataFrame:
     """Typed events with actor, UTC time and day, one per usable raw row.
 
     ``ts`` is the first of ``event.datetime`` and ``event.message_ts`` that reads
-    as ``YYYY-MM-DD[ T]HH:MM:SS[.f]``. ``user_id`` is the trimmed whole number in
+    as ``YYYY-MM-DD[ T]HH:MM:SS[.f]`` (rule ``coalesce``); with rule ``by_type``
+    subscriptions take ``event.datetime`` and other events ``event.message_ts``. ``user_id`` is the trimmed whole number in
     ``event.user`` for subscriptions and ``event.message_from`` otherwise. Rows
     of another or no type, or without a usable time, are left out (see
     :func:`quarantined_events`); repeated rows stay repeated.
     """
-    typed = _typed(require_event_columns(raw))
+    typed = _typed(require_event_columns(raw), rule)
     return _canonical_select(typed.where(F.col("_reason").isNull()))
 
 
-def quarantined_events(raw: DataFrame) -> DataFrame:
+def quarantined_events(raw: DataFrame, rule: str = "coalesce") -> DataFrame:
     """The raw rows :func:`canonical_events` leaves out, unchanged, with a ``reason``.
 
     Together with the canonical rows they account for every input row.
     """
-    typed = _typed(require_event_columns(raw))
+    typed = _typed(require_event_columns(raw), rule)
     return typed.where(F.col("_reason").isNotNull()).select(
         *raw.columns, F.col("_reason").alias("reason")
     )
 
 
+def filter_activity(events: DataFrame, types: tuple[str, ...] = EVENT_TYPES) -> DataFrame:
+    """Events of the given types only; one type splits the log by kind."""
+    return events.where(F.col("event_type").isin(*types))
+
+
 def dedup_messages(events: DataFrame) -> DataFrame:
     """One row per ``message_id`` among messages: the copy with the earliest ts, then date.
 

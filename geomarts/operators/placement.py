@@ -47,24 +47,40 @@ def check_catalogue(cities: DataFrame, limit: int = MAX_CATALOGUE_CITIES) -> Dat
 def city_catalogue(cities: DataFrame) -> Column:
     """All cities as one array value, computed once by Spark as a scalar subquery.
 
-    The array is small and fixed in size (see :func:`check_catalogue`), so each
-    event is compared with every centre inside its own task: no shuffle and no
-    join of the event table.
+    The array is small and of bounded size (see :func:`catalogue_fits`), so
+    each event is compared with every centre inside its own task: no shuffle
+    and no join of the event table. Each entry also carries the centre's
+    latitude and longitude in radians and the cosine of its latitude, so the
+    per-event comparison needs only two sines.
     """
-    entry = F.struct("city_id", "city_name", "city_lat", "city_lon", "timezone")
+    entry = F.struct(
+        "city_id",
+        "city_name",
+        "city_lat",
+        "city_lon",
+        "timezone",
+        F.radians("city_lat").alias("lat_r"),
+        F.radians("city_lon").alias("lon_r"),
+        F.cos(F.radians("city_lat")).alias("cos_lat"),
+    )
     return cities.select(F.array_sort(F.collect_list(entry)).alias("c")).scalar()
 
 
-def _distances(lat: Column, lon: Column, catalogue: Column) -> Column:
-    return F.transform(
-        catalogue,
-        lambda c: F.struct(
-            haversine_km(lat, lon, c["city_lat"], c["city_lon"]).alias("dist_km"),
-            c["city_id"].alias("city_id"),
-            c["city_name"].alias("city_name"),
-            c["timezone"].alias("timezone"),
-        ),
-    )
+def _closest(lat: Column, lon: Column, catalogue: Column) -> Column:
+    """The catalogue entry nearest to (lat, lon), ties to the lowest city id.
+
+    Candidates are ranked by the haversine term, which grows with the
+    distance, so ``asin`` and ``sqrt`` are left to the winner alone.
+    """
+    lat_r, lon_r, cos_lat = F.col("_lat_r"), F.col("_lon_r"), F.col("_cos_lat")
+
+    def term(c):
+        a = F.sin((c["lat_r"] - lat_r) / 2)
+        b = F.sin((c["lon_r"] - lon_r) / 2)
+        return a * a + cos_lat * c["cos_lat"] * b * b
+
+    ranked = F.transform(catalogue, lambda c: F.struct(term(c).alias("h"), c["city_id"].alias("id"), c.alias("c")))
+    return F.array_min(ranked)["c"]
 
 
 def nearest_city(events: DataFrame, cities: DataFrame) -> DataFrame:
@@ -83,15 +99,21 @@ def nearest_city(events: DataFrame, cities: DataFrame) -> DataFrame:
     if not catalogue_fits(cities):
         return nearest_city_by_grid(events, cities)
     lat, lon = F.col("lat"), F.col("lon")
-    best = F.array_min(_distances(lat, lon, F.col("_cities")))
-    best = F.when(lat.isNotNull() & lon.isNotNull(), best)
-    with_cities = events.withColumn("_cities", city_catalogue(cities))
-    return with_cities.withColumn("_best", best).select(
-        *[c for c in events.columns],
+    prepared = events.select(
+        "*",
+        city_catalogue(cities).alias("_cities"),
+        F.radians(lat).alias("_lat_r"),
+        F.radians(lon).alias("_lon_r"),
+        F.cos(F.radians(lat)).alias("_cos_lat"),
+    )
+    best = F.when(lat.isNotNull() & lon.isNotNull(), _closest(lat, lon, F.col("_cities")))
+    chosen = prepared.select(*events.columns, best.alias("_best"))
+    return chosen.select(
+        *events.columns,
         F.col("_best.city_id").alias("city_id"),
         F.col("_best.city_name").alias("city_name"),
         F.col("_best.timezone").alias("timezone"),
-        F.col("_best.dist_km").alias("dist_km"),
+        haversine_km(lat, lon, F.col("_best.city_lat"), F.col("_best.city_lon")).alias("dist_km"),
     )
 
 

@@ -153,7 +153,7 @@ def number_runs(
     inner, outer = _windows(keys, bucket, order)
     v = F.col(value)
     prev_in = F.lag(v).over(inner)
-    scanned = df.withColumn("_first", F.row_number().over(inner) == 1).withColumn(
+    scanned = df.withColumn(
         "_inner_start", F.when(prev_in.isNull(), F.lit(0)).when(prev_in != v, F.lit(1)).otherwise(F.lit(0))
     )
     scanned = scanned.withColumn(
@@ -181,5 +181,5 @@ def number_runs(
     return (
         scanned.join(carry, [*keys, bucket], "left")
         .withColumn(name, F.col("_before") + F.col("_head_start") + F.col("_inner_run"))
-        .drop("_first", "_inner_start", "_inner_run", "_head_start", "_before")
+        .drop("_inner_start", "_inner_run", "_head_start", "_before")
     )

@@ -201,12 +201,33 @@ def friend_mart(
     positions = last_position(events, cities)
     cand = friend_candidates(subscriptions(events), positions, contacts(events), radius_km)
     rows = mirrored(cand) if symmetric else cand
+    return stamp_recommendations(rows, processed_at, tz, cities)
+
+
+def stamp_recommendations(
+    pairs: DataFrame,
+    processed_at: dt.datetime,
+    tz: str | None = RECOMMENDATION_ZONE,
+    cities: DataFrame | None = None,
+) -> DataFrame:
+    """Recommendation rows with processing time, shared zone and local time.
+
+    ``pairs`` has ``user_left``, ``user_right``, ``left_city`` and
+    ``right_city``. ``zone_id`` is the city when both are in the same one,
+    else NULL; ``local_time`` is ``processed_at`` in ``tz``, or in the left
+    user's city zone when ``tz`` is None (then ``cities`` is needed).
+    """
     stamp = F.lit(processed_at).cast("timestamp_ntz")
+    rows = pairs
     if tz is None:
         from geomarts.functions.timezones import city_zone, utc_to_local
 
-        zones = cities.select(F.col("city_name").alias("left_city"), city_zone(F.col("timezone"), F.col("city_name")).alias("_z"))
-        rows = rows.join(F.broadcast(zones), "left_city", "left")
+        if cities is None:
+            raise ValueError("local time in the users' own zones needs the city table")
+        zones = cities.select(
+            F.col("city_name").alias("left_city"), city_zone(F.col("timezone"), F.col("city_name")).alias("_z")
+        ).dropDuplicates(["left_city"])
+        rows = rows.join(zones, "left_city", "left")
         local = utc_to_local(stamp, F.col("_z"))
     else:
         local = F.convert_timezone(F.lit("UTC"), F.lit(tz), stamp)

@@ -14,7 +14,9 @@ from geomarts.operators.sequence import DEFAULT_BUCKET_HOURS
 KINDS = ("message", "reaction", "subscription", "user")
 
 
-def placed_events(counted: DataFrame, bucket_hours: int = DEFAULT_BUCKET_HOURS) -> DataFrame:
+def placed_events(
+    counted: DataFrame, bucket_hours: int = DEFAULT_BUCKET_HOURS, impute: bool = True
+) -> DataFrame:
     """Events counted per zone, each in a city.
 
     ``counted`` holds messages one per id and other types every row, with their
@@ -22,9 +24,10 @@ def placed_events(counted: DataFrame, bucket_hours: int = DEFAULT_BUCKET_HOURS)
     :func:`geomarts.operators.placement.nearest_city` output). Placement is by
     the event's own coordinates, else imputed from the user's latest located
     message; rows still without a city are dropped. Adds ``zone_id`` (the city
-    name) and the ``week``/``month`` of ``day``.
+    name) and the ``week``/``month`` of ``day``. With ``impute`` False only the
+    event's own coordinates count.
     """
-    placed = impute_location(counted, bucket_hours, messages_unique=True)
+    placed = impute_location(counted, bucket_hours, messages_unique=True) if impute else counted
     return placed.where(F.col("city_id").isNotNull()).select(
         "*",
         F.col("city_name").alias("zone_id"),
@@ -75,11 +78,13 @@ def zone_period_counts(placed: DataFrame | None, regs: DataFrame) -> DataFrame:
     )
     per_week = Window.partitionBy("week", "zone_id")
     per_month = Window.partitionBy("month", "zone_id")
-    out = cells
-    for k in KINDS:
-        out = out.withColumn(f"week_{k}", F.sum(f"_n_{k}").over(per_week).cast("bigint"))
-        out = out.withColumn(f"month_{k}", F.sum(f"_n_{k}").over(per_month).cast("bigint"))
-    return out
+    # All sums over one window spec are evaluated together, so two exchanges suffice.
+    weekly = cells.select(
+        "*", *[F.sum(f"_n_{k}").over(per_week).cast("bigint").alias(f"week_{k}") for k in KINDS]
+    )
+    return weekly.select(
+        "*", *[F.sum(f"_n_{k}").over(per_month).cast("bigint").alias(f"month_{k}") for k in KINDS]
+    )
 
 
 ZONE_MART_COLUMNS = (
@@ -161,3 +166,28 @@ def city_daily_activity(placed: DataFrame) -> DataFrame:
     return placed.groupBy("day", "zone_id", "event_type").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users")
     )
+
+
+def rolling_city_reach(placed: DataFrame, days: int = 7) -> DataFrame:
+    """Distinct active users per city over the ``days`` days ending on each day.
+
+    Each distinct (city, user, day) of activity is spread to the ``days`` days
+    whose window contains it, then users are counted per (city, day): exact,
+    with at most ``days`` times the distinct user-days, and no distinct count
+    over a sliding window. Days after the last activity are not reported.
+    """
+    active = placed.where(F.col("user_id").isNotNull()).select("zone_id", "user_id", "day").distinct()
+    last = placed.select(F.max("day").alias("_last")).scalar()
+    covered = active.select(
+        "zone_id",
+        "user_id",
+        F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), days - 1))).alias("day"),
+    ).where(F.col("day") <= last)
+    daily = active.groupBy("zone_id", "day").agg(F.count(F.lit(1)).alias("active_users"))
+    rolling = covered.groupBy("zone_id", "day").agg(F.count_distinct("user_id").alias("rolling_users"))
+    return rolling.join(daily, ["zone_id", "day"], "left").select(
+        "day",
+        "zone_id",
+        F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"),
+        F.col("rolling_users").cast("bigint").alias("rolling_users"),
+    )

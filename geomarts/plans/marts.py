@@ -28,9 +28,14 @@ def user_mart(layer: EventLayer, longer_than_days: int = mob.HOME_MIN_DAYS) -> D
     return mob.user_profiles(stays, longer_than_days)
 
 
-def zone_mart(layer: EventLayer) -> DataFrame:
-    """Per (month, week, zone): messages, reactions, subscriptions and registrations, sorted."""
-    return zn.zone_mart(zn.placed_events(layer.counted), zn.registrations(layer.located))
+def zone_mart(layer: EventLayer, impute: bool = True) -> DataFrame:
+    """Per (month, week, zone): messages, reactions, subscriptions and registrations, sorted.
+
+    Events without coordinates count in the city of the user's latest located
+    message before them; ``impute`` False counts only events placed by their
+    own coordinates.
+    """
+    return zn.zone_mart(zn.placed_events(layer.counted, impute=impute), zn.registrations(layer.located))
 
 
 def friend_mart(

@@ -481,3 +481,8 @@ def next_city_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def home_city_inference_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely home city for users without a visit longer than 27 days."""
     return mob.inferred_home(mob.stay_durations(_visits(spark, data_dir)))
+
+
+def rolling_city_reach_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and day: distinct users active that day and over the 7 days ending it."""
+    return zn.rolling_city_reach(zn.placed_events(tb.EventLayer.whole_log(spark, data_dir).counted))

@@ -179,7 +179,7 @@ BASE_CTES = (CITIES_CTE, CANON_CTE)
 _PLACED = (*BASE_CTES, PLACED_CTE)
 _LOCATED = (*_PLACED, LOCATED_CTE)
 _VISITS = (*_LOCATED, VISITS_CTE)
-_ZONES = (*_LOCATED, COUNTED_CTE)
+ZONE_CTES = (*_LOCATED, COUNTED_CTE)
 
 LOAD_CITIES_SQL = with_ctes(CITIES_CTE) + "SELECT city_id, city_name, city_lat, city_lon, timezone FROM cities"
 
@@ -272,7 +272,7 @@ SELECT city_name, CAST(sum(c) AS BIGINT) AS current_users, CAST(sum(h) AS BIGINT
   UNION ALL SELECT home_city, 0, 1 FROM homes WHERE home_city IS NOT NULL)
 GROUP BY city_name"""
 
-REGISTRATIONS_SQL = with_ctes(*_ZONES) + "SELECT * FROM regs"
+REGISTRATIONS_SQL = with_ctes(*ZONE_CTES) + "SELECT * FROM regs"
 
 
 def _zone_kind(kind: str, source: str) -> str:
@@ -285,17 +285,17 @@ SELECT month, week, zone_id, week_{kind}, month_{kind} FROM (
 WHERE n > 0"""
 
 
-ZONE_MESSAGES_SQL = with_ctes(*_ZONES) + _zone_kind("message", "SELECT * FROM zp WHERE event_type = 'message'")
-ZONE_REACTIONS_SQL = with_ctes(*_ZONES) + _zone_kind("reaction", "SELECT * FROM zp WHERE event_type = 'reaction'")
-ZONE_SUBSCRIPTIONS_SQL = with_ctes(*_ZONES) + _zone_kind(
+ZONE_MESSAGES_SQL = with_ctes(*ZONE_CTES) + _zone_kind("message", "SELECT * FROM zp WHERE event_type = 'message'")
+ZONE_REACTIONS_SQL = with_ctes(*ZONE_CTES) + _zone_kind("reaction", "SELECT * FROM zp WHERE event_type = 'reaction'")
+ZONE_SUBSCRIPTIONS_SQL = with_ctes(*ZONE_CTES) + _zone_kind(
     "subscription", "SELECT * FROM zp WHERE event_type = 'subscription'"
 )
-ZONE_REGISTRATIONS_SQL = with_ctes(*_ZONES) + _zone_kind(
+ZONE_REGISTRATIONS_SQL = with_ctes(*ZONE_CTES) + _zone_kind(
     "user",
     "SELECT date_trunc('month', reg_day)::DATE AS month, date_trunc('week', reg_day)::DATE AS week, zone_id FROM regs",
 )
 
-TOP_ACTIVITY_ZONES_SQL = with_ctes(*_ZONES) + """
+TOP_ACTIVITY_ZONES_SQL = with_ctes(*ZONE_CTES) + """
 SELECT CAST(row_number() OVER (ORDER BY events DESC, zone_id) AS BIGINT) AS rank, zone_id, events,
        messages, reactions, subscriptions, active_users
 FROM (SELECT zone_id, count(*) AS events,
@@ -306,19 +306,19 @@ FROM (SELECT zone_id, count(*) AS events,
       FROM zp GROUP BY zone_id)
 QUALIFY rank <= 10"""
 
-TOP_REGISTRATION_ZONES_SQL = with_ctes(*_ZONES) + """
+TOP_REGISTRATION_ZONES_SQL = with_ctes(*ZONE_CTES) + """
 SELECT CAST(row_number() OVER (ORDER BY new_users DESC, zone_id) AS BIGINT) AS rank, zone_id, new_users
 FROM (SELECT zone_id, count(*) AS new_users FROM regs GROUP BY zone_id)
 QUALIFY rank <= 10"""
 
-ZONE_WEEKLY_REACH_SQL = with_ctes(*_ZONES) + """
+ZONE_WEEKLY_REACH_SQL = with_ctes(*ZONE_CTES) + """
 SELECT week, zone_id, count(DISTINCT user_id) FILTER (WHERE NOT reg) AS active_users,
        count(*) FILTER (WHERE reg) AS new_users
 FROM (SELECT week, zone_id, user_id, false AS reg FROM zp
       UNION ALL SELECT date_trunc('week', reg_day)::DATE, zone_id, user_id, true FROM regs)
 GROUP BY week, zone_id"""
 
-CITY_DAILY_ACTIVITY_SQL = with_ctes(*_ZONES) + """
+CITY_DAILY_ACTIVITY_SQL = with_ctes(*ZONE_CTES) + """
 SELECT day, zone_id, event_type, count(*) AS events, count(DISTINCT user_id) AS users
 FROM zp GROUP BY ALL"""
 
@@ -476,7 +476,7 @@ FROM zoned z JOIN homes h USING (user_id)
 JOIN (SELECT user_id, count(*) AS travel_count, list(city_name ORDER BY visit_no) AS travel_array
       FROM stays GROUP BY user_id) t USING (user_id)"""
 
-ZONE_MART_SQL = with_ctes(*_ZONES) + """,
+ZONE_MART_SQL = with_ctes(*ZONE_CTES) + """,
 cells AS (
   SELECT month, week, zone_id,
          count(*) FILTER (WHERE kind = 'message') AS m, count(*) FILTER (WHERE kind = 'reaction') AS r,
@@ -508,3 +508,14 @@ rec AS (SELECT user_left, user_right, CASE WHEN left_city = right_city THEN left
 SELECT zone_id, count(*) FILTER (WHERE user_left < user_right) AS pairs, count(DISTINCT user_left) AS users
 FROM rec GROUP BY zone_id"""
 
+
+ROLLING_CITY_REACH_SQL = with_ctes(*ZONE_CTES) + """,
+active AS (SELECT DISTINCT zone_id, user_id, day FROM zp WHERE user_id IS NOT NULL),
+days AS (SELECT DISTINCT zone_id, CAST(d AS DATE) AS day
+         FROM active, generate_series(day, day + INTERVAL 6 DAY, INTERVAL 1 DAY) t(d)
+         WHERE CAST(d AS DATE) <= (SELECT max(day) FROM zp))
+SELECT s.day, s.zone_id,
+       (SELECT count(*) FROM active a WHERE a.zone_id = s.zone_id AND a.day = s.day) AS active_users,
+       (SELECT count(DISTINCT user_id) FROM active a
+         WHERE a.zone_id = s.zone_id AND a.day BETWEEN s.day - INTERVAL 6 DAY AND s.day) AS rolling_users
+FROM days s"""

@@ -57,6 +57,7 @@ CASES = {
     "build_user_mart": (q.build_user_mart_report, sql.USER_MART_SQL),
     "build_zone_mart": (q.build_zone_mart_report, sql.ZONE_MART_SQL),
     "build_friend_mart": (q.build_friend_mart_report, sql.FRIEND_MART_SQL),
+    "rolling_city_reach": (q.rolling_city_reach_report, sql.ROLLING_CITY_REACH_SQL),
     "recommendation_zone_summary": (
         q.recommendation_zone_summary_report,
         sql.RECOMMENDATION_ZONE_SUMMARY_SQL,
