@@ -217,7 +217,8 @@ def stamp_recommendations(
     else NULL; ``local_time`` is ``processed_at`` in ``tz``, or in the left
     user's city zone when ``tz`` is None (then ``cities`` is needed).
     """
-    stamp = F.lit(processed_at).cast("timestamp_ntz")
+    # Text to timestamp_ntz keeps the wall-clock value whatever the session zone.
+    stamp = F.lit(processed_at.isoformat(sep=" ")).cast("timestamp_ntz")
     rows = pairs
     if tz is None:
         from geomarts.functions.timezones import city_zone, utc_to_local

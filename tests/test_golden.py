@@ -59,3 +59,22 @@ def test_friend_mart(layer):
         assert r.local_time == T("2024-10-15 11:00:00")
     one_way = {(r.user_left, r.user_right) for r in marts.friend_mart(layer, stamp, symmetric=False).collect()}
     assert one_way == {(1, 3), (2, 3)}
+
+
+def test_marts_do_not_depend_on_session_time_zone(spark, layer):
+    stamp = T("2024-10-15 00:00:00")
+
+    def run():
+        users = sorted(map(tuple, marts.user_mart(layer).collect()), key=str)
+        zones = [tuple(r) for r in marts.zone_mart(layer).collect()]
+        friends = sorted(map(tuple, marts.friend_mart(layer, stamp).collect()), key=str)
+        return users, zones, friends
+
+    base = run()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Australia/Adelaide", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert run() == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
