@@ -66,6 +66,19 @@ def city_catalogue(cities: DataFrame) -> Column:
     return cities.select(F.array_sort(F.collect_list(entry)).alias("c")).scalar()
 
 
+def _distances(lat: Column, lon: Column, catalogue: Column) -> Column:
+    """Every catalogue entry with its haversine distance from (lat, lon)."""
+    return F.transform(
+        catalogue,
+        lambda c: F.struct(
+            haversine_km(lat, lon, c["city_lat"], c["city_lon"]).alias("dist_km"),
+            c["city_id"].alias("city_id"),
+            c["city_name"].alias("city_name"),
+            c["timezone"].alias("timezone"),
+        ),
+    )
+
+
 def _closest(lat: Column, lon: Column, catalogue: Column) -> Column:
     """The catalogue entry nearest to (lat, lon), ties to the lowest city id.
 

@@ -96,16 +96,20 @@ def refresh_marts(
     ``days`` below 1 is rejected before anything is read or written. The window
     is read and placed once for all three marts. Each snapshot is replaced whole
     on a rerun; snapshots of other windows are left alone. Returns
-    ``(mart, rows)`` counted from the written snapshots.
+    ``(mart, rows)`` counted from the written snapshots. The placed window,
+    written once for the three marts, is removed when they are done.
     """
     window_bounds(end_date, days)
     layer = EventLayer.window(spark, events_path, cities, end_date, days)
     counts = []
-    for mart in MARTS:
-        written = build_mart(
-            spark, mart, events_path, cities, end_date, days, processed_at, out_root, layer
-        )
-        counts.append((mart, written.count()))
+    try:
+        for mart in MARTS:
+            written = build_mart(
+                spark, mart, events_path, cities, end_date, days, processed_at, out_root, layer
+            )
+            counts.append((mart, written.count()))
+    finally:
+        layer.release()
     return spark.createDataFrame(counts, "mart string, rows bigint")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from geomarts.operators.canonical import canonical_events, counted_events
 from geomarts.operators.mobility import located_messages
 from geomarts.operators.placement import nearest_city
-from geomarts.session import materialize, spread
+from geomarts.session import remove_own_folder, scratch_path, spread
 from geomarts.sources.cities import load_cities, read_city_file
 from geomarts.sources.events import read_events, scan_date_window
 
@@ -52,6 +52,7 @@ class EventLayer:
     def __init__(self, raw: DataFrame, cities_df: DataFrame):
         self.raw = raw
         self.cities = cities_df
+        self._written: list[str] = []
 
     @classmethod
     def whole_log(cls, spark: SparkSession, data_dir: str) -> EventLayer:
@@ -65,8 +66,22 @@ class EventLayer:
 
     @cached_property
     def placed(self) -> DataFrame:
+        spark = self.raw.sparkSession
+        path = scratch_path(spark, "placed-events")
         events = canonical_events(spread(self.raw))
-        return materialize(nearest_city(events, self.cities), "placed-events")
+        nearest_city(events, self.cities).write.mode("errorifexists").parquet(path)
+        self._written.append(path)
+        return spark.read.parquet(path)
+
+    def release(self) -> None:
+        """Remove the layer's written folder once nothing reads it any more."""
+        spark = self.raw.sparkSession
+        for path in self._written:
+            remove_own_folder(spark, path)
+        self._written.clear()
+        self.__dict__.pop("placed", None)
+        self.__dict__.pop("counted", None)
+        self.__dict__.pop("located", None)
 
     @cached_property
     def counted(self) -> DataFrame:

@@ -98,3 +98,23 @@ def test_grid_nearest_city_equals_full_comparison(spark):
         return sorted(rows)
 
     assert key(by_grid) == key(full)
+
+
+def test_city_distances_cover_every_city_and_agree_with_nearest(spark, data_root):
+    import os
+
+    from geomarts.plans import queries as q
+
+    folder = os.path.join(data_root, "sf0.001")
+    dist = q.city_distances_report(spark, folder)
+    near = q.nearest_city_report(spark, folder)
+    n_cities = q.load_cities_report(spark, folder).count()
+    located = near.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    assert dist.count() == located.count() * n_cities
+    per_event = dist.groupBy("event_type", "user_id", "ts", "message_id", "lat", "lon", "date").agg(
+        F.min("dist_km").alias("d")
+    )
+    nearest = located.groupBy("event_type", "user_id", "ts", "message_id", "lat", "lon", "date").agg(
+        F.min("dist_km").alias("d")
+    )
+    assert sorted(round(r.d, 9) for r in per_event.collect()) == sorted(round(r.d, 9) for r in nearest.collect())
