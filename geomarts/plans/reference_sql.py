@@ -178,7 +178,7 @@ def with_ctes(*ctes: str) -> str:
 BASE_CTES = (CITIES_CTE, CANON_CTE)
 _PLACED = (*BASE_CTES, PLACED_CTE)
 _LOCATED = (*_PLACED, LOCATED_CTE)
-_VISITS = (*_LOCATED, VISITS_CTE)
+VISIT_CTES = (*_LOCATED, VISITS_CTE)
 ZONE_CTES = (*_LOCATED, COUNTED_CTE)
 
 LOAD_CITIES_SQL = with_ctes(CITIES_CTE) + "SELECT city_id, city_name, city_lat, city_lon, timezone FROM cities"
@@ -230,43 +230,43 @@ SELECT date, event_type, count(*) AS total,
        count(*) FILTER (WHERE city_id IS NULL) AS unlocated
 FROM imputed GROUP BY ALL"""
 
-ACTUAL_CITY_SQL = with_ctes(*_VISITS) + "SELECT user_id, city_id, act_city, act_ts FROM actual"
+ACTUAL_CITY_SQL = with_ctes(*VISIT_CTES) + "SELECT user_id, city_id, act_city, act_ts FROM actual"
 
-CITY_VISITS_SQL = with_ctes(*_VISITS) + """
+CITY_VISITS_SQL = with_ctes(*VISIT_CTES) + """
 SELECT user_id, visit_no, city_id, city_name, arrived_ts, arrived_day, messages FROM visits"""
 
-STAY_DURATIONS_SQL = with_ctes(*_VISITS) + """
+STAY_DURATIONS_SQL = with_ctes(*VISIT_CTES) + """
 SELECT user_id, visit_no, city_name, arrived_day, stay_days FROM stays"""
 
-HOME_CITY_SQL = with_ctes(*_VISITS) + "SELECT user_id, home_city, home_since FROM homes"
+HOME_CITY_SQL = with_ctes(*VISIT_CTES) + "SELECT user_id, home_city, home_since FROM homes"
 
-TRAVEL_COUNT_SQL = with_ctes(*_VISITS) + "SELECT user_id, count(*) AS travel_count FROM visits GROUP BY user_id"
+TRAVEL_COUNT_SQL = with_ctes(*VISIT_CTES) + "SELECT user_id, count(*) AS travel_count FROM visits GROUP BY user_id"
 
-TRAVEL_ARRAY_SQL = with_ctes(*_VISITS) + """
+TRAVEL_ARRAY_SQL = with_ctes(*VISIT_CTES) + """
 SELECT user_id, list(city_name ORDER BY visit_no) AS travel_array FROM visits GROUP BY user_id"""
 
-TRAVEL_FREQUENCY_SQL = with_ctes(*_VISITS) + """
+TRAVEL_FREQUENCY_SQL = with_ctes(*VISIT_CTES) + """
 SELECT travel_count, count(*) AS users
 FROM (SELECT user_id, count(*) AS travel_count FROM visits GROUP BY user_id) GROUP BY travel_count"""
 
-TOP_DESTINATIONS_SQL = with_ctes(*_VISITS) + """
+TOP_DESTINATIONS_SQL = with_ctes(*VISIT_CTES) + """
 SELECT CAST(row_number() OVER (ORDER BY arrivals DESC, city_name) AS BIGINT) AS rank, city_name, arrivals, travellers
 FROM (SELECT city_name, count(*) AS arrivals, count(DISTINCT user_id) AS travellers
       FROM visits WHERE visit_no > 1 GROUP BY city_name)
 QUALIFY rank <= 10"""
 
-TRAVEL_FLOWS_SQL = with_ctes(*_VISITS) + """
+TRAVEL_FLOWS_SQL = with_ctes(*VISIT_CTES) + """
 SELECT from_city, to_city, count(*) AS moves, count(DISTINCT user_id) AS travellers FROM (
   SELECT user_id, city_name AS from_city, lead(city_name) OVER (PARTITION BY user_id ORDER BY visit_no) AS to_city
   FROM visits)
 WHERE to_city IS NOT NULL GROUP BY ALL"""
 
-RELOCATED_USERS_SQL = with_ctes(*_VISITS) + """
+RELOCATED_USERS_SQL = with_ctes(*VISIT_CTES) + """
 SELECT h.user_id, h.home_city, h.home_since, a.act_city
 FROM homes h JOIN actual a USING (user_id)
 WHERE h.home_city IS NOT NULL AND h.home_city <> a.act_city"""
 
-CITY_POPULATION_SQL = with_ctes(*_VISITS) + """
+CITY_POPULATION_SQL = with_ctes(*VISIT_CTES) + """
 SELECT city_name, CAST(sum(c) AS BIGINT) AS current_users, CAST(sum(h) AS BIGINT) AS home_users FROM (
   SELECT act_city AS city_name, 1 AS c, 0 AS h FROM actual
   UNION ALL SELECT home_city, 0, 1 FROM homes WHERE home_city IS NOT NULL)
@@ -459,7 +459,7 @@ SCAN_DATE_WINDOW_SQL = """
 SELECT * FROM geo_events
 WHERE date BETWEEN (SELECT max(date) FROM geo_events) - INTERVAL 29 DAY AND (SELECT max(date) FROM geo_events)"""
 
-USER_MART_SQL = with_ctes(*_VISITS) + """,
+USER_MART_SQL = with_ctes(*VISIT_CTES) + """,
 last_visit AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY visit_no DESC) AS rn FROM stays)
   WHERE rn = 1
@@ -519,3 +519,51 @@ SELECT s.day, s.zone_id,
        (SELECT count(DISTINCT user_id) FROM active a
          WHERE a.zone_id = s.zone_id AND a.day BETWEEN s.day - INTERVAL 6 DAY AND s.day) AS rolling_users
 FROM days s"""
+
+VALIDATE_LANDING_SQL = rf"""
+WITH typed AS (
+  SELECT *, event_type IS NULL OR event_type NOT IN ('message', 'reaction', 'subscription') AS bt,
+         coalesce({_time("struct_extract(event, 'datetime')")},
+                  {_time("struct_extract(event, 'message_ts')")}) AS ts
+  FROM event_landing
+),
+firsts AS (SELECT source_file, min(received_at) AS file_first FROM event_landing GROUP BY source_file),
+rows AS (SELECT t.*, f.file_first FROM typed t JOIN firsts f USING (source_file)),
+earliest AS (SELECT event, event_type, lat, lon, date, min(file_first) AS row_first FROM rows GROUP BY ALL)
+SELECT r.source_file, count(*) AS rows,
+       count(*) FILTER (WHERE bt) AS bad_type,
+       count(*) FILTER (WHERE NOT bt AND ts IS NULL) AS bad_time,
+       count(*) FILTER (WHERE NOT bt AND ts IS NOT NULL
+                          AND (CAST(ts AS DATE) > r.date OR ts > r.received_at)) AS bad_date,
+       count(*) FILTER (WHERE e.row_first < r.file_first) AS resent,
+       min(r.received_at) AS first_received, max(r.received_at) AS last_received
+FROM rows r JOIN earliest e
+  ON r.event IS NOT DISTINCT FROM e.event AND r.event_type IS NOT DISTINCT FROM e.event_type
+ AND r.lat IS NOT DISTINCT FROM e.lat AND r.lon IS NOT DISTINCT FROM e.lon AND r.date = e.date
+GROUP BY r.source_file"""
+
+STAGE_EVENTS_SQL = """
+SELECT event, event_type, lat, lon, date FROM geo_events
+WHERE date NOT IN (SELECT DISTINCT date FROM event_landing)
+UNION ALL
+SELECT event, event_type, lat, lon, date FROM event_landing"""
+
+NEXT_CITY_MODEL_SQL = with_ctes(*VISIT_CTES) + """,
+moves AS (
+  SELECT from_city, to_city, count(*) AS n FROM (
+    SELECT city_name AS from_city, lead(city_name) OVER (PARTITION BY user_id ORDER BY visit_no) AS to_city
+    FROM visits)
+  WHERE to_city IS NOT NULL GROUP BY ALL
+),
+names AS (SELECT DISTINCT city_name FROM visits),
+outs AS (SELECT from_city, sum(n) AS total FROM moves GROUP BY from_city),
+probs AS (
+  SELECT o.from_city, c.city_name AS to_city,
+         (coalesce(m.n, 0) + 1) / (o.total + (SELECT count(*) FROM names) - 1) AS probability
+  FROM outs o CROSS JOIN names c
+  LEFT JOIN moves m ON m.from_city = o.from_city AND m.to_city = c.city_name
+  WHERE c.city_name <> o.from_city
+)
+SELECT from_city, to_city, CAST(probability AS DOUBLE) AS probability,
+       CAST(row_number() OVER (PARTITION BY from_city ORDER BY probability DESC, to_city) AS BIGINT) AS rank
+FROM probs"""
