@@ -143,6 +143,7 @@ def pairs_within_octant(
     radius_km: float,
     keys: Sequence[str] = (),
     payload: Sequence[str] = ("city_name",),
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Like :func:`pairs_within`, shuffling 9 copies of each point instead of 28.
 
@@ -150,8 +151,8 @@ def pairs_within_octant(
     point lies in the 2 x 2 x 2 block of cells toward the point's nearest cell
     corner. One side emits that block, the other only its own cell, and each
     pair still meets exactly once. Fewer rows cross the network at the cost of
-    more candidate distances per cell; there is no hot-key splitting, so this
-    suits inputs whose cells are not crowded.
+    more candidate distances per cell. Crowded cells are split over several
+    tasks as in :func:`balanced_join`.
     """
     keys = list(keys)
     size = 2 * max(float(radius_km), 1e-3)
@@ -179,7 +180,7 @@ def pairs_within_octant(
     ).select("*", F.explode(toward("_fy")).alias("_cy")).select(
         "*", F.explode(toward("_fz")).alias("_cz")
     ).drop("_fy", "_fz")
-    joined = left.join(right, [*keys, "_cx", "_cy", "_cz"]).where(
+    joined = balanced_join(left, right, [*keys, "_cx", "_cy", "_cz"], slice_rows).where(
         F.col("left_user_id") < F.col("right_user_id")
     )
     dist = haversine_km(F.col("left_lat"), F.col("left_lon"), F.col("right_lat"), F.col("right_lon"))

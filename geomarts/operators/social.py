@@ -285,9 +285,10 @@ def fast_friend_candidates(
 ) -> DataFrame:
     """Non-contact co-subscriber pairs within the radius, both orders, via the lighter octant join.
 
-    Exact on the pairs it returns (each distance is the haversine); it drops
-    the hot-key splitting of :func:`friend_candidates` in exchange for a third
-    of the shuffle, which is the right trade when no (channel, cell) is crowded.
+    Exact on the pairs it returns (each distance is the haversine). Each point
+    is shuffled 9 times instead of 28, at the price of more candidate distances
+    per (wider) cell, which pays off when the network, not the CPU, is the
+    bottleneck.
     """
     from geomarts.operators.proximity import pairs_within_octant
 

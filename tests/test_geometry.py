@@ -118,3 +118,16 @@ def test_city_distances_cover_every_city_and_agree_with_nearest(spark, data_root
         F.min("dist_km").alias("d")
     )
     assert sorted(round(r.d, 9) for r in per_event.collect()) == sorted(round(r.d, 9) for r in nearest.collect())
+
+
+def test_octant_join_equals_brute_force(spark):
+    from geomarts.operators.proximity import pairs_within_octant
+
+    rng = random.Random(5)
+    points = []
+    for uid in range(1, 200):
+        la, lo = rng.choice([(-33.87, 151.21), (89.9995, 0.0), (0.0, 179.9995)])
+        points.append((uid, la + rng.uniform(-0.01, 0.01), ((lo + rng.uniform(-0.01, 0.01) + 180) % 360) - 180, "c"))
+    df = spark.createDataFrame(points, "user_id long, lat double, lon double, city_name string")
+    got = {(r.user_left, r.user_right) for r in pairs_within_octant(df, 1.0, slice_rows=16).collect()}
+    assert got == _brute(points, 1.0)
