@@ -13,6 +13,7 @@ from geomarts.operators.sequence import (
     hour_bucket,
     next_row,
     number_runs,
+    previous_row,
 )
 
 # A visit longer than this many days (strictly) makes its city a home.
@@ -254,3 +255,33 @@ def inferred_home(stays: DataFrame, longer_than_days: int = HOME_MIN_DAYS) -> Da
         F.col("_days").cast("bigint").alias("days_observed"),
         share.cast("double").alias("share"),
     )
+
+
+# Upper bounds, in hours, of the gap bands reported by user_message_gaps.
+GAP_BANDS_HOURS = (1, 6, 24, 168)
+
+
+def user_message_gaps(located: DataFrame, bucket_hours: int = DEFAULT_BUCKET_HOURS) -> DataFrame:
+    """How long each user goes between consecutive located messages.
+
+    Per user: messages, and the gaps to the previous message (ordered by
+    ``(ts, message_id)``) counted in bands: under 1 hour, 1-6 hours, 6-24
+    hours, 1-7 days and 7 days or more; plus the longest gap in hours. The
+    previous message comes from the bucketed scan, so a busy user is split
+    over many tasks; the bands are one map-side combined aggregate.
+    """
+    order = [F.col("ts"), F.col("message_id")]
+    rows = located.withColumn("_b", hour_bucket(F.col("ts"), bucket_hours))
+    rows = previous_row(rows, ["user_id"], "_b", order, ["ts"], "_prev")
+    gap = F.timestamp_diff("MICROSECOND", F.col("_prev.ts"), F.col("ts")) / 3.6e9
+    rows = rows.withColumn("_gap", gap)
+    lows = (0,) + GAP_BANDS_HOURS
+    highs = GAP_BANDS_HOURS + (None,)
+    names = ("gaps_under_1h", "gaps_1h_6h", "gaps_6h_1d", "gaps_1d_7d", "gaps_7d_plus")
+    bands = []
+    for lo, hi, name in zip(lows, highs, names):
+        inside = F.col("_gap") >= lo if hi is None else (F.col("_gap") >= lo) & (F.col("_gap") < hi)
+        bands.append(F.count_if(inside).alias(name))
+    return rows.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("messages"), *bands, F.max("_gap").alias("max_gap_hours")
+    )

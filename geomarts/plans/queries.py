@@ -486,3 +486,8 @@ def home_city_inference_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_city_reach_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and day: distinct users active that day and over the 7 days ending it."""
     return zn.rolling_city_reach(zn.placed_events(tb.EventLayer.whole_log(spark, data_dir).counted))
+
+
+def user_message_gaps_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: gaps between consecutive located messages, in bands, and the longest."""
+    return mob.user_message_gaps(_located(spark, data_dir))

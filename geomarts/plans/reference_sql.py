@@ -177,9 +177,9 @@ def with_ctes(*ctes: str) -> str:
 
 BASE_CTES = (CITIES_CTE, CANON_CTE)
 _PLACED = (*BASE_CTES, PLACED_CTE)
-_LOCATED = (*_PLACED, LOCATED_CTE)
-VISIT_CTES = (*_LOCATED, VISITS_CTE)
-ZONE_CTES = (*_LOCATED, COUNTED_CTE)
+LOCATED_CTES = (*_PLACED, LOCATED_CTE)
+VISIT_CTES = (*LOCATED_CTES, VISITS_CTE)
+ZONE_CTES = (*LOCATED_CTES, COUNTED_CTE)
 
 LOAD_CITIES_SQL = with_ctes(CITIES_CTE) + "SELECT city_id, city_name, city_lat, city_lon, timezone FROM cities"
 
@@ -220,9 +220,9 @@ SELECT user_id, event_type, message_id, ts, city_name, dist_km FROM (
   FROM placed WHERE city_id IS NOT NULL AND user_id IS NOT NULL)
 WHERE rn = 1"""
 
-IMPUTE_LOCATION_SQL = with_ctes(*_LOCATED, IMPUTED_CTE) + "SELECT * EXCLUDE (rid) FROM imputed"
+IMPUTE_LOCATION_SQL = with_ctes(*LOCATED_CTES, IMPUTED_CTE) + "SELECT * EXCLUDE (rid) FROM imputed"
 
-UNLOCATED_EVENTS_SQL = with_ctes(*_LOCATED, IMPUTED_CTE) + """
+UNLOCATED_EVENTS_SQL = with_ctes(*LOCATED_CTES, IMPUTED_CTE) + """
 SELECT date, event_type, count(*) AS total,
        count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL) AS with_coords,
        count(*) FILTER (WHERE city_id IS NOT NULL AND NOT imputed) AS located,
@@ -322,7 +322,7 @@ CITY_DAILY_ACTIVITY_SQL = with_ctes(*ZONE_CTES) + """
 SELECT day, zone_id, event_type, count(*) AS events, count(DISTINCT user_id) AS users
 FROM zp GROUP BY ALL"""
 
-LOCAL_HOUR_ACTIVITY_SQL = with_ctes(*_LOCATED) + """,
+LOCAL_HOUR_ACTIVITY_SQL = with_ctes(*LOCATED_CTES) + """,
 zoned AS (
   SELECT d.*, CASE WHEN d.timezone IS NOT NULL
                    THEN (SELECT name FROM pg_timezone_names() WHERE name = d.timezone)
@@ -567,3 +567,19 @@ probs AS (
 SELECT from_city, to_city, CAST(probability AS DOUBLE) AS probability,
        CAST(row_number() OVER (PARTITION BY from_city ORDER BY probability DESC, to_city) AS BIGINT) AS rank
 FROM probs"""
+
+USER_MESSAGE_GAPS_SQL = with_ctes(*LOCATED_CTES) + """,
+gaps AS (
+  SELECT user_id,
+         epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY user_id ORDER BY ts, message_id)) AS us
+  FROM lm
+),
+hours AS (SELECT user_id, us / 3.6e9 AS g FROM gaps)
+SELECT user_id, count(*) AS messages,
+       count(*) FILTER (WHERE g >= 0 AND g < 1) AS gaps_under_1h,
+       count(*) FILTER (WHERE g >= 1 AND g < 6) AS gaps_1h_6h,
+       count(*) FILTER (WHERE g >= 6 AND g < 24) AS gaps_6h_1d,
+       count(*) FILTER (WHERE g >= 24 AND g < 168) AS gaps_1d_7d,
+       count(*) FILTER (WHERE g >= 168) AS gaps_7d_plus,
+       max(g) AS max_gap_hours
+FROM hours GROUP BY user_id"""

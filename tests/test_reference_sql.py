@@ -58,6 +58,7 @@ CASES = {
     "build_zone_mart": (q.build_zone_mart_report, sql.ZONE_MART_SQL),
     "build_friend_mart": (q.build_friend_mart_report, sql.FRIEND_MART_SQL),
     "rolling_city_reach": (q.rolling_city_reach_report, sql.ROLLING_CITY_REACH_SQL),
+    "user_message_gaps": (q.user_message_gaps_report, sql.USER_MESSAGE_GAPS_SQL),
     "validate_landing": (q.validate_landing_report, sql.VALIDATE_LANDING_SQL),
     "stage_events": (q.stage_events_report, sql.STAGE_EVENTS_SQL),
     "next_city_model": (q.next_city_model_report, sql.NEXT_CITY_MODEL_SQL),
