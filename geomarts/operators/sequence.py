@@ -5,7 +5,8 @@ of a key in one task; one very active user would then be one task. Here each
 key is cut into time buckets, the window runs per ``(key, bucket)``, and the
 value that crosses a bucket boundary comes from a small per-bucket summary
 (one row per key and bucket) scanned per key. The big side is shuffled once,
-on ``(key, bucket)``, and the join with the summary reuses that partitioning.
+on ``(key, bucket)``; the summary is aggregated from the windowed rows on that
+same partitioning, and the join with the summary reuses it too.
 
 ``order`` columns are ascending and must order rows totally within a key for
 results to be deterministic; the bucket must be non-decreasing in that order.
@@ -51,7 +52,7 @@ def previous_row(
     inner, outer = _windows(keys, bucket, order)
     val = F.struct(*[F.col(v) for v in values])
     scanned = df.withColumn("_in", F.lag(val).over(inner))
-    edge = df.groupBy(*keys, bucket).agg(F.max_by(val, F.struct(*order)).alias("_edge"))
+    edge = scanned.groupBy(*keys, bucket).agg(F.max_by(val, F.struct(*order)).alias("_edge"))
     carry = edge.select(*keys, bucket, F.lag("_edge").over(outer).alias("_carry"))
     return (
         scanned.join(carry, [*keys, bucket], "left")
@@ -72,7 +73,7 @@ def next_row(
     inner, outer = _windows(keys, bucket, order)
     val = F.struct(*[F.col(v) for v in values])
     scanned = df.withColumn("_in", F.lead(val).over(inner))
-    edge = df.groupBy(*keys, bucket).agg(F.min_by(val, F.struct(*order)).alias("_edge"))
+    edge = scanned.groupBy(*keys, bucket).agg(F.min_by(val, F.struct(*order)).alias("_edge"))
     carry = edge.select(*keys, bucket, F.lead("_edge").over(outer).alias("_carry"))
     return (
         scanned.join(carry, [*keys, bucket], "left")
@@ -93,7 +94,7 @@ def running_sum(
     inner, outer = _windows(keys, bucket, order)
     upto = Window.unboundedPreceding
     scanned = df.withColumn("_in", F.sum(value).over(inner.rowsBetween(upto, Window.currentRow)))
-    totals = df.groupBy(*keys, bucket).agg(F.sum(value).alias("_tot"))
+    totals = scanned.groupBy(*keys, bucket).agg(F.sum(value).alias("_tot"))
     carry = totals.select(
         *keys, bucket, F.sum("_tot").over(outer.rowsBetween(upto, -1)).alias("_carry")
     )
@@ -119,7 +120,7 @@ def last_non_null(
         "_in", F.last(value, ignorenulls=True).over(inner.rowsBetween(upto, Window.currentRow))
     )
     ordered = F.when(value.isNotNull(), F.struct(*order))
-    edge = df.groupBy(*keys, bucket).agg(F.max_by(value, ordered).alias("_edge"))
+    edge = scanned.groupBy(*keys, bucket).agg(F.max_by(value, ordered).alias("_edge"))
     carry = edge.select(
         *keys,
         bucket,
