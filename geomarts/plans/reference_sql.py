@@ -583,3 +583,43 @@ SELECT user_id, count(*) AS messages,
        count(*) FILTER (WHERE g >= 168) AS gaps_7d_plus,
        max(g) AS max_gap_hours
 FROM hours GROUP BY user_id"""
+
+
+def windowed(statement: str, days: int = 30, days_before_last: int = 0) -> str:
+    """``statement`` over the ``days`` day partitions ending ``days_before_last`` days before the log's last."""
+    last = "(SELECT max(date) FROM geo_events)"
+    end = f"{last} - INTERVAL {days_before_last} DAY"
+    start = f"{last} - INTERVAL {days_before_last + days - 1} DAY"
+    source = f"(SELECT * FROM geo_events WHERE date BETWEEN {start} AND {end})"
+    return statement.replace("FROM geo_events)", f"FROM {source})", 1)
+
+
+def _counts(days_before_last: int) -> str:
+    marts = (("users", USER_MART_SQL), ("zones", ZONE_MART_SQL), ("friends", FRIEND_MART_SQL))
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS mart, (SELECT count(*) FROM ({windowed(stmt, 30, days_before_last)})) AS rows"
+        for name, stmt in marts
+    )
+
+
+# The daily run for the log's last day: row counts of the three marts over 30 days.
+REFRESH_MARTS_SQL = _counts(0)
+
+# Daily runs for the log's last three days.
+BACKFILL_MARTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST((SELECT max(date) FROM geo_events) - INTERVAL {k} DAY AS DATE) AS end_date, mart, rows "
+    f"FROM ({_counts(k)})"
+    for k in (2, 1, 0)
+)
+
+USER_MART_CHANGES_SQL = f"""
+SELECT coalesce(n.user_id, o.user_id) AS user_id,
+       CASE WHEN o.user_id IS NULL THEN 'added' WHEN n.user_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.act_city AS old_act_city, n.act_city AS new_act_city,
+       o.home_city AS old_home_city, n.home_city AS new_home_city,
+       o.travel_count AS old_travel_count, n.travel_count AS new_travel_count
+FROM ({windowed(USER_MART_SQL, 30, 1)}) o
+FULL JOIN ({windowed(USER_MART_SQL, 30, 0)}) n ON o.user_id = n.user_id
+WHERE o.user_id IS NULL OR n.user_id IS NULL
+   OR o.act_city IS DISTINCT FROM n.act_city OR o.home_city IS DISTINCT FROM n.home_city
+   OR o.travel_count IS DISTINCT FROM n.travel_count"""

@@ -59,6 +59,9 @@ CASES = {
     "build_friend_mart": (q.build_friend_mart_report, sql.FRIEND_MART_SQL),
     "rolling_city_reach": (q.rolling_city_reach_report, sql.ROLLING_CITY_REACH_SQL),
     "user_message_gaps": (q.user_message_gaps_report, sql.USER_MESSAGE_GAPS_SQL),
+    "refresh_marts": (q.refresh_marts_report, sql.REFRESH_MARTS_SQL),
+    "backfill_marts": (q.backfill_marts_report, sql.BACKFILL_MARTS_SQL),
+    "user_mart_changes": (q.user_mart_changes_report, sql.USER_MART_CHANGES_SQL),
     "validate_landing": (q.validate_landing_report, sql.VALIDATE_LANDING_SQL),
     "stage_events": (q.stage_events_report, sql.STAGE_EVENTS_SQL),
     "next_city_model": (q.next_city_model_report, sql.NEXT_CITY_MODEL_SQL),
