@@ -623,3 +623,8 @@ FULL JOIN ({windowed(USER_MART_SQL, 30, 0)}) n ON o.user_id = n.user_id
 WHERE o.user_id IS NULL OR n.user_id IS NULL
    OR o.act_city IS DISTINCT FROM n.act_city OR o.home_city IS DISTINCT FROM n.home_city
    OR o.travel_count IS DISTINCT FROM n.travel_count"""
+
+CITY_DISTANCES_SQL = with_ctes(*BASE_CTES) + f"""
+SELECT e.*, c.city_id, c.city_name, {haversine("e.lat", "e.lon", "c.city_lat", "c.city_lon")} AS dist_km
+FROM canon e CROSS JOIN cities c
+WHERE e.lat IS NOT NULL AND e.lon IS NOT NULL"""

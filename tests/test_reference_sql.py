@@ -18,6 +18,7 @@ CASES = {
     "period_buckets": (q.period_buckets_report, sql.PERIOD_BUCKETS_SQL),
     "late_arrivals": (q.late_arrivals_report, sql.LATE_ARRIVALS_SQL),
     "nearest_city": (q.nearest_city_report, sql.NEAREST_CITY_SQL),
+    "city_distances": (q.city_distances_report, sql.CITY_DISTANCES_SQL),
     "impute_location": (q.impute_location_report, sql.IMPUTE_LOCATION_SQL),
     "event_local_time": (q.event_local_time_report, sql.EVENT_LOCAL_TIME_SQL),
     "unlocated_events": (q.unlocated_events_report, sql.UNLOCATED_EVENTS_SQL),
