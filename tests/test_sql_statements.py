@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 from geomarts.plans import queries as q
-from geomarts.plans import reference_sql as sql
+from geomarts.plans import statements as sql
 
 CASES = {
     "load_cities": (q.load_cities_report, sql.LOAD_CITIES_SQL),
