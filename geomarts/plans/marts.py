@@ -194,12 +194,17 @@ def user_mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def recommendation_zone_summary(friends: DataFrame) -> DataFrame:
-    """Per zone (NULL as its own group): unordered recommended pairs and distinct users."""
-    users = friends.select("zone_id", F.explode(F.array("user_left", "user_right")).alias("u"))
-    pairs = friends.groupBy("zone_id").agg(
-        F.count_if(F.col("user_left") < F.col("user_right")).alias("pairs")
+    """Per zone (NULL as its own group): unordered recommended pairs and distinct users.
+
+    One aggregate: each row contributes both of its users, and the pair is
+    counted once, from the row whose left id is the smaller.
+    """
+    sides = F.array(
+        F.struct(F.col("user_left").alias("u"), (F.col("user_left") < F.col("user_right")).alias("first")),
+        F.struct(F.col("user_right").alias("u"), F.lit(False).alias("first")),
     )
-    distinct_users = users.groupBy("zone_id").agg(F.count_distinct("u").alias("users"))
-    return pairs.join(distinct_users, pairs["zone_id"].eqNullSafe(distinct_users["zone_id"])).select(
-        pairs["zone_id"], "pairs", "users"
+    users = friends.select("zone_id", F.explode(sides).alias("s"))
+    return users.groupBy("zone_id").agg(
+        F.count_if(F.col("s.first")).alias("pairs"),
+        F.count_distinct("s.u").alias("users"),
     )
