@@ -64,7 +64,10 @@ def build_mart(
     Returns the mart (read back from the snapshot when one was written).
     """
     window_bounds(end_date, days)
-    layer = layer or EventLayer.window(spark, events_path, cities, end_date, days)
+    # The user mart reads the placed window through one branch only, so it stays lazy.
+    layer = layer or EventLayer.window(
+        spark, events_path, cities, end_date, days, write_once=mart != "users"
+    )
     if mart == "users":
         df = user_mart(layer)
     elif mart == "zones":

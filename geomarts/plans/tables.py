@@ -46,12 +46,14 @@ class EventLayer:
     one window of day partitions) with ``city_id``, ``city_name``, ``timezone``
     and ``dist_km``. It is computed once, written to the shared folder and read
     back, so the parsing and the distance to every city centre are paid once
-    however many reports branch off it.
+    however many reports branch off it. A job that reads it through one branch
+    only passes ``write_once=False`` and keeps it lazy.
     """
 
-    def __init__(self, raw: DataFrame, cities_df: DataFrame):
+    def __init__(self, raw: DataFrame, cities_df: DataFrame, write_once: bool = True):
         self.raw = raw
         self.cities = cities_df
+        self.write_once = write_once
         self._written: list[str] = []
 
     @classmethod
@@ -60,16 +62,25 @@ class EventLayer:
 
     @classmethod
     def window(
-        cls, spark: SparkSession, events_path: str, cities_df: DataFrame, end_date, days: int
+        cls,
+        spark: SparkSession,
+        events_path: str,
+        cities_df: DataFrame,
+        end_date,
+        days: int,
+        write_once: bool = True,
     ) -> EventLayer:
-        return cls(scan_date_window(spark, events_path, end_date, days), cities_df)
+        return cls(scan_date_window(spark, events_path, end_date, days), cities_df, write_once)
 
     @cached_property
     def placed(self) -> DataFrame:
         spark = self.raw.sparkSession
-        path = scratch_path(spark, "placed-events")
         events = canonical_events(spread(self.raw))
-        nearest_city(events, self.cities).write.mode("errorifexists").parquet(path)
+        placed = nearest_city(events, self.cities)
+        if not self.write_once:
+            return placed
+        path = scratch_path(spark, "placed-events")
+        placed.write.mode("errorifexists").parquet(path)
         self._written.append(path)
         return spark.read.parquet(path)
 
