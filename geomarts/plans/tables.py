@@ -46,8 +46,9 @@ class EventLayer:
     one window of day partitions) with ``city_id``, ``city_name``, ``timezone``
     and ``dist_km``. It is computed once, written to the shared folder and read
     back, so the parsing and the distance to every city centre are paid once
-    however many reports branch off it. A job that reads it through one branch
-    only passes ``write_once=False`` and keeps it lazy.
+    however many reports branch off it (the bucketed scans alone read their
+    input from several branches). ``write_once=False`` keeps it lazy for
+    callers that read it through one plain branch.
     """
 
     def __init__(self, raw: DataFrame, cities_df: DataFrame, write_once: bool = True):
