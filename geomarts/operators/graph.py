@@ -1,52 +1,76 @@
-"""Connected components of the contact graph."""
+"""Connected components of a graph given as an edge table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.session import materialize
+from geomarts.session import materialize, release, written_mark
 
-MAX_ROUNDS = 64
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    ways = F.explode(
+        F.array(F.struct(F.col("u"), F.col("v")), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))
+    )
+    return edges.select(ways.alias("e")).select("e.u", "e.v")
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every vertex with the smallest vertex id of its connected component.
 
-    ``edges`` has undirected edges ``(user_a, user_b)``. Each round every vertex
-    takes the smallest label among itself and its neighbours and then jumps to
-    its label's label, which roughly halves the remaining distance to the
-    smallest id; the loop stops when a round changes nothing. Labels are
-    written to the shared folder every round, so lineage stays one round long
-    and a lost executor costs at most one round. Returns ``user_id``,
-    ``component_id`` and ``component_size``.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a vertex to the smallest vertex around it."""
+    both = _both_ways(edges)
+    lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a vertex and its smaller neighbours to the smallest of them (edges have u > v)."""
+    lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(lowest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct()
+
+
+def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Map every vertex that has an edge to the smallest vertex of its component.
+
+    Alternates large-star and small-star steps, which shorten every path to the
+    smallest vertex by a constant factor, so the number of rounds grows with
+    the logarithm of the longest chain. It stops when a round leaves the edge
+    table as it was. Each round is written to the shared folder (a lost
+    executor costs one round) and the round before it is deleted. Rows with a
+    null end and self-loops are ignored. Returns ``vertex`` and ``root``; the
+    smallest vertex of a component maps to itself.
     """
-    e = edges.select(F.col("user_a").alias("u"), F.col("user_b").alias("v"))
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    both = materialize(both, "contact-edges")
-    labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label"))
-    labels = materialize(labels.select(F.col("u").alias("user_id"), "label"), "component-labels")
-    for _ in range(max_rounds):
-        offer = both.join(labels.select(F.col("user_id").alias("v"), F.col("label").alias("l")), "v").groupBy("u").agg(
-            F.min("l").alias("l")
-        )
-        lowered = labels.join(offer.withColumnRenamed("u", "user_id"), "user_id", "left").select(
-            "user_id", F.least("label", F.coalesce("l", "label")).alias("label")
-        )
-        hop = lowered.select(F.col("user_id").alias("label"), F.col("label").alias("hop"))
-        jumped = lowered.join(hop, "label", "left").select(
-            "user_id", F.least("label", F.coalesce("hop", "label")).alias("label")
-        )
-        jumped = materialize(jumped, "component-labels")
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "user_id").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    spark = edges.sparkSession
+    mark = written_mark()
+    current = edges.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v")).where(
+        F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col(left) != F.col(right))
+    )
+    current = materialize(current.distinct(), "component-edges")
+    before = None
+    while True:
+        digest = current.agg(
+            F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))
+        ).first()
+        if digest == before or digest[0] == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "user_id", F.col("label").alias("component_id"), "component_size"
+        before = digest
+        current = materialize(_small_star(_large_star(current)), "component-edges")
+        release(spark, mark, keep=1)
+    roots = current.select(F.col("v").alias("vertex"), F.col("v").alias("root")).distinct()
+    return current.select(F.col("u").alias("vertex"), F.col("v").alias("root")).unionByName(roots)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every user with the smallest user id of the group they are connected to.
+
+    ``edges`` has undirected edges ``(user_a, user_b)``. Returns ``user_id``,
+    ``component_id`` and ``component_size``.
+    """
+    alone = edges.where("user_a = user_b").select(F.col("user_a").alias("vertex"))
+    roots = component_roots(edges, "user_a", "user_b")
+    alone = alone.distinct().join(roots, "vertex", "left_anti").select("vertex", F.col("vertex").alias("root"))
+    labels = roots.unionByName(alone)
+    sizes = labels.groupBy("root").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "root").select(
+        F.col("vertex").alias("user_id"), F.col("root").alias("component_id"), "component_size"
     )

@@ -27,7 +27,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
     path = tempfile.mkdtemp(prefix="geomarts-")
-    spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
@@ -37,6 +36,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+# Folders written by materialize() in this process and not removed yet.
+_written: list[str] = []
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder of the shared folder and read it back.
 
@@ -47,8 +50,27 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    _written.append(path)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def written_mark() -> int:
+    """A mark to hand to ``release`` later: everything written after it can go then."""
+    return len(_written)
+
+
+def release(spark: SparkSession, since: int = 0, keep: int = 0) -> None:
+    """Delete intermediate tables written after ``since``, but for the last ``keep``.
+
+    Only folders that ``materialize`` created in this process are touched. Call
+    it once nothing lazy reads them any more, for example after a job has
+    written its result.
+    """
+    gone = _written[since : len(_written) - keep]
+    del _written[since : len(_written) - keep]
+    for path in gone:
+        remove_own_folder(spark, path)
 
 
 def spread(df: DataFrame) -> DataFrame:
