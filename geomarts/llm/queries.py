@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm import bpe, mixing, near_text, urls
+from geomarts.llm import bpe, mixing, near_text, near_vectors, neighbours, urls
 from geomarts.plans.tables import table_path
 
 
@@ -59,3 +59,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(
         _read(spark, data_dir, "documents"), source_domain(), mix_weights(), fraction=0.9, epochs=2
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return neighbours.nearest(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of same-label vectors with a cosine of at least 0.98."""
+    return near_vectors.near_duplicates(_read(spark, data_dir, "embeddings"), cosine=0.98)
