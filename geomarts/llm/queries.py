@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm import bpe, mixing, near_text, near_vectors, neighbours, urls
+from geomarts.llm import bpe, mixing, near_text, near_vectors, neighbours, templates, urls
 from geomarts.plans.tables import table_path
 
 
@@ -69,3 +69,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of same-label vectors with a cosine of at least 0.98."""
     return near_vectors.near_duplicates(_read(spark, data_dir, "embeddings"), cosine=0.98)
+
+
+def recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return templates.drop_recurring_lines(_read(spark, data_dir, "documents"))
