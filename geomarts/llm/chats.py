@@ -131,7 +131,7 @@ def repair_chats(turns: DataFrame) -> DataFrame:
     ``<|role|>``, a line break, its text and ``<|end|>``; merged texts are parted by an
     empty line. A conversation's parts joined in order are the whole chat.
     """
-    stretch = F.coalesce(F.floor(F.col("turn") / STRETCH_TURNS), F.lit(-(2**62))).cast("long")
+    stretch = F.coalesce(F.floor(F.col("turn") / STRETCH_TURNS), F.lit(0)).cast("long")
     rows = turns.where("conv_id is not null").select(
         F.col("conv_id").cast("long").alias("conv_id"), stretch.alias("stretch"), F.col("turn").cast("long").alias("turn"), "role", "text"
     )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm import bpe, mixing, near_text, near_vectors, neighbours, templates, urls
+from geomarts.llm import bpe, chats, mixing, near_text, near_vectors, neighbours, pages, templates, toxicity, urls
 from geomarts.plans.tables import table_path
 
 
@@ -38,13 +38,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(_read(spark, data_dir, "pages"), rules)
 
 
-def source_domain() -> "F.Column":
+def source_domain() -> Column:
     """Domain of a source: the open crawl (src0), curated sites (src1 to src9) or archives (the rest)."""
     number = F.regexp_extract("source", r"^src(\d{1,6})$", 1)
     return F.when(number == "0", "crawl").when(F.length(number) == 1, "curated").when(number != "", "archive")
 
 
-def mix_weights() -> dict:
+def mix_weights() -> dict[str, Column]:
     """Target weights relative to siblings; sources of one language count the same."""
     by_domain = F.when(F.col("domain") == "crawl", 0.2).when(F.col("domain") == "curated", 0.5).otherwise(0.3)
     return {
@@ -74,3 +74,31 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     return templates.drop_recurring_lines(_read(spark, data_dir, "documents"))
+
+
+def held_out() -> Column:
+    """Documents whose labels are kept for judging the toxicity model: a third, by checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.Model:
+    """A toxicity model that has learned from the labels that are not held out."""
+    return toxicity.fit(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"), ~held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score and verdict for every document."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_texts(docs, toxicity_model(spark, data_dir))
+    verdict = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", verdict.alias("predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return pages.extract_text(_read(spark, data_dir, "pages"))
+
+
+def repaired_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation with its turns in legal order, rendered for training."""
+    return chats.repair_chats(_read(spark, data_dir, "conversations"))
