@@ -32,7 +32,7 @@ WORD_END = "</w>"
 # Stands for WORD_END inside a word's byte string; bytes only reach U+00FF.
 _END = "Ā"
 # Entries a worker keeps per cache before it starts afresh.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 300_000
 # Texts within this range take the fast path; for others the tokenizer file's own
 # normaliser and splitter decide, so newer Unicode versions never disagree.
 _COMMON = regex.compile("[\x00-ɏ -⁯]*")
@@ -61,6 +61,21 @@ class _Words(dict):
         return ids
 
 
+def token_names(spec: str) -> list[str]:
+    """The vocabulary's string of every id, added tokens included."""
+    parsed = json.loads(spec)
+    named = [*parsed["model"]["vocab"].items(), *((t["content"], t["id"]) for t in parsed["added_tokens"])]
+    names = [""] * (max(token for _, token in named) + 1)
+    for name, token in named:
+        names[token] = name
+    return names
+
+
+def decode_ids(ids: list[int], names: list[str]) -> str:
+    """The text of ``ids``: the vocabulary's own strings joined by one space."""
+    return " ".join(map(names.__getitem__, ids))
+
+
 class Vocabulary:
     """The vocabulary of a lower-casing BPE tokenizer with word ends, from its JSON text."""
 
@@ -76,10 +91,6 @@ class Vocabulary:
             return "".join(map(letters.__getitem__, body)) + end
 
         self.added = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-        size = max([*model["vocab"].values(), *self.added.values()]) + 1
-        self.names = [""] * size
-        for name, token in [*model["vocab"].items(), *self.added.items()]:
-            self.names[token] = name
         self.ids = {as_bytes(name): token for name, token in model["vocab"].items()}
         self.text = {token: name for name, token in self.ids.items()}
         merges = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
@@ -151,10 +162,6 @@ class Vocabulary:
             at = found.end()
         return b"".join([*out, self._plain(text[at:])])
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``: the vocabulary's own strings joined by one space."""
-        return " ".join(map(self.names.__getitem__, ids))
-
 
 _loaded: dict[int, Vocabulary] = {}
 
@@ -209,9 +216,9 @@ def decode(tokens: DataFrame, tokenizer: str, id_col: str = "doc_id", ids_col: s
     spec = _shared(tokens, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(spec)
+        names = token_names(spec.value)
         for batch in pieces(batches, 1):
-            texts = [vocabulary.decode(ids) if ids else "" for ids in batch.column(1).to_pylist()]
+            texts = [decode_ids(ids, names) if ids else "" for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [id_col, "ids", "decoded"])
 
     kind = tokens.schema[id_col].dataType.simpleString()
