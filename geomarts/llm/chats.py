@@ -26,7 +26,8 @@ START, SYSTEM, USER, ASSISTANT = range(4)
 ROLES = {"system": SYSTEM, "user": USER, "assistant": ASSISTANT}
 NAMES = ("", "system", "user", "assistant")
 NEXT = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
-MERGE, RELABEL, INSERT = 1, 2, 3
+# Giving a role to a turn recorded without a known one is cheaper than changing a role.
+MERGE, NAME, RELABEL, INSERT = 1, 1, 2, 3
 # Turn numbers per stretch.
 STRETCH_TURNS = 1000
 NEVER = 10**12
@@ -58,7 +59,7 @@ def _moves(role: int | None) -> dict[int, list[tuple[int, int, bool, tuple[int,
             options.append((MERGE + (RELABEL if role not in (None, state) else 0), state, True, ()))
         for (at, target), empty in ROUTES.items():
             if at == state:
-                cost = INSERT * len(empty) + (RELABEL if role != target else 0)
+                cost = INSERT * len(empty) + (0 if role == target else RELABEL if role else NAME)
                 options.append((cost, target, False, empty))
     return moves
 
@@ -122,8 +123,8 @@ def repair_chats(turns: DataFrame) -> DataFrame:
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Turns are taken in the order
     of ``turn``, then role and text; null turn numbers come first and identical rows count
-    once. A null text is empty; a null or unknown role fits any place at the price of a
-    new role. Rows without a ``conv_id`` are left out.
+    once. A null text is empty; a null or unknown role is given one, which
+    costs less than changing a known one. Rows without a ``conv_id`` are left out.
 
     Returns one row per stretch of a conversation (one for all but very long ones):
     ``conv_id``, ``part`` (from 0 in order), ``rendered``, ``n_turns`` (recorded turns),
