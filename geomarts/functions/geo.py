@@ -34,8 +34,3 @@ def unit_xyz_km(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
     p, l = F.radians(lat), F.radians(lon)
     r = F.lit(EARTH_RADIUS_KM)
     return r * F.cos(p) * F.cos(l), r * F.cos(p) * F.sin(l), r * F.sin(p)
-
-
-def chord_for_arc_km(arc_km: float) -> float:
-    """Straight-line length of a great-circle arc; a chord is never longer than its arc."""
-    return 2 * EARTH_RADIUS_KM * math.sin(min(arc_km / (2 * EARTH_RADIUS_KM), math.pi / 2))

@@ -73,7 +73,7 @@ def _landing_checks(landing: DataFrame) -> DataFrame:
     ts = F.coalesce(event_time(e["datetime"]), event_time(e["message_ts"]))
     bad_type = ~F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False))
     bad_time = ~bad_type & ts.isNull()
-    bad_date = ~bad_type & ts.isNotNull() & (
+    bad_date = ts.isNotNull() & (
         (F.to_date(ts) > F.col("date")) | (ts > F.col("received_at"))
     )
     reason = (

@@ -241,7 +241,7 @@ def inferred_home(stays: DataFrame, longer_than_days: int = HOME_MIN_DAYS) -> Da
         F.max("arrived_day").alias("last_arrival"),
     )
     totals = per_city.groupBy("user_id").agg(
-        F.max_by(F.struct("city_name", "days", "messages"), F.struct("days", "messages", "last_arrival")).alias("top"),
+        F.max_by(F.struct("city_name", "days", "messages"), F.struct("days", "messages", "last_arrival", "city_name")).alias("top"),
         F.sum("days").alias("_days"),
         F.sum("messages").alias("_msgs"),
     )

@@ -11,43 +11,21 @@ from geomarts.operators.canonical import CANONICAL_COLUMNS, dedup_messages
 from geomarts.operators.sequence import DEFAULT_BUCKET_HOURS, hour_bucket, last_non_null
 from geomarts.session import materialize
 
-# Largest city table that is attached to every event as one in-memory list.
+# City table size from which events are placed by a search instead of a comparison with every city.
 MAX_CATALOGUE_CITIES = 20_000
 
 CITY_FIELDS = ("city_id", "city_name", "timezone")
 
 
-_FITS: dict[int, tuple[DataFrame, bool]] = {}
-
-
 def catalogue_fits(cities: DataFrame, limit: int = MAX_CATALOGUE_CITIES) -> bool:
-    """Whether the city table is small enough to attach to every event as one value.
-
-    Counts at most ``limit + 1`` rows, once per city DataFrame.
-    """
-    known = _FITS.get(id(cities))
-    if known is not None and known[0] is cities and limit == MAX_CATALOGUE_CITIES:
-        return known[1]
-    fits = cities.limit(limit + 1).count() <= limit
-    if limit == MAX_CATALOGUE_CITIES:
-        _FITS[id(cities)] = (cities, fits)
-    return fits
-
-
-def check_catalogue(cities: DataFrame, limit: int = MAX_CATALOGUE_CITIES) -> DataFrame:
-    """Verify the city table is small enough to ship to every task; return it unchanged."""
-    if not catalogue_fits(cities, limit):
-        raise ValueError(
-            f"more than {limit} cities cannot be attached to every event; "
-            "use nearest_city, which places events by a grid search instead"
-        )
-    return cities
+    """Whether comparing an event with every city is cheaper than a search (counts ``limit + 1`` rows at most)."""
+    return cities.limit(limit + 1).count() <= limit
 
 
 def city_catalogue(cities: DataFrame) -> Column:
     """All cities as one array value, computed once by Spark as a scalar subquery.
 
-    The array is small and of bounded size (see :func:`catalogue_fits`), so
+    The array holds about 100 bytes per city, a few MB for all cities on Earth, so
     each event is compared with every centre inside its own task: no shuffle
     and no join of the event table. Each entry also carries the centre's
     latitude and longitude in radians and the cosine of its latitude, so the
@@ -111,6 +89,11 @@ def nearest_city(events: DataFrame, cities: DataFrame) -> DataFrame:
     """
     if not catalogue_fits(cities):
         return nearest_city_by_grid(events, cities)
+    return nearest_city_by_list(events, cities)
+
+
+def nearest_city_by_list(events: DataFrame, cities: DataFrame) -> DataFrame:
+    """:func:`nearest_city` by comparing each event with every centre; also works on streams."""
     lat, lon = F.col("lat"), F.col("lon")
     prepared = events.select(
         "*",
@@ -209,10 +192,8 @@ def _grid_candidates(points: DataFrame, cities: DataFrame, size_km: float) -> Da
 def city_distances(events: DataFrame, cities: DataFrame) -> DataFrame:
     """One row per (located event row, city) with the haversine distance between them.
 
-    The output is events x cities by definition, so the city table must be of
-    bounded size (:func:`check_catalogue`).
+    The output is events x cities by definition; each event is expanded where it is read.
     """
-    check_catalogue(cities)
     lat, lon = F.col("lat"), F.col("lon")
     located = events.where(lat.isNotNull() & lon.isNotNull())
     located = located.withColumn("_cities", city_catalogue(cities))
@@ -334,7 +315,7 @@ def unlocated_events(imputed: DataFrame) -> DataFrame:
 __all__ = [
     "CANONICAL_COLUMNS",
     "catalogue_fits",
-    "check_catalogue",
+    "nearest_city_by_list",
     "city_catalogue",
     "city_distances",
     "closest_approach",

@@ -23,6 +23,8 @@ from geomarts.functions.geo import haversine_km, unit_xyz_km
 # Largest number of rows of one join key handled by a single task before the key
 # is split into slices (a task then forms at most about SLICE_ROWS**2 pairs).
 SLICE_ROWS = 2048
+# Copies of the table of key sizes, over which the lookups of one key are spread.
+LOOKUP_SALTS = 16
 
 _OFFSETS = list(product((-1, 0, 1), repeat=3))
 
@@ -32,30 +34,30 @@ def balanced_join(
 ) -> DataFrame:
     """Inner equi-join on ``keys`` that splits keys with many rows over several tasks.
 
-    A key with ``n`` rows on the left gets ``s = ceil(n / slice_rows)`` slices.
-    Each left row goes to one slice ``a`` and each right row to one slice ``b``
-    (by a hash of the row); left rows are copied to all ``b`` and right rows to
-    all ``a``, and the join runs per ``(key, a, b)``. Every matching pair meets
-    in exactly one task, and no task sees more than about ``slice_rows`` rows
-    from each side. Keys below the threshold (``s = 1``) join as usual.
+    Both sides are counted. A key with ``n`` rows on a side is cut into
+    ``ceil(n / slice_rows)`` slices there (by a hash of the row); each row is copied
+    to all slices of the other side, and the join runs per pair of slices. Every
+    matching pair meets in exactly one task, and no task sees more than about
+    ``slice_rows`` rows from either side. The slice numbers are looked up in copies
+    of the small count table, one per salt, so a hot key is spread over tasks
+    before it is cut, too.
     """
     keys = list(keys)
-    sizes = left.groupBy(*keys).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(slice_rows)).cast("int").alias("_s")
-    )
-    lh = F.xxhash64(*[F.col(c) for c in left.columns])
-    rh = F.xxhash64(*[F.col(c) for c in right.columns])
-    l = left.join(sizes, keys).select(
-        "*",
-        F.pmod(lh, F.col("_s")).cast("int").alias("_a"),
-        F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_b"),
-    )
-    r = right.join(sizes, keys).select(
-        "*",
-        F.pmod(rh, F.col("_s")).cast("int").alias("_b"),
-        F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_a"),
-    )
-    return l.join(r, [*keys, "_s", "_a", "_b"]).drop("_s", "_a", "_b")
+    count = F.count(F.lit(1))
+    left_sizes = left.groupBy(*keys).agg(F.ceil(count / F.lit(slice_rows)).cast("int").alias("_ls"))
+    right_sizes = right.groupBy(*keys).agg(F.ceil(count / F.lit(slice_rows)).cast("int").alias("_rs"))
+    sizes = left_sizes.join(right_sizes, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
+
+    def cut(side: DataFrame, own: str, own_slices: str, other: str, other_slices: str) -> DataFrame:
+        row = F.xxhash64(*[F.col(c) for c in side.columns])
+        salted = side.select("*", row.alias("_row"), F.pmod(row, F.lit(LOOKUP_SALTS)).cast("int").alias("_salt"))
+        return salted.join(sizes, [*keys, "_salt"]).select(
+            *side.columns,
+            F.pmod(F.shiftright("_row", 8), F.col(own_slices)).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(other_slices) - 1)).alias(other),
+        )
+
+    return cut(left, "_a", "_ls", "_b", "_rs").join(cut(right, "_b", "_rs", "_a", "_ls"), [*keys, "_a", "_b"]).drop("_a", "_b")
 
 
 def _cells(points: DataFrame, size_km: float) -> DataFrame:

@@ -533,7 +533,7 @@ earliest AS (SELECT event, event_type, lat, lon, date, min(file_first) AS row_fi
 SELECT r.source_file, count(*) AS rows,
        count(*) FILTER (WHERE bt) AS bad_type,
        count(*) FILTER (WHERE NOT bt AND ts IS NULL) AS bad_time,
-       count(*) FILTER (WHERE NOT bt AND ts IS NOT NULL
+       count(*) FILTER (WHERE ts IS NOT NULL
                           AND (CAST(ts AS DATE) > r.date OR ts > r.received_at)) AS bad_date,
        count(*) FILTER (WHERE e.row_first < r.file_first) AS resent,
        min(r.received_at) AS first_received, max(r.received_at) AS last_received

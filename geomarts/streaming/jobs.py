@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geomarts.operators.canonical import canonical_events
-from geomarts.operators.placement import check_catalogue, nearest_city
+from geomarts.operators.placement import nearest_city_by_list
 from geomarts.streaming.sinks import AppendOnceLog, KeyedChangelog
 from geomarts.streaming.sources import event_stream, landing_stream, utc_instant
 
@@ -46,7 +46,7 @@ def _located_messages(stream: DataFrame, cities: DataFrame) -> DataFrame:
     msgs = canonical_events(stream).where(
         (F.col("event_type") == "message") & F.col("message_id").isNotNull()
     )
-    placed = nearest_city(msgs, check_catalogue(cities))
+    placed = nearest_city_by_list(msgs, cities)
     return placed.where(F.col("city_id").isNotNull() & F.col("user_id").isNotNull())
 
 
@@ -123,8 +123,8 @@ def stream_hourly_zone_activity(
     (latest event time seen minus ``lateness``) passes it, so rows up to that
     late are still counted.
     """
-    ev = nearest_city(
-        canonical_events(landing_stream(spark, landing_folder, files_per_batch)), check_catalogue(cities)
+    ev = nearest_city_by_list(
+        canonical_events(landing_stream(spark, landing_folder, files_per_batch)), cities
     )
     ev = ev.where(F.col("city_id").isNotNull()).withColumn("_et", utc_instant(F.col("ts")))
     agg = (

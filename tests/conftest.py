@@ -26,7 +26,6 @@ def spark(tmp_path_factory):
     )
     if not session.conf.get("spark.checkpoint.dir", None):
         path = str(tmp_path_factory.mktemp("shared"))
-        session.conf.set("spark.checkpoint.dir", path)
         session.sparkContext.setCheckpointDir(path)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from geomarts.operators.graph import connected_components
+from geomarts.operators.proximity import balanced_join
 from geomarts.plans import queries as q
 from geomarts.plans.tables import LANDING, table_path
 
@@ -58,3 +60,18 @@ def test_message_store_rules(spark, data_root):
     assert all(r.date == latest[r.message_id] for r in store if r.source == "landing")
     again = q.upsert_messages_report(spark, folder)
     assert again.count() == len(store)
+
+
+def test_long_chains_settle(spark):
+    for n in (90, 10_000):
+        chain = [1, *range(n, 1, -1)]
+        edges = spark.createDataFrame(list(zip(chain, chain[1:], strict=False)), "user_a long, user_b long")
+        groups = connected_components(edges).select("component_id", "component_size").distinct().collect()
+        assert [tuple(g) for g in groups] == [(1, n)]
+
+
+def test_one_sided_hot_key_is_cut(spark):
+    left = spark.createDataFrame([(1, 5)], "k int, a int")
+    right = spark.range(100_000).select(F.lit(1).alias("k"), F.col("id").alias("b"))
+    joined = balanced_join(left, right, ["k"], slice_rows=1000)
+    assert joined.count() == joined.distinct().count() == 100_000
