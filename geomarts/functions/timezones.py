@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,15 @@ def city_zone(timezone: Column, city_name: Column) -> Column:
     return F.when(timezone.isNotNull(), valid_zone(timezone)).otherwise(fallback)
 
 
+def with_city_zones(cities: DataFrame) -> DataFrame:
+    """The city table with ``timezone`` settled by :func:`city_zone`.
+
+    Events placed in these cities carry a zone that needs no further check, so
+    names are looked up once per city instead of once per event.
+    """
+    return cities.withColumn("timezone", city_zone(F.col("timezone"), F.col("city_name")))
+
+
 def utc_to_local(ts: Column, zone: Column) -> Column:
     """Wall-clock time in ``zone`` of a UTC ``timestamp_ntz``; NULL when the zone is."""
     return F.when(zone.isNotNull(), F.convert_timezone(F.lit("UTC"), zone, ts))

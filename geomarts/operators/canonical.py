@@ -100,6 +100,10 @@ def filter_activity(events: DataFrame, types: tuple[str, ...] = EVENT_TYPES) ->
     return events.where(F.col("event_type").isin(*types))
 
 
+# Of the copies of a message, the one that comes first by these columns counts.
+COPY_ORDER = ("ts", "date", "user_id", "message_to", "lat", "lon")
+
+
 def dedup_messages(events: DataFrame) -> DataFrame:
     """One row per ``message_id`` among messages: the copy with the earliest ts, then date.
 
@@ -109,22 +113,17 @@ def dedup_messages(events: DataFrame) -> DataFrame:
     both sides of the shuffle, so even a heavily repeated id is reduced map-side.
     """
     msgs = events.where((F.col("event_type") == "message") & F.col("message_id").isNotNull())
-    order = [
-        F.col("ts"),
-        F.col("date"),
-        F.col("user_id"),
-        F.col("message_to"),
-        F.col("lat"),
-        F.col("lon"),
-    ]
-    w = Window.partitionBy("message_id").orderBy(*order)
+    w = Window.partitionBy("message_id").orderBy(*COPY_ORDER)
     return msgs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def counted_events(events: DataFrame) -> DataFrame:
-    """Messages reduced to one row per id, other types keeping every row."""
+def counted_events(events: DataFrame, messages: DataFrame | None = None) -> DataFrame:
+    """Messages reduced to one row per id, other types keeping every row.
+
+    ``messages`` are the messages of ``events`` where they have been reduced already.
+    """
     others = events.where(F.col("event_type") != "message")
-    return dedup_messages(events).unionByName(others)
+    return (dedup_messages(events) if messages is None else messages).unionByName(others)
 
 
 def week_start(day: Column) -> Column:

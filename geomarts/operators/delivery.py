@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.parse import event_time
 from geomarts.operators.canonical import EVENT_TYPES
+from geomarts.sources.snapshots import committed_versions
 
 RAW_ROW = ("event", "event_type", "lat", "lon", "date")
 
@@ -165,6 +166,21 @@ def merge_messages(store: DataFrame, landing: DataFrame) -> DataFrame:
     return both.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def upsert_messages(store_path: str, log: DataFrame, landing: DataFrame) -> DataFrame:
+    """Merge a landing into the message store at ``store_path`` and return the store.
+
+    Each merge writes a new version of the store beside the earlier ones and reads
+    the newest complete one, so a merge that breaks off leaves the store as it was.
+    The first merge begins from the messages of ``log``.
+    """
+    spark = landing.sparkSession
+    versions = committed_versions(spark, store_path, "version=")
+    store = spark.read.parquet(f"{store_path}/version={versions[-1]}") if versions else message_store(log)
+    path = f"{store_path}/version={versions[-1] + 1 if versions else 0}"
+    merge_messages(store, landing).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def message_store(log: DataFrame) -> DataFrame:
     """Initial message store from the event log: its messages keyed by id, source 'log'."""
     msgs = log.where((F.col("event_type") == "message") & F.col("event.message_id").isNotNull())

@@ -20,13 +20,14 @@ from geomarts.operators.sequence import (
 HOME_MIN_DAYS = 27
 
 
-def located_messages(placed: DataFrame) -> DataFrame:
+def located_messages(placed: DataFrame, messages_unique: bool = False) -> DataFrame:
     """Messages, one per id, that have a city of their own and a user.
 
     ``placed`` is :func:`geomarts.operators.placement.nearest_city` output over
-    canonical events (or a message-only subset of it).
+    canonical events (or a message-only subset of it). ``messages_unique`` says that
+    it holds nothing but messages, one per id.
     """
-    msgs = dedup_messages(placed)
+    msgs = placed if messages_unique else dedup_messages(placed)
     return msgs.where(F.col("city_id").isNotNull() & F.col("user_id").isNotNull()).select(
         "user_id", "message_id", "ts", "day", "city_id", "city_name", "timezone"
     )

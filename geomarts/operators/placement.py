@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_xyz_km
-from geomarts.functions.timezones import city_zone, utc_to_local
+from geomarts.functions.timezones import utc_to_local
 from geomarts.operators.canonical import CANONICAL_COLUMNS, dedup_messages
 from geomarts.operators.sequence import DEFAULT_BUCKET_HOURS, hour_bucket, last_non_null
 from geomarts.session import materialize
@@ -268,17 +268,17 @@ def impute_location(
 def event_local_time(placed: DataFrame) -> DataFrame:
     """Each event that has a city, with its UTC ``ts`` as that city's wall-clock time.
 
-    The zone is the city's ``timezone``; without one, ``Australia/<city_name>``
-    when that names a zone. Otherwise ``local_time`` is NULL, never an error.
+    ``placed`` comes from cities whose zones are settled
+    (:func:`geomarts.functions.timezones.with_city_zones`). In a city without a
+    zone ``local_time`` is NULL.
     """
-    zone = city_zone(F.col("timezone"), F.col("city_name"))
     return placed.where(F.col("city_id").isNotNull()).select(
         "user_id",
         "event_type",
         "message_id",
         "ts",
         "city_name",
-        utc_to_local(F.col("ts"), zone).alias("local_time"),
+        utc_to_local(F.col("ts"), F.col("timezone")).alias("local_time"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geomarts.functions.timezones import city_zone, utc_to_local
+from geomarts.functions.timezones import utc_to_local
 from geomarts.operators.canonical import month_start, week_start
 from geomarts.operators.mobility import ranked
 from geomarts.operators.placement import impute_location
@@ -151,10 +151,13 @@ def zone_weekly_reach(placed: DataFrame, regs: DataFrame) -> DataFrame:
 
 
 def local_hour_activity(located: DataFrame) -> DataFrame:
-    """Messages and distinct senders per city by hour of the local day."""
-    zone = city_zone(F.col("timezone"), F.col("city_name"))
+    """Messages and distinct senders per city by hour of the local day.
+
+    ``located`` comes from cities whose zones are settled
+    (:func:`geomarts.functions.timezones.with_city_zones`).
+    """
     local = located.select(
-        F.col("city_name").alias("zone_id"), "user_id", utc_to_local(F.col("ts"), zone).alias("lt")
+        F.col("city_name").alias("zone_id"), "user_id", utc_to_local(F.col("ts"), F.col("timezone")).alias("lt")
     ).where(F.col("lt").isNotNull())
     return local.groupBy("zone_id", F.hour("lt").alias("local_hour")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("user_id").alias("senders")

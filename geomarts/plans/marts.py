@@ -8,6 +8,7 @@ branch off that one written layer.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +44,10 @@ def friend_mart(
     processed_at: dt.datetime,
     radius_km: float = soc.FRIEND_RADIUS_KM,
     symmetric: bool = True,
+    tz: str | None = soc.RECOMMENDATION_ZONE,
 ) -> DataFrame:
     """Friend recommendations over the layer's window."""
-    return soc.friend_mart(layer.placed, layer.cities, processed_at, radius_km, symmetric)
+    return soc.friend_mart(layer.placed, layer.cities, processed_at, radius_km, symmetric, tz)
 
 
 def build_mart(
@@ -58,28 +60,33 @@ def build_mart(
     processed_at: dt.datetime | None = None,
     out_root: str | None = None,
     layer: EventLayer | None = None,
+    partition_by: Sequence[str] = (),
+    **options,
 ) -> DataFrame:
     """Build one mart for the window ending ``end_date``; write its snapshot under ``out_root``.
 
-    Returns the mart (read back from the snapshot when one was written).
+    ``options`` go to the mart's own function, such as ``radius_km``, ``symmetric``
+    and ``tz`` for friends. ``partition_by`` names columns whose values get folders
+    of their own in the snapshot. Returns the mart (read back from the snapshot
+    when one was written).
     """
     window_bounds(end_date, days)
     layer = layer or EventLayer.window(spark, events_path, cities, end_date, days)
     if mart == "users":
-        df = user_mart(layer)
+        df = user_mart(layer, **options)
     elif mart == "zones":
-        df = zone_mart(layer)
+        df = zone_mart(layer, **options)
     elif mart == "friends":
         if processed_at is None:
             raise ValueError("the friend mart needs processed_at")
-        df = friend_mart(layer, processed_at)
+        df = friend_mart(layer, processed_at, **options)
     else:
         raise ValueError(f"unknown mart {mart!r}; expected one of {MARTS}")
     if out_root is None:
         return df
     path = snapshot_path(out_root, mart, end_date, days)
-    write_snapshot(df, path)
-    return spark.read.parquet(path)
+    write_snapshot(df, path, partition_by)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def refresh_marts(

@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geomarts.functions.timezones import with_city_zones
 from geomarts.operators import canonical as can
 from geomarts.operators import delivery as dlv
 from geomarts.operators import mobility as mob
@@ -101,7 +102,7 @@ def impute_location_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_local_time_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each located event's time as wall-clock time in its city."""
     return plc.event_local_time(
-        plc.nearest_city(tb.events(spark, data_dir), tb.cities(spark, data_dir))
+        plc.nearest_city(tb.events(spark, data_dir), with_city_zones(tb.cities(spark, data_dir)))
     )
 
 
@@ -251,7 +252,7 @@ def zone_weekly_reach_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_hour_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and senders per city by local hour of day."""
     msgs = tb.events(spark, data_dir).where(F.col("event_type") == "message")
-    placed = plc.nearest_city(can.dedup_messages(msgs), tb.cities(spark, data_dir))
+    placed = plc.nearest_city(can.dedup_messages(msgs), with_city_zones(tb.cities(spark, data_dir)))
     return zn.local_hour_activity(placed.where(F.col("city_id").isNotNull()))
 
 
@@ -353,12 +354,11 @@ def stage_events_report(spark: SparkSession, data_dir: str, layer_path: str | No
 
 
 def upsert_messages_report(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
-    """Merge landed messages into a message store built from the log; return the store."""
+    """Merge landed messages into the store at ``store_path``, begun from the log if it is new; return the store."""
     store_path = store_path or scratch_path(spark, "message-store")
     landing = read_landing(spark, tb.table_path(data_dir, tb.LANDING))
-    merged = dlv.merge_messages(dlv.message_store(tb.raw_events(spark, data_dir)), landing)
-    merged.write.mode("overwrite").parquet(store_path)
-    return spark.read.parquet(store_path).select("message_id", "source", *dlv.RAW_ROW)
+    merged = dlv.upsert_messages(store_path, tb.raw_events(spark, data_dir), landing)
+    return merged.select("message_id", "source", *dlv.RAW_ROW)
 
 
 # ---- marts ---------------------------------------------------------------------
@@ -438,6 +438,7 @@ def recommendation_zone_summary_report(spark: SparkSession, data_dir: str) -> Da
 def approx_zone_reach_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct active users per (week, city), exact for small groups."""
     placed = zn.placed_events(tb.EventLayer.whole_log(spark, data_dir).counted)
+    placed = materialize(placed.select("week", "zone_id", "user_id"), "placed-users")
     return sk.distinct_estimate(placed, ["week", "zone_id"], "user_id", "active_users_est")
 
 

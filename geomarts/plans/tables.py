@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.operators.canonical import canonical_events, counted_events
+from geomarts.operators.canonical import canonical_events, counted_events, dedup_messages
 from geomarts.operators.mobility import located_messages
 from geomarts.operators.placement import nearest_city
 from geomarts.session import remove_own_folder, scratch_path, spread
@@ -75,35 +75,40 @@ class EventLayer:
 
     @cached_property
     def placed(self) -> DataFrame:
-        spark = self.raw.sparkSession
         events = canonical_events(spread(self.raw))
-        placed = nearest_city(events, self.cities)
+        return self._once(nearest_city(events, self.cities), "placed-events")
+
+    def _once(self, rows: DataFrame, name: str) -> DataFrame:
         if not self.write_once:
-            return placed
-        path = scratch_path(spark, "placed-events")
-        placed.write.mode("errorifexists").parquet(path)
+            return rows
+        path = scratch_path(rows.sparkSession, name)
+        rows.write.mode("errorifexists").parquet(path)
         self._written.append(path)
-        return spark.read.parquet(path)
+        return rows.sparkSession.read.parquet(path)
+
+    @cached_property
+    def messages(self) -> DataFrame:
+        """The placed messages, one per id, written once: every report branches off them."""
+        return self._once(dedup_messages(self.placed), "placed-messages")
 
     def release(self) -> None:
-        """Remove the layer's written folder once nothing reads it any more."""
+        """Remove the layer's written folders once nothing reads them any more."""
         spark = self.raw.sparkSession
         for path in self._written:
             remove_own_folder(spark, path)
         self._written.clear()
-        self.__dict__.pop("placed", None)
-        self.__dict__.pop("counted", None)
-        self.__dict__.pop("located", None)
+        for name in ("placed", "messages", "counted", "located"):
+            self.__dict__.pop(name, None)
 
     @cached_property
     def counted(self) -> DataFrame:
         """Messages one per id, other types every row, each with its own nearest city."""
-        return counted_events(self.placed)
+        return counted_events(self.placed, self.messages)
 
     @cached_property
     def located(self) -> DataFrame:
         """Messages, one per id, with a city of their own and a user."""
-        return located_messages(self.placed)
+        return located_messages(self.messages, messages_unique=True)
 
 
 def whole_log_window(spark: SparkSession, events_path: str) -> tuple[dt.date, int]:

@@ -15,8 +15,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geomarts.operators.canonical import canonical_events
+from geomarts.operators.canonical import COPY_ORDER, canonical_events
+from geomarts.operators.mobility import actual_city
 from geomarts.operators.placement import nearest_city_by_list
+from geomarts.operators.zones import registrations
 from geomarts.streaming.sinks import AppendOnceLog, KeyedChangelog
 from geomarts.streaming.sources import event_stream, landing_stream, utc_instant
 
@@ -42,35 +44,30 @@ def _run_update(agg: DataFrame, sink: KeyedChangelog, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _located_messages(stream: DataFrame, cities: DataFrame) -> DataFrame:
+def _located_messages(stream: DataFrame, cities: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Bring the table of first copies at ``out`` up to date; return those with a user and a city.
+
+    A message can be delivered again with another sender, time or place. The
+    stream keeps the copy that counts for each message id, so a copy that turns
+    out to be the earlier one replaces what a later one had set.
+    """
     msgs = canonical_events(stream).where(
         (F.col("event_type") == "message") & F.col("message_id").isNotNull()
     )
-    placed = nearest_city_by_list(msgs, cities)
-    return placed.where(F.col("city_id").isNotNull() & F.col("user_id").isNotNull())
+    copy = F.struct(*COPY_ORDER, "day", "city_id", "city_name")
+    first = nearest_city_by_list(msgs, cities).groupBy("message_id").agg(F.min(copy).alias("c"))
+    sink = KeyedChangelog(out, ["message_id"])
+    _run_update(first.select("message_id", "c.*"), sink, checkpoint)
+    return sink.current(stream.sparkSession).where(F.col("city_id").isNotNull() & F.col("user_id").isNotNull())
 
 
 def stream_actual_city(
     spark: SparkSession, events_folder: str, cities: DataFrame, out: str, checkpoint: str,
     files_per_batch: int = 1,
 ) -> DataFrame:
-    """Each user's current city, kept up to date as the log streams in.
-
-    A streaming ``max`` of ``(ts, message_id, city)`` per user: an older late
-    message never replaces a newer one, and a newer one always does.
-    """
-    located = _located_messages(event_stream(spark, events_folder, files_per_batch), cities)
-    agg = located.groupBy("user_id").agg(
-        F.max(F.struct("ts", "message_id", "city_id", "city_name")).alias("m")
-    ).select(
-        "user_id",
-        F.col("m.city_id").alias("city_id"),
-        F.col("m.city_name").alias("act_city"),
-        F.col("m.ts").alias("act_ts"),
-    )
-    sink = KeyedChangelog(out, ["user_id"])
-    _run_update(agg, sink, checkpoint)
-    return sink.current(spark)
+    """Each user's current city as of all messages streamed in so far."""
+    stream = event_stream(spark, events_folder, files_per_batch)
+    return actual_city(_located_messages(stream, cities, out, checkpoint))
 
 
 def stream_registrations(
@@ -78,20 +75,8 @@ def stream_registrations(
     files_per_batch: int = 1,
 ) -> DataFrame:
     """Each user's first located message, revised when an earlier one arrives late."""
-    located = _located_messages(event_stream(spark, events_folder, files_per_batch), cities)
-    agg = located.groupBy("user_id").agg(
-        F.min(F.struct("ts", "message_id", "day", "city_id", "city_name")).alias("f")
-    ).select(
-        "user_id",
-        F.col("f.message_id").alias("message_id"),
-        F.col("f.ts").alias("reg_ts"),
-        F.col("f.day").alias("reg_day"),
-        F.col("f.city_id").alias("city_id"),
-        F.col("f.city_name").alias("zone_id"),
-    )
-    sink = KeyedChangelog(out, ["user_id"])
-    _run_update(agg, sink, checkpoint)
-    return sink.current(spark)
+    stream = event_stream(spark, events_folder, files_per_batch)
+    return registrations(_located_messages(stream, cities, out, checkpoint))
 
 
 def stream_contact_pairs(

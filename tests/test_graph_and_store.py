@@ -6,10 +6,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from geomarts.operators.clustering import activity_hotspots
 from geomarts.operators.graph import connected_components
 from geomarts.operators.proximity import balanced_join
 from geomarts.plans import queries as q
 from geomarts.plans.tables import LANDING, table_path
+from geomarts.session import scratch_path
+from tests.compare import rows_of_spark
 
 
 def _union_find(edges):
@@ -75,3 +78,19 @@ def test_one_sided_hot_key_is_cut(spark):
     right = spark.range(100_000).select(F.lit(1).alias("k"), F.col("id").alias("b"))
     joined = balanced_join(left, right, ["k"], slice_rows=1000)
     assert joined.count() == joined.distinct().count() == 100_000
+
+
+def test_merging_a_landing_twice_changes_nothing(spark, data_root):
+    folder, path = os.path.join(data_root, "odd"), scratch_path(spark, "store")
+    once = rows_of_spark(q.upsert_messages_report(spark, folder, path))
+    assert rows_of_spark(q.upsert_messages_report(spark, folder, path)) == once
+
+
+def test_hotspots_settle_on_separate_groups(spark):
+    # Two tight groups on either side of the 180th meridian, far apart in latitude.
+    rows = [(1, "Taveuni", i, i, -17.0 + i % 2 * 2 + i * 1e-5, 179.9995 if i % 3 else -179.9995) for i in range(60)]
+    points = spark.createDataFrame(rows, "city_id int, city_name string, user_id int, message_id int, lat double, lon double")
+    spots = activity_hotspots(points, k=2).collect()
+    assert sorted(round(s.center_lat) for s in spots) == [-17, -15]
+    assert all(abs(s.center_lon) > 179.99 and s.messages == s.users == 30 and s.mean_distance_km < 1 for s in spots)
+    assert activity_hotspots(points.limit(0)).count() == 0

@@ -12,9 +12,10 @@ from tests.golden import raw_frame
 from geomarts.operators.canonical import canonical_events, quarantined_events
 from geomarts.operators.delivery import stage_events
 from geomarts.plans import marts
-from geomarts.plans.tables import cities, table_path
+from geomarts.plans.tables import EVENTS, cities, next_midnight, table_path, whole_log_window
 from geomarts.sources.cities import load_cities, rejected_cities
 from geomarts.sources.events import require_event_columns, scan_date_window
+from tests.compare import rows_of_spark
 
 
 def test_days_below_one_rejected(spark, tmp_path):
@@ -75,3 +76,18 @@ def test_refresh_writes_three_snapshots_and_reruns_identically(spark, data_root,
     assert sorted(os.listdir(out)) == ["friends_2025-04-30_30", "users_2025-04-30_30", "zones_2025-04-30_30"]
     with pytest.raises(ValueError):
         marts.refresh_marts(spark, path, cities(spark, folder), "2025-04-30", 0, stamp, out)
+
+
+def test_friend_snapshot_takes_radius_and_folders(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    path, towns = table_path(folder, EVENTS), cities(spark, folder)
+    end, days = whole_log_window(spark, path)
+
+    def build(**options):
+        return marts.build_mart(spark, "friends", path, towns, end, days, next_midnight(end), **options)
+
+    wide = build(radius_km=3.0, symmetric=False, tz=None)
+    written = build(radius_km=3.0, symmetric=False, tz=None, out_root=str(tmp_path), partition_by=["zone_id"])
+    assert rows_of_spark(written) == rows_of_spark(wide)
+    assert wide.count() > build(symmetric=False).count()
+    assert any(name.startswith("zone_id=") for name in os.listdir(next(tmp_path.iterdir())))
