@@ -5,60 +5,72 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geomarts.functions.geo import haversine_km
+from geomarts.functions.geo import haversine_km, unit_xyz_km
 from geomarts.session import materialize
 
 SPOTS_PER_CITY = 4
-ROUNDS = 8
+# Centres that move less than this between two rounds have settled.
+SETTLED_KM = 0.01
 
 
-def activity_hotspots(located: DataFrame, k: int = SPOTS_PER_CITY, rounds: int = ROUNDS) -> DataFrame:
+def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
+    """Every message with the nearest of its city's centres."""
+    per_city = centres.groupBy("city_id").agg(F.collect_list(F.struct("cluster", "c_lat", "c_lon")).alias("_cs"))
+    best = F.array_min(
+        F.transform(
+            "_cs",
+            lambda c: F.struct(
+                haversine_km(F.col("lat"), F.col("lon"), c["c_lat"], c["c_lon"]).alias("d"),
+                c["cluster"].alias("cluster"),
+            ),
+        )
+    )
+    return points.join(per_city, "city_id").withColumn("_b", best).select(
+        "city_id", "city_name", "user_id", "lat", "lon", F.col("_b.cluster").alias("cluster"), F.col("_b.d").alias("d")
+    )
+
+
+def _centres(assigned: DataFrame) -> DataFrame:
+    """The middle of each cluster on the sphere, so clusters may lie across the 180th meridian."""
+    x, y, z = (F.avg(axis) for axis in unit_xyz_km(F.col("lat"), F.col("lon")))
+    middle = assigned.groupBy("city_id", "cluster").agg(x.alias("x"), y.alias("y"), z.alias("z"))
+    return middle.select(
+        "city_id",
+        "cluster",
+        F.degrees(F.atan2("z", F.hypot("x", "y"))).alias("c_lat"),
+        F.degrees(F.atan2("y", "x")).alias("c_lon"),
+    )
+
+
+def activity_hotspots(located: DataFrame, k: int = SPOTS_PER_CITY, settled_km: float = SETTLED_KM) -> DataFrame:
     """Up to ``k`` clusters of message positions per city (Lloyd's k-means).
 
     ``located`` holds located messages with ``lat``, ``lon``, ``city_id`` and
     ``city_name``. Start centres are the ``k`` messages of each city with the
     smallest hash of their id (a deterministic spread). Each round every
-    message joins its city's centres (a small table, at most ``k`` per city),
-    picks the nearest, and each centre moves to the mean of its messages (a
-    map-side combined aggregate). Centres are written to the shared folder
-    after every round. Returns per city and cluster: centre, messages, distinct
-    users and the mean distance to the centre in km.
+    message joins its city's centres (at most ``k`` per city), picks the
+    nearest, and each centre moves to the middle of its messages (a map-side
+    combined aggregate), until no centre moves by more than ``settled_km``.
+    Centres are written to the shared folder after every round. Returns per city
+    and cluster: centre, messages, distinct users and the mean distance to the
+    centre in km.
     """
-    pts = located.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+    points = located.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         "city_id", "city_name", "user_id", "message_id", "lat", "lon"
     )
-    pts = materialize(pts, "hotspot-points")
+    points = materialize(points, "hotspot-points")
     w = Window.partitionBy("city_id").orderBy(F.xxhash64("message_id"), "message_id")
-    centres = pts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).select(
+    centres = points.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).select(
         "city_id", (F.col("_r") - 1).alias("cluster"), F.col("lat").alias("c_lat"), F.col("lon").alias("c_lon")
     )
     centres = materialize(centres, "hotspot-centres")
-
-    def assign(cs: DataFrame) -> DataFrame:
-        per_city = cs.groupBy("city_id").agg(
-            F.collect_list(F.struct("cluster", "c_lat", "c_lon")).alias("_cs")
-        )
-        best = F.array_min(
-            F.transform(
-                "_cs",
-                lambda c: F.struct(
-                    haversine_km(F.col("lat"), F.col("lon"), c["c_lat"], c["c_lon"]).alias("d"),
-                    c["cluster"].alias("cluster"),
-                ),
-            )
-        )
-        return pts.join(F.broadcast(per_city), "city_id").withColumn("_b", best).select(
-            "city_id", "city_name", "user_id", "lat", "lon",
-            F.col("_b.cluster").alias("cluster"), F.col("_b.d").alias("d"),
-        )
-
-    for _ in range(rounds):
-        moved = assign(centres).groupBy("city_id", "cluster").agg(
-            F.avg("lat").alias("c_lat"), F.avg("lon").alias("c_lon")
-        )
-        centres = materialize(moved, "hotspot-centres")
-    final = assign(centres)
-    stats = final.groupBy("city_id", "city_name", "cluster").agg(
+    step = None
+    while step is None or step > settled_km:
+        before = centres.select("city_id", "cluster", F.col("c_lat").alias("lat"), F.col("c_lon").alias("lon"))
+        centres = materialize(_centres(_assign(points, centres)), "hotspot-centres")
+        moved = haversine_km(F.col("lat"), F.col("lon"), F.col("c_lat"), F.col("c_lon"))
+        step = centres.join(before, ["city_id", "cluster"]).agg(F.max(moved)).first()[0] or 0.0
+    stats = _assign(points, centres).groupBy("city_id", "city_name", "cluster").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_distinct("user_id").alias("users"),
         F.avg("d").alias("mean_distance_km"),
