@@ -21,6 +21,7 @@ from itertools import pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,9 +72,11 @@ def token_names(spec: str) -> list[str]:
     return names
 
 
-def decode_ids(ids: list[int], names: list[str]) -> str:
-    """The text of ``ids``: the vocabulary's own strings joined by one space."""
-    return " ".join(map(names.__getitem__, ids))
+def decode_ids(ids: pa.ListArray, names: pa.StringArray) -> pa.StringArray:
+    """The text of every id list: the vocabulary's own strings joined by one space."""
+    ends = ids.offsets.to_numpy()
+    words = names.take(ids.values.slice(ends[0], ends[-1] - ends[0]))
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends - ends[0]), words), " ")
 
 
 class Vocabulary:
@@ -216,10 +219,10 @@ def decode(tokens: DataFrame, tokenizer: str, id_col: str = "doc_id", ids_col: s
     spec = _shared(tokens, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = token_names(spec.value)
+        names = pa.array(token_names(spec.value))
         for batch in pieces(batches, 1):
-            texts = [decode_ids(ids, names) if ids else "" for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [id_col, "ids", "decoded"])
+            texts = decode_ids(batch.column(1), names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [id_col, "ids", "decoded"])
 
     kind = tokens.schema[id_col].dataType.simpleString()
     rows = tokens.select(id_col, F.col(ids_col).alias("ids"))

@@ -29,6 +29,9 @@ def test_encoding_equals_the_tokenizers_library(spark):
         ids = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert row.ids == ids
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
+    bare = spark.createDataFrame([(1, None), (2, []), (3, [320, 321])], "doc_id long, ids array<int>")
+    decoded = {r.doc_id: r.decoded for r in bpe.decode(bare, path).collect()}
+    assert decoded == {1: "", 2: "", 3: library.decode([320, 321], skip_special_tokens=False)}
     assert bpe.token_digests(docs.limit(0), path).count() == 0
 
 
