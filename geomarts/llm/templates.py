@@ -6,92 +6,183 @@ agree in most places share a template; the places where they differ are its vari
 fields. A template that recurs across many unlike documents is boilerplate, and its
 lines are dropped.
 
-Copies of one document also share their lines, edited copies too. Their texts are about
-equally long, so a template only counts as recurring if the documents that hold it
-differ in length; whole copies are left to document de-duplication.
+Copies of one document also share their lines, edited copies too. Documents that share
+most of their word shingles therefore count as one; they are left to document
+de-duplication.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geomarts.llm.batches import pieces, runs
+from geomarts.llm.near_text import near_duplicates
+from geomarts.llm.shingles import CACHE_ENTRIES, mix
 from geomarts.session import materialize
 
 LEADING_WORDS = 3
-# Share of places in which a line must agree with its leaf's template.
+# Share of places in which a line must agree with its template.
 AGREEMENT = 0.7
-# Documents are of one length class if the text around the line differs by less than this.
-LENGTH_STEP = 1.05
-# Length classes that a template's documents must fall in: a share of the documents, at most so many.
-OWN_LENGTHS, ENOUGH_LENGTHS = 0.7, 20
+# Documents are copies if they share this percentage of their shingles of so many words.
+COPY_PERCENT, COPY_WIDTH = 70, 3
+# Only documents with this share of their words in lines that others hold too can be copies.
+SHARED_WORDS = 0.5
 # Lines of so many words don't recur by chance: a few documents are enough.
 LONG_WORDS, LONG_DOCS = 20, 3
 
 
-def _lines(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
+class _Words(dict):
+    """Hashes of words; 0 for a variable word."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= CACHE_ENTRIES:
+            self.clear()
+        variable = any(map(str.isdigit, word))
+        value = self[word] = 0 if variable else xxhash.xxh32_intdigest(word) | 1
+        return value
+
+
+_words = _Words()
+
+
+def _units(text: str) -> list[list[str]]:
+    """The parts of every line that are dropped or kept as a whole."""
+    return [[line] for line in text.split("\n")]
+
+
+def _unit_key(unit: str) -> int:
+    return xxhash.xxh64_intdigest(unit.strip())
+
+
+def _parsed(docs: DataFrame) -> DataFrame:
+    """Every unit that isn't blank: its document, place, key, leaf and words as hashes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, 1):
+            rows, places, keys, sizes, flat = [], [], [], [], []
+            for row, text in enumerate(batch.column(1).to_pylist()):
+                place = 0
+                for line in _units(text or ""):
+                    for unit in line:
+                        words = unit.split()
+                        if words:
+                            rows.append(row)
+                            places.append(place)
+                            keys.append(_unit_key(unit))
+                            sizes.append(len(words))
+                            flat += words
+                            place += 1
+            if not rows:
+                continue
+            hashed = np.fromiter(map(_words.__getitem__, flat), np.uint32, len(flat))
+            sizes, keys = np.array(sizes), np.array(keys, np.uint64)
+            starts = np.cumsum(sizes) - sizes
+            # Without a fixed word there is no template: such lines only equal themselves.
+            bare = np.repeat(np.add.reduceat(hashed != 0, starts, dtype=np.int64) == 0, sizes)
+            hashed = np.where(bare, np.repeat(keys, sizes).astype(np.uint32), hashed)
+            leaf = sizes.astype(np.uint64)
+            for i in range(LEADING_WORDS):
+                word = hashed[np.minimum(starts + i, len(hashed) - 1)]
+                leaf = mix(leaf + np.where(i < sizes, word, 0).astype(np.uint64) + np.uint64(1))
+            words = pa.ListArray.from_arrays(pa.array(np.append(starts, len(flat)), pa.int32()), pa.array(hashed.view(np.int32)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows)), pa.array(places, pa.int32()), pa.array(keys.view(np.int64)), pa.array(leaf.view(np.int64)), words],
+                ["doc_id", "place", "unit", "leaf", "words"],
+            )
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"doc_id {kind}, place int, unit long, leaf long, words array<int>")
+
+
+def _usual(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent word at each place, and how often it stands there."""
+    usual, often = [], []
+    for column in words.T:
+        values, which = np.unique(column, return_inverse=True)
+        totals = np.bincount(which, counts)
+        usual.append(values[totals.argmax()])
+        often.append(totals.max())
+    return np.array(usual), np.array(often)
+
+
+def leaf_templates(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The template of each line of a leaf, as a number; -1 for a line like no other.
+
+    ``words`` has a row per distinct line and ``counts`` says how often each occurs.
+    """
+    found = np.full(len(words), -1)
+    usual, _ = _usual(words, counts)
+    fits = (words == usual).sum(axis=1) >= words.shape[1] * AGREEMENT
+    found[fits] = 0
+    return found
+
 
+def _named(texts: DataFrame) -> DataFrame:
+    """The template of every distinct line that shares one with others of its leaf."""
 
-def _line_key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for leaf in runs(batches, 1):
+            words = np.asarray(leaf["words"].combine_chunks().flatten()).reshape(leaf.num_rows, -1)
+            number = leaf_templates(words, np.asarray(leaf["n"]))
+            shared = np.flatnonzero(number >= 0)
+            if len(shared):
+                template = mix(np.asarray(leaf["leaf"])[shared].view(np.uint64) + number[shared].astype(np.uint64) + np.uint64(1))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.asarray(leaf["unit"])[shared]), pa.array(template.view(np.int64))], ["unit", "template"]
+                )
 
+    dealt = texts.select("leaf", "unit", "n", "words").repartition("leaf").sortWithinPartitions("leaf", "unit")
+    return dealt.mapInArrow(run, "unit long, template long")
 
-def _parsed(line: Column) -> Column:
-    """A line's words as hashes (variable words as 0), its leaf and its key."""
-    words = F.split(F.trim(line), r"\s+")
-    hashed = F.transform(words, lambda w: F.when(w.rlike(r"\d"), 0).otherwise(F.hash(w)))
-    return F.struct(hashed.alias("words"), _line_key(line).alias("line"), F.length(line).alias("chars"))
 
+def _origins(docs: DataFrame, lines: DataFrame, held: DataFrame) -> DataFrame:
+    """The group of copies, as ``origin``, of every document that may have any."""
+    spread = held.groupBy("template").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b")
+    shared = held.join(spread, "template", "left_semi").groupBy("doc_id").agg(F.sum("n_words").alias("shared"))
+    sizes = lines.groupBy("doc_id").agg(F.sum(F.size("words")).alias("n_words"))
+    alike = shared.join(sizes, "doc_id").where(F.col("shared") >= F.col("n_words") * SHARED_WORDS)
+    texts = docs.join(alike, "doc_id", "left_semi").select(F.xxhash64("doc_id").alias("doc_id"), "text")
+    groups = near_duplicates(materialize(texts, "template-copies"), COPY_WIDTH, COPY_PERCENT)
+    return groups.groupBy(F.col("doc_id").alias("own")).agg(F.min("component_id").alias("origin"))
 
-def _leaf(words: Column) -> Column:
-    return F.xxhash64(F.size(words), F.slice(words, 1, LEADING_WORDS))
+
+def _enough(n_words: Column, min_docs: int) -> Column:
+    """Unlike documents in which a line of so many words must stand to be boilerplate."""
+    return F.when(n_words >= LONG_WORDS, min(min_docs, LONG_DOCS)).otherwise(min_docs)
 
 
 def recurring_lines(
     docs: DataFrame, min_docs: int = 10, min_words: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Lines whose template recurs in at least ``min_docs`` documents (long lines: three), per document.
+    """Lines whose template recurs in at least ``min_docs`` unlike documents (long lines: three), per document.
 
     Returns ``doc_id`` and ``lines``, the keys of its recurring lines; documents without
     any are left out. Lines with fewer than ``min_words`` words never recur.
     """
-    parsed = docs.select(F.col(id_col).alias("doc_id"), F.length(text_col).alias("chars"), F.transform(_lines(F.col(text_col)), _parsed).alias("parsed"))
-    # Never empty; the outer form only keeps Spark from parsing again to filter empty arrays.
-    lines = parsed.where("doc_id is not null").select("doc_id", "chars", F.explode_outer("parsed").alias("p"))
-    around = F.coalesce("chars", F.lit(0)) - F.col("p.chars") + 1
-    length = F.floor(F.log(around) / math.log(LENGTH_STEP)).cast("int").alias("length")
-    lines = lines.select("doc_id", length, "p.line", "p.words", _leaf(F.col("p.words")).alias("leaf"))
-    lines = materialize(lines.where(F.size("words") >= min_words), "template-lines")
-
-    # A template lies in one leaf, so leaves with too few lines can't hold a recurring one.
-    busy = lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min(min_docs, LONG_DOCS))
-    busy = materialize(lines.join(busy, "leaf", "left_semi"), "template-leaves")
-    texts = busy.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n"), F.first("words").alias("words"))
-    places = texts.select("leaf", "n", F.posexplode("words").alias("place", "word"))
-    words = places.groupBy("leaf", "place", "word").agg(F.sum("n").alias("n"))
-    usual = words.groupBy("leaf", "place").agg(F.max(F.struct("n", "word"))["word"].alias("word"))
-    template = usual.groupBy("leaf").agg(F.array_sort(F.collect_list(F.struct("place", "word")))["word"].alias("template"))
-
-    agree = F.aggregate(
-        F.zip_with("words", "template", lambda a, b: (a == b).cast("int")), F.lit(0), lambda total, same: total + same
-    )
-    fits = agree >= F.size("words") * AGREEMENT
-    # A line unlike its leaf's template is a template of its own, without variable fields.
-    named = texts.join(template, "leaf").select("leaf", "line", F.when(fits, F.lit(0)).otherwise(F.col("line")).alias("template"))
-    held = busy.select("doc_id", "length", "leaf", "line", "words").join(named, ["leaf", "line"])
-    enough = F.when(F.size("words") >= LONG_WORDS, min(min_docs, LONG_DOCS)).otherwise(min_docs).alias("enough")
-    held = materialize(
-        held.select("doc_id", "length", "line", F.xxhash64("leaf", "template").alias("template"), enough), "template-held"
-    )
-    per_length = held.select("template", "enough", "length", "doc_id").distinct().groupBy("template", "enough", "length")
-    lengths = per_length.agg(F.count(F.lit(1)).alias("n")).groupBy("template", "enough")
-    recurring = lengths.agg(F.sum("n").alias("docs"), F.count(F.lit(1)).alias("lengths")).where(
-        (F.col("docs") >= F.col("enough")) & (F.col("lengths") >= F.least(F.lit(ENOUGH_LENGTHS), F.col("docs") * OWN_LENGTHS))
-    )
-    return held.join(recurring, "template", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
+    lines = materialize(_parsed(docs).where(F.size("words") >= min_words), "template-lines")
+
+    # A template lies in one leaf, so a line alone in its leaf is in no other document.
+    leaves = lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), (F.min("unit") != F.max("unit")).alias("varied"))
+    busy = lines.join(leaves.where("n > 1").select("leaf", "varied"), "leaf")
+    texts = busy.where("varied").groupBy("leaf", "unit").agg(F.count(F.lit(1)).alias("n"), F.first("words").alias("words"))
+    # A line unlike all others of its leaf is a template of its own, without variable fields.
+    held = busy.select("doc_id", "place", "unit", F.size("words").alias("n_words")).join(_named(texts), "unit", "left")
+    held = materialize(held.withColumn("template", F.coalesce("template", "unit")), "template-held")
+
+    own = held.withColumn("own", F.xxhash64("doc_id")).join(_origins(docs, lines, held), "own", "left")
+    held = materialize(own.withColumn("origin", F.coalesce("origin", "own")).drop("own"), "template-origins")
+    counts = held.groupBy("template", "n_words").agg(F.count_distinct("origin").alias("docs"))
+    recurring = counts.where(F.col("docs") >= _enough(F.col("n_words"), min_docs))
+    found = held.join(recurring, "template", "left_semi").select("doc_id", "unit")
+    return found.groupBy("doc_id").agg(F.collect_set("unit").alias("lines"))
 
 
 def drop_recurring_lines(
@@ -103,12 +194,26 @@ def drop_recurring_lines(
     ``n_dropped`` (replacing a column of that name). Texts without recurring lines, null
     and empty texts and rows without an id stay exactly as they are.
     """
+
+    def cut(texts: pd.Series, lines: pd.Series) -> pd.DataFrame:
+        out = []
+        for text, keys in zip(texts, lines, strict=True):
+            if text is None or keys is None:
+                out.append((None, 0))
+                continue
+            gone, kept, dropped = set(np.asarray(keys).view(np.uint64).tolist()), [], 0
+            for line in _units(text):
+                left = [unit for unit in line if _unit_key(unit) not in gone]
+                dropped += len(line) - len(left)
+                if len(left) == len(line) or "".join(left).strip():
+                    kept.append("".join(left))
+            out.append(("\n".join(kept), dropped))
+        return pd.DataFrame(out, columns=["text", "n"])
+
     found = recurring_lines(docs, min_docs, min_words, id_col, text_col).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
     rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id")).join(found, "_id", "left")
-    before = _lines(F.col(f"_row.{text_col}"))
-    after = F.filter(before, lambda line: ~F.array_contains("_lines", _line_key(line)))
-    rows = rows.withColumn("_after", F.when(F.col("_lines").isNotNull(), after))
-    text = F.when(F.col("_after").isNotNull(), F.array_join("_after", "\n")).otherwise(F.col(f"_row.{text_col}"))
-    dropped = F.when(F.col("_after").isNotNull(), F.size(before) - F.size("_after")).otherwise(0)
+    rows = rows.withColumn("_after", F.pandas_udf(cut, "text string, n long")(F.col(f"_row.{text_col}"), F.col("_lines")))
+    changed = F.col("_after.n") > 0
+    text = F.when(changed, F.col("_after.text")).otherwise(F.col(f"_row.{text_col}"))
     columns = [text.alias(c) if c == text_col else F.col(f"_row.`{c}`").alias(c) for c in docs.columns if c != "n_dropped"]
-    return rows.select(*columns, dropped.cast("long").alias("n_dropped"))
+    return rows.select(*columns, F.when(changed, F.col("_after.n")).otherwise(0).cast("long").alias("n_dropped"))

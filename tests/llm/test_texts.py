@@ -97,6 +97,17 @@ def test_lines_shared_by_unlike_documents_go(spark):
     assert templates.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_shared_by_texts_of_one_length_go(spark):
+    # Made-up pages, all about equally long, and edited copies of one long text.
+    footer = "Subscribe to the daily harbour report for free"
+    rows = [(i, " ".join(_words(i, 40)) + "\n" + footer) for i in range(12)]
+    copied = [" ".join(_words(70 + k, 12)) for k in range(20)]
+    rows += [(100 + i, "\n".join([*copied[:i], "edited here", *copied[i + 1 :]])) for i in range(15)]
+    got = {r.doc_id: r for r in templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i].text == text.split("\n")[0] for i, text in rows[:12])
+    assert all(got[i].text == text for i, text in rows[12:])
+
+
 def test_mixing_meets_weights_and_hands_shortages_to_siblings(spark):
     # Ten words a document: source a has 400 documents, b 20, c 400; b's shortage goes to a, its sibling.
     rows = [(1000 * k + i, "w " * 10, lang, source, 0) for k, (lang, source, n) in enumerate([("en", "a", 400), ("en", "b", 20), ("de", "c", 400)]) for i in range(n)]
