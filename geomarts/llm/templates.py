@@ -36,6 +36,8 @@ COPY_PERCENT, COPY_WIDTH = 70, 3
 SHARED_WORDS = 0.5
 # Lines of so many words don't recur by chance: a few documents are enough.
 LONG_WORDS, LONG_DOCS = 20, 3
+# Very short lines also recur by chance: they must stand in so many times more documents.
+SHORT_TIMES = 5
 
 
 class _Words(dict):
@@ -153,9 +155,10 @@ def _origins(docs: DataFrame, lines: DataFrame, held: DataFrame) -> DataFrame:
     return groups.groupBy(F.col("doc_id").alias("own")).agg(F.min("component_id").alias("origin"))
 
 
-def _enough(n_words: Column, min_docs: int) -> Column:
+def _enough(n_words: Column, min_docs: int, min_words: int) -> Column:
     """Unlike documents in which a line of so many words must stand to be boilerplate."""
-    return F.when(n_words >= LONG_WORDS, min(min_docs, LONG_DOCS)).otherwise(min_docs)
+    few = F.when(n_words < min_words, min_docs * SHORT_TIMES).otherwise(min_docs)
+    return F.when(n_words >= LONG_WORDS, min(min_docs, LONG_DOCS)).otherwise(few)
 
 
 def recurring_lines(
@@ -164,10 +167,10 @@ def recurring_lines(
     """Lines whose template recurs in at least ``min_docs`` unlike documents (long lines: three), per document.
 
     Returns ``doc_id`` and ``lines``, the keys of its recurring lines; documents without
-    any are left out. Lines with fewer than ``min_words`` words never recur.
+    any are left out. Lines with fewer than ``min_words`` words need five times as many documents.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
-    lines = materialize(_parsed(docs).where(F.size("words") >= min_words), "template-lines")
+    lines = materialize(_parsed(docs), "template-lines")
 
     # A template lies in one leaf, so a line alone in its leaf is in no other document.
     leaves = lines.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"), (F.min("unit") != F.max("unit")).alias("varied"))
@@ -180,7 +183,7 @@ def recurring_lines(
     own = held.withColumn("own", F.xxhash64("doc_id")).join(_origins(docs, lines, held), "own", "left")
     held = materialize(own.withColumn("origin", F.coalesce("origin", "own")).drop("own"), "template-origins")
     counts = held.groupBy("template", "n_words").agg(F.count_distinct("origin").alias("docs"))
-    recurring = counts.where(F.col("docs") >= _enough(F.col("n_words"), min_docs))
+    recurring = counts.where(F.col("docs") >= _enough(F.col("n_words"), min_docs, min_words))
     found = held.join(recurring, "template", "left_semi").select("doc_id", "unit")
     return found.groupBy("doc_id").agg(F.collect_set("unit").alias("lines"))
 

@@ -108,6 +108,13 @@ def test_lines_shared_by_texts_of_one_length_go(spark):
     assert all(got[i].text == text for i, text in rows[12:])
 
 
+def test_short_lines_go_if_many_documents_hold_them(spark):
+    # Made-up pages: a two-word link on all of them, another on a few.
+    rows = [(i, " ".join(_words(i, 30)) + "\nRead more" + "\nSign in" * (i < 20)) for i in range(60)]
+    got = {r.doc_id: r for r in templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i].text == text.replace("\nRead more", "") for i, text in rows)
+
+
 def test_mixing_meets_weights_and_hands_shortages_to_siblings(spark):
     # Ten words a document: source a has 400 documents, b 20, c 400; b's shortage goes to a, its sibling.
     rows = [(1000 * k + i, "w " * 10, lang, source, 0) for k, (lang, source, n) in enumerate([("en", "a", 400), ("en", "b", 20), ("de", "c", 400)]) for i in range(n)]
