@@ -118,11 +118,29 @@ def leaf_templates(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The template of each line of a leaf, as a number; -1 for a line like no other.
 
     ``words`` has a row per distinct line and ``counts`` says how often each occurs.
+    Lines that don't fit the usual words are parted by their word at one place, the one
+    where most of them agree, and each part is searched for templates in turn.
     """
-    found = np.full(len(words), -1)
-    usual, _ = _usual(words, counts)
-    fits = (words == usual).sum(axis=1) >= words.shape[1] * AGREEMENT
-    found[fits] = 0
+    found, templates, waiting = np.full(len(words), -1), 0, [np.arange(len(words))]
+    while waiting:
+        rows = waiting.pop()
+        usual, _ = _usual(words[rows], counts[rows])
+        fits = (words[rows] == usual).sum(axis=1) >= words.shape[1] * AGREEMENT
+        if fits.sum() > 1:
+            found[rows[fits]] = templates
+            templates += 1
+        rest = rows[~fits]
+        if len(rest) < 2:
+            continue
+        _, often = _usual(words[rest], counts[rest])
+        often[often == counts[rest].sum()] = 0
+        if not often.any():
+            waiting.append(rest)
+            continue
+        column = words[rest, often.argmax()]
+        order = np.argsort(column, kind="stable")
+        parts = np.split(rest[order], np.flatnonzero(np.diff(column[order])) + 1)
+        waiting += [part for part in parts if len(part) > 1]
     return found
 
 

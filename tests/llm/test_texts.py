@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -115,6 +116,16 @@ def test_short_lines_go_if_many_documents_hold_them(spark):
     assert all(got[i].text == text.replace("\nRead more", "") for i, text in rows)
 
 
+def test_a_leaf_holds_several_templates():
+    # Word numbers of made-up lines: one very frequent line, two templates with variable places, a line of its own.
+    lines = [[1, 2, 3, 4, 5, 6, 7]] + [[1, 2, 3, 8, 100 + i, 200 + i, 9] for i in range(30)]
+    lines += [[1, 2, 3, 10, 11, 300 + i, 400 + i] for i in range(30)] + [[1, 2, 3, 500, 501, 502, 503]]
+    found = templates.leaf_templates(np.array(lines), np.array([5000] + [1] * 61))
+    assert len(set(found[1:31])) == 1 and len(set(found[31:61])) == 1
+    assert found[1] >= 0 and found[31] >= 0 and found[1] != found[31]
+    assert found[0] == found[61] == -1
+
+
 def test_mixing_meets_weights_and_hands_shortages_to_siblings(spark):
     # Ten words a document: source a has 400 documents, b 20, c 400; b's shortage goes to a, its sibling.
     rows = [(1000 * k + i, "w " * 10, lang, source, 0) for k, (lang, source, n) in enumerate([("en", "a", 400), ("en", "b", 20), ("de", "c", 400)]) for i in range(n)]
