@@ -6,6 +6,10 @@ agree in most places share a template; the places where they differ are its vari
 fields. A template that recurs across many unlike documents is boilerplate, and its
 lines are dropped.
 
+Passages repeated inside longer lines are found by their runs of words, wherever they
+start: a sample of runs that hits every passage finds the places, and all runs around
+them show how far the passage reaches.
+
 Copies of one document also share their lines, edited copies too. Documents that share
 most of their word shingles therefore count as one; they are left to document
 de-duplication.
@@ -13,6 +17,7 @@ de-duplication.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +30,7 @@ from pyspark.sql import functions as F
 from geomarts.llm.batches import pieces, runs
 from geomarts.llm.near_text import near_duplicates
 from geomarts.llm.shingles import CACHE_ENTRIES, mix
-from geomarts.session import materialize
+from geomarts.session import materialize, release, written_mark
 
 LEADING_WORDS = 3
 # Share of places in which a line must agree with its template.
@@ -36,6 +41,10 @@ COPY_PERCENT, COPY_WIDTH = 70, 3
 SHARED_WORDS = 0.5
 # Lines of so many words don't recur by chance: a few documents are enough.
 LONG_WORDS, LONG_DOCS = 20, 3
+# Passages of so many words are found inside lines, too.
+PASSAGE_WORDS = 50
+# Runs of words of which one is sampled at least.
+SAMPLED_RUNS = PASSAGE_WORDS - LONG_WORDS + 1
 # Very short lines also recur by chance: they must stand in so many times more documents.
 SHORT_TIMES = 5
 
@@ -52,35 +61,90 @@ class _Words(dict):
 
 
 _words = _Words()
-
-
-def _units(text: str) -> list[list[str]]:
-    """The parts of every line that are dropped or kept as a whole."""
-    return [[line] for line in text.split("\n")]
-
-
-def _unit_key(unit: str) -> int:
-    return xxhash.xxh64_intdigest(unit.strip())
+_FACTOR = 0x9E3779B97F4A7C15
+_WORD = re.compile(r"\S+[^\S\n]*")
+
+
+def _line_key(line: str) -> int:
+    return xxhash.xxh64_intdigest(line.strip())
+
+
+def _word_runs(text: str | None) -> np.ndarray:
+    """A hash of every run of ``LONG_WORDS`` words, by the place of its first word."""
+    words = (text or "").split()
+    if len(words) < LONG_WORDS:
+        return np.empty(0, np.uint64)
+    hashed = mix(np.fromiter(map(_words.__getitem__, words), np.uint64, len(words)) + np.uint64(1))
+    # Differences of a running sum of words times rising powers, each brought back to the same power.
+    sums = np.zeros(len(words) + 1, np.uint64)
+    sums[1:] = np.cumsum(hashed * np.cumprod(np.full(len(words), _FACTOR, np.uint64)))
+    back = np.cumprod(np.full(len(words), pow(_FACTOR, -1, 2**64), np.uint64))
+    return mix((sums[LONG_WORDS:] - sums[:-LONG_WORDS]) * back[: len(words) - LONG_WORDS + 1])
+
+
+def _sampled(found: np.ndarray) -> np.ndarray:
+    """The smallest of any ``SAMPLED_RUNS`` neighbouring hashes: equal passages give equal samples."""
+    if len(found) < SAMPLED_RUNS:
+        return found[:0]
+    width = 1
+    while width < SAMPLED_RUNS:
+        step = min(width, SAMPLED_RUNS - width)
+        found, width = np.minimum(found[:-step], found[step:]), width + step
+    return np.unique(found)
+
+
+def _around(found: np.ndarray, sampled: np.ndarray) -> np.ndarray:
+    """The hashes at most ``SAMPLED_RUNS`` places from a sampled one."""
+    at = np.flatnonzero(np.isin(found, sampled))
+    edges = np.zeros(len(found) + 1, np.int64)
+    np.add.at(edges, np.maximum(at - SAMPLED_RUNS, 0), 1)
+    np.add.at(edges, np.minimum(at + SAMPLED_RUNS + 1, len(found)), -1)
+    return np.unique(found[np.cumsum(edges[:-1]) > 0])
+
+
+def _passage_spans(text: str, passages: np.ndarray) -> list[tuple[int, int]]:
+    """Where in the text recurring runs of words cover a whole passage."""
+    at = np.flatnonzero(np.isin(_word_runs(text), passages))
+    parts = np.split(at, np.flatnonzero(np.diff(at) > LONG_WORDS) + 1) if len(at) else []
+    ends = [(part[0], part[-1] + LONG_WORDS - 1) for part in parts if part[-1] + LONG_WORDS - part[0] >= PASSAGE_WORDS]
+    words = [found.span() for found in _WORD.finditer(text)] if ends else []
+    return [(words[first][0], words[last][1]) for first, last in ends]
+
+
+def _without(text: str, lines: set[int], passages: np.ndarray) -> tuple[str, int]:
+    """The text without these lines and passages, and how many of them it held."""
+    spans = _passage_spans(text, passages) if len(passages) else []
+    kept, dropped, start = [], len(spans), 0
+    for line in text.split("\n"):
+        end = start + len(line)
+        inside = [(max(a, start), min(b, end)) for a, b in spans if a < end and b > start]
+        if _line_key(line) in lines:
+            dropped += 1
+        elif inside:
+            edges = [start, *(edge for span in inside for edge in span), end]
+            left = "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+            if left.strip():
+                kept.append(left)
+        else:
+            kept.append(line)
+        start = end + 1
+    return "\n".join(kept), dropped
 
 
 def _parsed(docs: DataFrame) -> DataFrame:
-    """Every unit that isn't blank: its document, place, key, leaf and words as hashes."""
+    """Every line that isn't blank: its document, key (``unit``), leaf and words as hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 1):
-            rows, places, keys, sizes, flat = [], [], [], [], []
+            rows, keys, sizes, flat = [], [], [], []
             for row, text in enumerate(batch.column(1).to_pylist()):
-                place = 0
-                for line in _units(text or ""):
-                    for unit in line:
-                        words = unit.split()
-                        if words:
-                            rows.append(row)
-                            places.append(place)
-                            keys.append(_unit_key(unit))
-                            sizes.append(len(words))
-                            flat += words
-                            place += 1
+                for line in (text or "").split("\n"):
+                    words = line.split()
+                    if words:
+                        rows.append(row)
+                        keys.append(_line_key(line))
+                        sizes.append(len(words))
+                        flat += words
             if not rows:
                 continue
             hashed = np.fromiter(map(_words.__getitem__, flat), np.uint32, len(flat))
@@ -95,12 +159,12 @@ def _parsed(docs: DataFrame) -> DataFrame:
                 leaf = mix(leaf + np.where(i < sizes, word, 0).astype(np.uint64) + np.uint64(1))
             words = pa.ListArray.from_arrays(pa.array(np.append(starts, len(flat)), pa.int32()), pa.array(hashed.view(np.int32)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows)), pa.array(places, pa.int32()), pa.array(keys.view(np.int64)), pa.array(leaf.view(np.int64)), words],
-                ["doc_id", "place", "unit", "leaf", "words"],
+                [batch.column(0).take(pa.array(rows)), pa.array(keys.view(np.int64)), pa.array(leaf.view(np.int64)), words],
+                ["doc_id", "unit", "leaf", "words"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, place int, unit long, leaf long, words array<int>")
+    return docs.mapInArrow(run, f"doc_id {kind}, unit long, leaf long, words array<int>")
 
 
 def _usual(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,6 +237,33 @@ def _origins(docs: DataFrame, lines: DataFrame, held: DataFrame) -> DataFrame:
     return groups.groupBy(F.col("doc_id").alias("own")).agg(F.min("component_id").alias("origin"))
 
 
+def _recurring_passages(docs: DataFrame, origins: DataFrame) -> DataFrame:
+    """Per document, as ``passages``, its runs of words around repeated samples that unlike documents share."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, 1):
+            found = [_word_runs(text) for text in batch.column(1).to_pylist()]
+            if batch.num_columns > 2:
+                found = [_around(runs_, np.array(near, np.int64).view(np.uint64)) for runs_, near in zip(found, batch.column(2).to_pylist(), strict=True)]
+            else:
+                found = [_sampled(runs_) for runs_ in found]
+            rows = np.repeat(np.arange(len(found)), list(map(len, found)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows)), pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "run"]
+            )
+
+    schema = f"doc_id {kind}, run long"
+    sampled = materialize(docs.mapInArrow(run, schema), "template-samples")
+    often = sampled.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LONG_DOCS)
+    near = sampled.join(often, "run", "left_semi").groupBy("doc_id").agg(F.collect_set("run").alias("near"))
+    every = docs.join(near, "doc_id").select("doc_id", "text", "near").mapInArrow(run, schema)
+    every = every.withColumn("own", F.xxhash64("doc_id")).join(origins, "own", "left")
+    every = materialize(every.select("doc_id", "run", F.coalesce("origin", "own").alias("origin")), "template-runs")
+    shared = every.groupBy("run").agg(F.count_distinct("origin").alias("docs")).where(F.col("docs") >= LONG_DOCS)
+    return every.join(shared, "run", "left_semi").groupBy("doc_id").agg(F.collect_set("run").alias("passages"))
+
+
 def _enough(n_words: Column, min_docs: int, min_words: int) -> Column:
     """Unlike documents in which a line of so many words must stand to be boilerplate."""
     few = F.when(n_words < min_words, min_docs * SHORT_TIMES).otherwise(min_docs)
@@ -184,10 +275,11 @@ def recurring_lines(
 ) -> DataFrame:
     """Lines whose template recurs in at least ``min_docs`` unlike documents (long lines: three), per document.
 
-    Returns ``doc_id`` and ``lines``, the keys of its recurring lines; documents without
-    any are left out. Lines with fewer than ``min_words`` words need five times as many documents.
+    Returns ``doc_id``, ``lines``, the keys of its recurring lines, and ``passages``, the
+    hashes of runs of words that recur in three; documents without any are left out. Lines with fewer than ``min_words`` words need five times as many documents.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
+    mark = written_mark()
     lines = materialize(_parsed(docs), "template-lines")
 
     # A template lies in one leaf, so a line alone in its leaf is in no other document.
@@ -195,45 +287,42 @@ def recurring_lines(
     busy = lines.join(leaves.where("n > 1").select("leaf", "varied"), "leaf")
     texts = busy.where("varied").groupBy("leaf", "unit").agg(F.count(F.lit(1)).alias("n"), F.first("words").alias("words"))
     # A line unlike all others of its leaf is a template of its own, without variable fields.
-    held = busy.select("doc_id", "place", "unit", F.size("words").alias("n_words")).join(_named(texts), "unit", "left")
+    held = busy.select("doc_id", "unit", F.size("words").alias("n_words")).join(_named(texts), "unit", "left")
     held = materialize(held.withColumn("template", F.coalesce("template", "unit")), "template-held")
 
-    own = held.withColumn("own", F.xxhash64("doc_id")).join(_origins(docs, lines, held), "own", "left")
+    origins = materialize(_origins(docs, lines, held), "template-groups")
+    own = held.withColumn("own", F.xxhash64("doc_id")).join(origins, "own", "left")
     held = materialize(own.withColumn("origin", F.coalesce("origin", "own")).drop("own"), "template-origins")
+    # Only the groups and these lines are read from here on.
+    release(docs.sparkSession, mark, keep=2)
     counts = held.groupBy("template", "n_words").agg(F.count_distinct("origin").alias("docs"))
     recurring = counts.where(F.col("docs") >= _enough(F.col("n_words"), min_docs, min_words))
     found = held.join(recurring, "template", "left_semi").select("doc_id", "unit")
-    return found.groupBy("doc_id").agg(F.collect_set("unit").alias("lines"))
+    found = found.groupBy("doc_id").agg(F.collect_set("unit").alias("lines"))
+    return found.join(_recurring_passages(docs, origins), "doc_id", "full")
 
 
 def drop_recurring_lines(
     docs: DataFrame, min_docs: int = 10, min_words: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Remove recurring lines from every text.
+    """Remove recurring lines, and recurring passages of 50 words or more inside lines, from every text.
 
-    Returns all rows and columns of ``docs``, the text without its recurring lines, and
+    Returns all rows and columns of ``docs``, the text without them, and their number as
     ``n_dropped`` (replacing a column of that name). Texts without recurring lines, null
     and empty texts and rows without an id stay exactly as they are.
     """
 
-    def cut(texts: pd.Series, lines: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, lines: pd.Series, passages: pd.Series) -> pd.DataFrame:
         out = []
-        for text, keys in zip(texts, lines, strict=True):
-            if text is None or keys is None:
-                out.append((None, 0))
-                continue
-            gone, kept, dropped = set(np.asarray(keys).view(np.uint64).tolist()), [], 0
-            for line in _units(text):
-                left = [unit for unit in line if _unit_key(unit) not in gone]
-                dropped += len(line) - len(left)
-                if len(left) == len(line) or "".join(left).strip():
-                    kept.append("".join(left))
-            out.append(("\n".join(kept), dropped))
+        for text, *keys in zip(texts, lines, passages, strict=True):
+            gone = [np.array([] if k is None else k, np.int64).view(np.uint64) for k in keys]
+            found = text is not None and any(map(len, gone))
+            out.append(_without(text, set(gone[0].tolist()), gone[1]) if found else (None, 0))
         return pd.DataFrame(out, columns=["text", "n"])
 
-    found = recurring_lines(docs, min_docs, min_words, id_col, text_col).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
+    found = recurring_lines(docs, min_docs, min_words, id_col, text_col).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"), F.col("passages").alias("_passages"))
     rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id")).join(found, "_id", "left")
-    rows = rows.withColumn("_after", F.pandas_udf(cut, "text string, n long")(F.col(f"_row.{text_col}"), F.col("_lines")))
+    rows = rows.withColumn("_after", F.pandas_udf(cut, "text string, n long")(F.col(f"_row.{text_col}"), F.col("_lines"), F.col("_passages")))
     changed = F.col("_after.n") > 0
     text = F.when(changed, F.col("_after.text")).otherwise(F.col(f"_row.{text_col}"))
     columns = [text.alias(c) if c == text_col else F.col(f"_row.`{c}`").alias(c) for c in docs.columns if c != "n_dropped"]

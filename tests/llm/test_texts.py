@@ -126,6 +126,15 @@ def test_a_leaf_holds_several_templates():
     assert found[0] == found[61] == -1
 
 
+def test_passages_inside_longer_lines_go(spark):
+    # Made-up texts of one line each; three hold the same passage in the middle of a sentence.
+    passage, own = " ".join(_words(500, 59)), [" ".join(_words(600 + i, 45)) for i in range(8)]
+    rows = [(i, f"{own[2 * i]} {passage} {own[2 * i + 1]}") for i in range(3)] + [(3, own[6]), (4, None)]
+    got = {r.doc_id: r for r in templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all((got[i].text, got[i].n_dropped) == (f"{own[2 * i]} {own[2 * i + 1]}", 1) for i in range(3))
+    assert (got[3].text, got[4].text) == (own[6], None)
+
+
 def test_mixing_meets_weights_and_hands_shortages_to_siblings(spark):
     # Ten words a document: source a has 400 documents, b 20, c 400; b's shortage goes to a, its sibling.
     rows = [(1000 * k + i, "w " * 10, lang, source, 0) for k, (lang, source, n) in enumerate([("en", "a", 400), ("en", "b", 20), ("de", "c", 400)]) for i in range(n)]
