@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -42,7 +42,7 @@ CLOSED_BY_NEXT = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr"
 
 # What element names, and words in their class, id or role, say about the text inside.
 CONTENT_ELEMENTS = frozenset("article main".split())
-BOILERPLATE_ELEMENTS = frozenset("nav footer aside form menu dialog button fieldset".split())
+BOILERPLATE_ELEMENTS = frozenset("nav footer aside menu dialog button fieldset".split())
 CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -50,6 +50,8 @@ BOILERPLATE_WORDS = frozenset(
     "promo promoted related reply replies search share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget widgets".split()
 )
+# What follows these in a class name says what the page around the text has, not what the text is.
+MODIFIERS = frozenset("has with no without".split())
 
 # Classifier weights: evidence for content in favour of boilerplate.
 BIAS, IN_CONTENT, IN_BOILERPLATE, LINKED, PER_WORD, MOST_WORDS, SENTENCE = -0.6, 3.0, -12.0, -3.0, 0.05, 40, 0.6
@@ -58,18 +60,27 @@ NEXT_TO, SAME_PARENT = 0.3, 0.6
 
 
 class _Element:
-    __slots__ = ("name", "evidence", "inside", "key")
+    __slots__ = ("name", "evidence", "inside", "key", "closed", "form")
 
     def __init__(self, name: str, attributes: str, parent: _Element | None, key: int):
         self.name, self.key = name, key
         words = set()
         if attributes:
             for found in _NAMED.findall(attributes):
-                words.update(_NAME_PARTS.findall("".join(found).lower()))
+                for value in "".join(found).lower().split():
+                    parts = _NAME_PARTS.findall(value)
+                    words.update(parts[: next((i for i, part in enumerate(parts) if part in MODIFIERS), None)])
         self.inside = bool(parent and parent.inside)
         evidence = parent.evidence if parent else 0.0
-        header = name == "header" and not self.inside
-        if name in BOILERPLATE_ELEMENTS or header or (name not in ("body", "html") and words & BOILERPLATE_WORDS):
+        # Whether an element around the text is boilerplate by its kind, and the outermost form around it.
+        self.closed = bool(parent and parent.closed)
+        self.form = (parent.form if parent else 0) or (key if name == "form" else 0)
+        if name in CONTENT_ELEMENTS and not self.inside and not self.closed:
+            # A wrapper's class name says nothing about an article in it.
+            evidence, self.form = 0.0, 0
+        if name in BOILERPLATE_ELEMENTS or (name == "header" and not self.inside):
+            evidence, self.closed = IN_BOILERPLATE, True
+        elif (name not in ("body", "html") and words & BOILERPLATE_WORDS):
             evidence = IN_BOILERPLATE
         elif not self.inside and (name in CONTENT_ELEMENTS or words & CONTENT_WORDS):
             self.inside = True
@@ -81,6 +92,7 @@ def page_blocks(page: str) -> list[tuple[str, float, int]]:
     """Blocks of text in page order: the text, its evidence for content, and its parent element."""
     root = _Element("html", "", None, 0)
     stack, blocks, text, linked, links, at, count = [root], [], [], 0, 0, 0, 0
+    forms, in_form = [], Counter()
 
     def close() -> None:
         nonlocal text, linked
@@ -92,6 +104,8 @@ def page_blocks(page: str) -> list[tuple[str, float, int]]:
             weight += SENTENCE * (joined[-1] in ".!?…\"'”)")
             holder = next(e for e in reversed(stack) if e.name not in INLINE and e.name not in CLOSED_BY_NEXT or e is root)
             blocks.append((joined, weight, holder.key))
+            forms.append(stack[-1].form)
+            in_form[forms[-1]] += words
         text, linked = [], 0
 
     def add(piece: str) -> None:
@@ -127,7 +141,12 @@ def page_blocks(page: str) -> list[tuple[str, float, int]]:
             links += name == "a"
     add(page[at:])
     close()
-    return blocks
+    # A form is boilerplate unless it holds most of the page.
+    most = in_form.total() / 2
+    return [
+        (joined, weight + IN_BOILERPLATE * (form > 0 and in_form[form] <= most), holder)
+        for (joined, weight, holder), form in zip(blocks, forms, strict=True)
+    ]
 
 
 def minimum_cut(weights: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

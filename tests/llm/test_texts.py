@@ -159,6 +159,12 @@ def test_main_text_of_awkward_pages(spark):
         "<html><div id=menu><a href=x>Home</a></div><div class='post-content'><h2>Fish &amp; chips</h2><p>Fried \n fish, "
         "with chips.<p>Eat <b>warm</b>.<div class=comments><p>Loved it, thank you all.</div></div><footer>&copy; us</footer>":
         "Fish & chips Fried fish, with chips. Eat warm.",
+        "<div class='content has-sidebar'><p>The harbour opens at nine today.</p></div>": "The harbour opens at nine today.",
+        "<form id=page><input><p>The harbour opens at nine today, as it did all summer.</p></form>":
+        "The harbour opens at nine today, as it did all summer.",
+        "<div class=widget><article><p>The harbour opens at nine today.</p></article></div>": "The harbour opens at nine today.",
+        "<main><p>The harbour opens at nine today, as it did all summer.</p><form><p>Get our letter every day.</p></form></main>":
+        "The harbour opens at nine today, as it did all summer.",
     }
     rows = [(i, "u", page, "x") for i, page in enumerate(cases)]
     got = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
