@@ -4,7 +4,8 @@ Every vector belongs to a shard of bounded size. A shard's index is one row: its
 vectors and, per layer of a hierarchical navigable small-world graph, a flat array of
 neighbour positions. Queries are packed into blocks; each block meets each shard's
 index in one task, which walks the graph for all its queries at once, and the best
-hits of all shards are merged by a ranked window.
+hits of all shards are merged by a ranked window. Equal vectors are indexed once, so that
+a large group of them can't crowd a walk, and are told apart again after the search.
 """
 
 from __future__ import annotations
@@ -153,11 +154,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         F.col("vec_id").cast("long").alias("vec_id"), "embedding", F.size("embedding").alias("length"), "_asks"
     )
     good = materialize(good.dropDuplicates(["vec_id"]), "index-vectors")
-    sizes = good.groupBy("length").agg(
-        F.ceil(F.count(F.lit(1)) / SHARD_ROWS).cast("int").alias("shards"),
-        F.ceil(F.count_if("_asks") / QUERY_ROWS).cast("int").alias("blocks"),
-    )
-    dealt = good.join(sizes, "length")
+    # No query needs more than the first k others of a group of equal vectors.
+    among = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    first = good.select("vec_id", "embedding", "length").withColumn("among", among).where(F.col("among") <= k + 1)
+    single = first.groupBy("embedding", "length").agg(F.array_sort(F.collect_list("vec_id")).alias("equal"))
+    single = materialize(single.withColumn("vec_id", F.col("equal")[0]), "index-distinct")
+    sizes = single.groupBy("length").agg(F.ceil(F.count(F.lit(1)) / SHARD_ROWS).cast("int").alias("shards"))
+    asks = good.groupBy("length").agg(F.ceil(F.count_if("_asks") / QUERY_ROWS).cast("int").alias("blocks"))
+    sizes = sizes.join(asks, "length")
     place = F.xxhash64("vec_id", F.lit(SEED))
 
     def built(shard: pd.DataFrame) -> pd.DataFrame:
@@ -168,13 +172,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         return pd.DataFrame({"length": shard["length"].iloc[:1].to_numpy(), "shard": shard["shard"].iloc[:1].to_numpy(), **columns, "layers": [layers]})
 
     shard_of = F.pmod(place, F.col("shards")).cast("int").alias("shard")
-    index = dealt.select("vec_id", "embedding", "length", shard_of).groupBy("length", "shard").applyInPandas(
+    index = single.join(sizes, "length").select("vec_id", "embedding", "length", shard_of).groupBy("length", "shard").applyInPandas(
         built, "length int, shard int, ids array<long>, vectors binary, layers array<binary>"
     )
     index = materialize(index, "graph-index")
 
     # Packing order is fixed by the id, so a recomputed task packs the same blocks.
-    asking = dealt.where("_asks and blocks > 0").withColumn("block", F.pmod(place, F.col("blocks")).cast("int"))
+    asking = good.join(sizes, "length").where("_asks and blocks > 0").withColumn("block", F.pmod(place, F.col("blocks")).cast("int"))
     asking = asking.select("length", "shards", "block", "vec_id", "embedding")
     asking = asking.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     blocks = asking.select("length", F.col("block").alias("part")).distinct()
@@ -197,8 +201,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
                 near = search_graph(units, layers, wanted[part].astype(np.float32))
                 score = np.einsum("qd,qwd->qw", wanted[part], exact[near])
                 other = np.where(near >= 0, ids[near], -1)
-                score[(near < 0) | (other == asks[part, None])] = -np.inf
-                order = np.lexsort((other, -score), axis=1)[:, :k]
+                score[near < 0] = -np.inf
+                # One more than asked for, as the query itself may be among them.
+                order = np.lexsort((other, -score), axis=1)[:, : k + 1]
                 score, other = np.take_along_axis(score, order, 1), np.take_along_axis(other, order, 1)
                 rows, columns = np.nonzero(score > -np.inf)
                 out.append(pd.DataFrame({"query_id": asks[part][rows], "vec_id": other[rows, columns], "score": score[rows, columns]}))
@@ -207,6 +212,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     hits = asked.cogroup(asking.groupBy("length", "shard", "block")).applyInPandas(
         found, "query_id long, vec_id long, score double"
     )
+    equal = single.where(F.size("equal") > 1).select("vec_id", "equal")
+    each = F.explode(F.coalesce("equal", F.array("vec_id"))).alias("vec_id")
+    hits = hits.join(equal, "vec_id", "left").select("query_id", each, "score").where("vec_id <> query_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

@@ -45,3 +45,13 @@ def test_nearest_vectors_reach_brute_force(spark):
     found = {(r.query_id, r.vec_id) for r in got}
     assert len(got) == len(want) and len(found & want) >= 0.9 * len(want)
     assert all(abs(r.score - unit[r.query_id] @ unit[r.vec_id]) < 1e-12 for r in got)
+
+
+def test_ties_among_many_equal_vectors(spark):
+    # More equal vectors than a walk keeps in view.
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(700, 16))
+    vectors[100:600] = vectors[100]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(frame, F.col("vec_id").isin(102, 599), k=5).orderBy("query_id", "rank").collect()
+    assert [r.vec_id for r in got] == [100, 101, 103, 104, 105, 100, 101, 102, 103, 104]
