@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm import bpe, chats, mixing, near_text, near_vectors, neighbours, pages, templates, toxicity, urls
+from geomarts.llm import (
+    bpe, chats, manifest, mixing, near_text, near_vectors, neighbours, pages, templates, toxicity, transducer, urls, whitening,
+)
 from geomarts.plans.tables import table_path
 
 
@@ -102,3 +104,43 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repaired_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation with its turns in legal order, rendered for training."""
     return chats.repair_chats(_read(spark, data_dir, "conversations"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the corpus manifest, and whether a copy of it still proves part of the corpus.
+
+    The copy lacks the line breaks of every second document, by checksum of the id: such
+    documents must fail.
+    """
+    values = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    copy = manifest.row_digest(*[altered if c == "text" else F.col(c) for c in values])
+    proofs = manifest.manifest(_read(spark, data_dir, "documents"), values, keep={"copy": copy})
+    folded = proofs.withColumn("folded_root", manifest.fold(F.col("copy"), F.col("path")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str, most: int = 4096) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds a context of ``most`` tokens."""
+    model = bpe.tokenizer_file(name="piece_bpe_32k.model")
+    return transducer.count_tokens(_read(spark, data_dir, "documents"), model).withColumn("over_limit", F.col("n_tokens") > most)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's first 32 whitened components, with the share of the variance each explains."""
+    vectors = _read(spark, data_dir, "embeddings")
+    model = whitening.fit(vectors)
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], columns)
+    found = whitening.whiten(vectors, model)
+    error = whitening.identity_error(found, len(model.variances))
+    explained = F.lit([float(v) for v in model.variances / model.total_variance])
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        explained[F.col("place")].alias("explained"), F.lit(error).alias("identity_error"),
+    )
