@@ -100,8 +100,15 @@ def filter_activity(events: DataFrame, types: tuple[str, ...] = EVENT_TYPES) ->
     return events.where(F.col("event_type").isin(*types))
 
 
-# Of the copies of a message, the one that comes first by these columns counts.
-COPY_ORDER = ("ts", "date", "user_id", "message_to", "lat", "lon")
+def copy_rank() -> Column:
+    """Where a copy of a message stands among its copies; the first one counts.
+
+    By time and delivery day, then by sender, position and recipient, unknown values last.
+    """
+    settled = [F.col("ts"), F.col("date")]
+    for name in ("user_id", "lat", "lon", "message_to"):
+        settled += [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]
+    return F.struct(*settled)
 
 
 def dedup_messages(events: DataFrame) -> DataFrame:
@@ -113,7 +120,7 @@ def dedup_messages(events: DataFrame) -> DataFrame:
     both sides of the shuffle, so even a heavily repeated id is reduced map-side.
     """
     msgs = events.where((F.col("event_type") == "message") & F.col("message_id").isNotNull())
-    w = Window.partitionBy("message_id").orderBy(*COPY_ORDER)
+    w = Window.partitionBy("message_id").orderBy(copy_rank())
     return msgs.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

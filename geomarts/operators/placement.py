@@ -57,20 +57,25 @@ def _distances(lat: Column, lon: Column, catalogue: Column) -> Column:
     )
 
 
+def _haversine_term(city: Column | dict[str, Column], event) -> Column:
+    """The term that grows with the distance between a city and an event.
+
+    Every way of placing events ranks cities by this one expression, so near-ties fall alike.
+    """
+    a = F.sin((city["lat_r"] - event("_lat_r")) / 2)
+    b = F.sin((city["lon_r"] - event("_lon_r")) / 2)
+    return a * a + event("_cos_lat") * city["cos_lat"] * b * b
+
+
 def _closest(lat: Column, lon: Column, catalogue: Column) -> Column:
     """The catalogue entry nearest to (lat, lon), ties to the lowest city id.
 
     Candidates are ranked by the haversine term, which grows with the
     distance, so ``asin`` and ``sqrt`` are left to the winner alone.
     """
-    lat_r, lon_r, cos_lat = F.col("_lat_r"), F.col("_lon_r"), F.col("_cos_lat")
-
-    def term(c):
-        a = F.sin((c["lat_r"] - lat_r) / 2)
-        b = F.sin((c["lon_r"] - lon_r) / 2)
-        return a * a + cos_lat * c["cos_lat"] * b * b
-
-    ranked = F.transform(catalogue, lambda c: F.struct(term(c).alias("h"), c["city_id"].alias("id"), c.alias("c")))
+    ranked = F.transform(
+        catalogue, lambda c: F.struct(_haversine_term(c, F.col).alias("h"), c["city_id"].alias("id"), c.alias("c"))
+    )
     return F.array_min(ranked)["c"]
 
 
@@ -139,8 +144,8 @@ def nearest_city_by_grid(events: DataFrame, cities: DataFrame, base_km: float =
     while True:
         last = size >= 2 * EARTH_RADIUS_KM
         cand = _grid_candidates(open_, cities, size)
-        best = cand.groupBy("_rid").agg(F.min(F.struct("dist_km", "city_id", "city_name", "timezone")).alias("_b"))
-        chord = 2 * EARTH_RADIUS_KM * F.sin(F.col("_b.dist_km") / (2 * EARTH_RADIUS_KM))
+        best = cand.groupBy("_rid").agg(F.min(F.struct("h", "city_id", "city_name", "timezone", "dist_km")).alias("_b"))
+        chord = 2 * EARTH_RADIUS_KM * F.sqrt("_b.h")
         best = materialize(best.withColumn("_done", F.lit(last) | (chord <= size)), "grid-best")
         settled.append(best.where("_done").select("_rid", "_b"))
         if last:
@@ -182,9 +187,12 @@ def _grid_candidates(points: DataFrame, cities: DataFrame, size_km: float) -> Da
         (F.col("_cy") + F.col("_o.b")).alias("_cy"),
         (F.col("_cz") + F.col("_o.c")).alias("_cz"),
     )
-    joined = pts.join(near, ["_cx", "_cy", "_cz"])
+    joined = pts.join(near, ["_cx", "_cy", "_cz"]).withColumns(
+        {"_lat_r": F.radians("lat"), "_lon_r": F.radians("lon"), "_cos_lat": F.cos(F.radians("lat"))}
+    )
+    city = {"lat_r": F.radians("city_lat"), "lon_r": F.radians("city_lon"), "cos_lat": F.cos(F.radians("city_lat"))}
     return joined.select(
-        "_rid", "city_id", "city_name", "timezone",
+        "_rid", "city_id", "city_name", "timezone", _haversine_term(city, F.col).alias("h"),
         haversine_km(F.col("lat"), F.col("lon"), F.col("city_lat"), F.col("city_lon")).alias("dist_km"),
     )
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geomarts.operators.canonical import COPY_ORDER, canonical_events
+from geomarts.operators.canonical import CANONICAL_COLUMNS, canonical_events, copy_rank
 from geomarts.operators.mobility import actual_city
 from geomarts.operators.placement import nearest_city_by_list
 from geomarts.operators.zones import registrations
@@ -54,10 +54,11 @@ def _located_messages(stream: DataFrame, cities: DataFrame, out: str, checkpoint
     msgs = canonical_events(stream).where(
         (F.col("event_type") == "message") & F.col("message_id").isNotNull()
     )
-    copy = F.struct(*COPY_ORDER, "day", "city_id", "city_name")
+    kept = [c for c in CANONICAL_COLUMNS if c not in ("event_type", "message_id", "channel")]
+    copy = F.struct(copy_rank().alias("rank"), *kept, "city_id", "city_name")
     first = nearest_city_by_list(msgs, cities).groupBy("message_id").agg(F.min(copy).alias("c"))
     sink = KeyedChangelog(out, ["message_id"])
-    _run_update(first.select("message_id", "c.*"), sink, checkpoint)
+    _run_update(first.select("message_id", "c.*").drop("rank"), sink, checkpoint)
     return sink.current(stream.sparkSession).where(F.col("city_id").isNotNull() & F.col("user_id").isNotNull())
 
 
