@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geomarts.functions.geo import haversine_km
 from geomarts.functions.timezones import city_zone, utc_to_local
 from geomarts.operators.canonical import dedup_messages
 from geomarts.operators.sequence import (
@@ -286,3 +287,26 @@ def user_message_gaps(located: DataFrame, bucket_hours: int = DEFAULT_BUCKET_HOU
     return rows.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("messages"), *bands, F.max("_gap").alias("max_gap_hours")
     )
+
+
+def implausible_moves(seen: DataFrame, max_kmh: float = 1000.0, bucket_hours: int = DEFAULT_BUCKET_HOURS) -> DataFrame:
+    """Consecutive sightings of a user in two cities, further apart than ``max_kmh`` allows in the time between.
+
+    ``seen`` has distinct (``user_id``, ``ts``, ``lat``, ``lon``) with their city. Two cities at
+    one time always qualify and have no speed. Distances are between the sightings, not between
+    city centres.
+    """
+    rows = seen.withColumn("_b", hour_bucket(F.col("ts"), bucket_hours))
+    order = [F.col("ts"), F.col("lat"), F.col("lon")]
+    rows = previous_row(rows, ["user_id"], "_b", order, ["ts", "lat", "lon", "city_id", "city_name"], "p")
+    # Microseconds between two times without a zone: whole days, and what is left of them.
+    gap = F.col("ts") - F.col("p.ts")
+    hours = (F.extract(F.lit("DAY"), gap) * 24 + F.extract(F.lit("HOUR"), gap)
+             + F.extract(F.lit("MINUTE"), gap) / 60 + F.extract(F.lit("SECOND"), gap).cast("double") / 3600)
+    moves = rows.where(F.col("p.city_id") != F.col("city_id")).select(
+        "user_id", F.col("p.ts").alias("from_ts"), F.col("p.city_name").alias("from_city"), F.col("ts").alias("to_ts"),
+        F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"), F.col("city_name").alias("to_city"),
+        haversine_km(F.col("p.lat"), F.col("p.lon"), F.col("lat"), F.col("lon")).alias("distance_km"), hours.alias("hours"),
+    )
+    moves = moves.where((F.col("from_ts") == F.col("to_ts")) | (F.col("distance_km") > F.lit(float(max_kmh)) * F.col("hours")))
+    return moves.withColumn("speed_kmh", F.when(F.col("hours") > 0, F.col("distance_km") / F.col("hours"))).drop("hours")

@@ -194,3 +194,29 @@ def rolling_city_reach(placed: DataFrame, days: int = 7) -> DataFrame:
         F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"),
         F.col("rolling_users").cast("bigint").alias("rolling_users"),
     )
+
+
+def registration_retention(regs: DataFrame, events: DataFrame) -> DataFrame:
+    """Users of each cohort (city and week of registration) who are active in each week since.
+
+    ``regs`` comes from :func:`registrations`, ``events`` are canonical events of any type. A
+    user's weeks of activity are reduced to distinct ones before they meet the registrations.
+    Weeks run up to that of the latest event; those without activity are reported with 0.
+    """
+    week = week_start(F.col("day"))
+    active = events.where(F.col("user_id").isNotNull()).select("user_id", week.alias("week")).distinct()
+    cohorts = regs.select("user_id", "zone_id", week_start(F.col("reg_day")).alias("cohort_week"))
+    since = F.floor(F.datediff("week", "cohort_week") / 7).cast("bigint")
+    counts = cohorts.join(active, "user_id").where("week >= cohort_week").groupBy(
+        "cohort_week", "zone_id", since.alias("weeks_since")
+    ).agg(F.count(F.lit(1)).alias("active_users"))
+    last = events.select(week_start(F.max("day")).alias("last")).scalar()
+    sizes = cohorts.groupBy("cohort_week", "zone_id").agg(F.count(F.lit(1)).alias("cohort_size"))
+    weeks = F.sequence(F.lit(0).cast("bigint"), F.floor(F.datediff(last, F.col("cohort_week")) / 7).cast("bigint"))
+    grid = sizes.withColumn("weeks_since", F.explode(weeks))
+    found = grid.join(counts, ["cohort_week", "zone_id", "weeks_since"], "left")
+    found = found.withColumn("active_users", F.coalesce("active_users", F.lit(0).cast("bigint")))
+    return found.select(
+        "cohort_week", "zone_id", "weeks_since", "cohort_size", "active_users",
+        (F.col("active_users") / F.col("cohort_size")).alias("retention"),
+    )

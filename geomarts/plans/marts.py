@@ -8,7 +8,8 @@ branch off that one written layer.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from geomarts.operators import mobility as mob
 from geomarts.operators import social as soc
 from geomarts.operators import zones as zn
+from geomarts.operators.delivery import stage_events
 from geomarts.plans.tables import EventLayer
+from geomarts.session import materialize, release, written_mark
 from geomarts.sources.events import window_bounds
 from geomarts.sources.snapshots import snapshot_path, write_snapshot
 
@@ -97,6 +100,7 @@ def refresh_marts(
     days: int,
     processed_at: dt.datetime,
     out_root: str,
+    layer: EventLayer | None = None,
 ) -> DataFrame:
     """The daily run: write the users, zones and friends snapshots of one window.
 
@@ -104,10 +108,11 @@ def refresh_marts(
     is read and placed once for all three marts. Each snapshot is replaced whole
     on a rerun; snapshots of other windows are left alone. Returns
     ``(mart, rows)`` counted from the written snapshots. The placed window,
-    written once for the three marts, is removed when they are done.
+    written once for the three marts, is removed when they are done. ``layer`` is the
+    window where it has been placed already.
     """
     window_bounds(end_date, days)
-    layer = EventLayer.window(spark, events_path, cities, end_date, days)
+    layer = layer or EventLayer.window(spark, events_path, cities, end_date, days)
     counts = []
     try:
         for mart in MARTS:
@@ -143,24 +148,102 @@ def backfill_marts(
     Days whose three snapshots are already committed are skipped, so a rerun
     after a stop resumes where it left off without touching finished
     snapshots. ``processed_at`` None stamps each day's friends with the
-    midnight after its end date. Returns ``(end_date, mart, rows)``.
+    midnight after its end date. The windows overlap, so their union is read and
+    placed once. Returns ``(end_date, mart, rows)``.
     """
-    first = dt.date.fromisoformat(str(first_end))
-    last = dt.date.fromisoformat(str(last_end))
-    window_bounds(first, days)
-    rows = []
-    day = first
-    while day <= last:
-        paths = {m: snapshot_path(out_root, m, day, days) for m in MARTS}
-        if not all(snapshot_complete(spark, p) for p in paths.values()):
-            stamp = processed_at or dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-            refresh_marts(spark, events_path, cities, day, days, stamp, out_root)
-        for m, p in paths.items():
-            rows.append((day, m, spark.read.parquet(p).count()))
-        day += dt.timedelta(days=1)
+    ends = end_dates(first_end, last_end, days)
+    paths = {(day, m): snapshot_path(out_root, m, day, days) for day in ends for m in MARTS}
+    missing = [day for day in ends if not all(snapshot_complete(spark, paths[day, m]) for m in MARTS)]
+    if missing:
+        with windows_placed_once(spark, events_path, cities, missing, days) as union:
+            for day in missing:
+                stamp = processed_at or dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+                refresh_marts(spark, events_path, cities, day, days, stamp, out_root, union.part(day, days))
+    rows = [(day, m, spark.read.parquet(path).count()) for (day, m), path in paths.items()]
     return spark.createDataFrame(rows, "end_date date, mart string, rows bigint")
 
 
+def end_dates(first_end, last_end, days: int) -> list[dt.date]:
+    """The end dates from ``first_end`` to ``last_end``; ``days`` below 1 is rejected."""
+    first, last = (dt.date.fromisoformat(str(d)) for d in (first_end, last_end))
+    window_bounds(first, days)
+    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+
+
+@contextmanager
+def windows_placed_once(
+    spark: SparkSession, events_path: str, cities: DataFrame, ends: Sequence[dt.date], days: int
+) -> Iterator[EventLayer]:
+    """One layer over the union of several windows, removed when the work with it is done."""
+    layer = EventLayer.window(spark, events_path, cities, max(ends), days + (max(ends) - min(ends)).days)
+    try:
+        yield layer
+    finally:
+        layer.release()
+
+
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How many rows two tables hold, and how many of each have no equal in the other.
+
+    Whole rows are compared, null equal to null, repeats counted. One row: ``rows_before``,
+    ``rows_after``, ``removed``, ``added``.
+    """
+    both = old.withColumn("_side", F.lit(-1)).unionByName(new.select(*old.columns).withColumn("_side", F.lit(1)))
+    per_row = both.groupBy(*old.columns).agg(
+        F.count_if(F.col("_side") < 0).alias("_old"), F.count_if(F.col("_side") > 0).alias("_new")
+    )
+    none = F.lit(0)
+    return per_row.agg(
+        F.coalesce(F.sum("_old"), none).alias("rows_before"),
+        F.coalesce(F.sum("_new"), none).alias("rows_after"),
+        F.coalesce(F.sum(F.greatest(F.col("_old") - F.col("_new"), none)), none).alias("removed"),
+        F.coalesce(F.sum(F.greatest(F.col("_new") - F.col("_old"), none)), none).alias("added"),
+    )
+
+
+def restate_marts(
+    spark: SparkSession,
+    events_path: str,
+    landing: DataFrame,
+    cities: DataFrame,
+    first_end,
+    last_end,
+    days: int,
+    processed_at: dt.datetime,
+    out_root: str,
+) -> DataFrame:
+    """Stage late or corrected deliveries and rebuild every snapshot whose window they touch.
+
+    ``events_path`` is the event layer in folders by day; only the days in ``landing`` are
+    replaced there. Of the snapshots for the end dates from ``first_end`` to ``last_end``,
+    those whose window holds such a day are built anew beside the old ones, compared with
+    them and put in their place; the others aren't touched. After a stop, a rerun ends with
+    the same snapshots; those it finds restated already count as unchanged. Returns
+    ``end_date``, ``mart`` and the counts of :func:`row_changes` per rebuilt snapshot.
+    """
+    ends = end_dates(first_end, last_end, days)
+    landed = [row.date for row in landing.select("date").distinct().collect()]
+    stage_events(landing, events_path)
+    touched = [end for end in ends if any(lo <= day <= hi for lo, hi in [window_bounds(end, days)] for day in landed)]
+    schema = "end_date date, mart string, rows_before bigint, rows_after bigint, removed bigint, added bigint"
+    if not touched:
+        return spark.createDataFrame([], schema)
+    report = []
+    with windows_placed_once(spark, events_path, cities, touched, days) as union:
+        for end in touched:
+            mark = written_mark()
+            layer = union.part(end, days)
+            for mart in MARTS:
+                new = materialize(build_mart(spark, mart, events_path, cities, end, days, processed_at, layer=layer), f"restated-{mart}")
+                path = snapshot_path(out_root, mart, end, days)
+                old = spark.read.parquet(path) if snapshot_complete(spark, path) else new.limit(0)
+                report.append((end, mart, *row_changes(old, new).first()))
+                write_snapshot(new, path)
+            layer.release()
+            release(spark, mark)
+    return spark.createDataFrame(report, schema)
+
+
 def user_mart_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Users added, removed, or whose current city, home city or visit count changed."""
     o = old.select(

@@ -9,7 +9,9 @@ dropped rows) do so into the session's shared folder before returning.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from geomarts.functions.timezones import with_city_zones
 from geomarts.operators import canonical as can
 from geomarts.operators import delivery as dlv
+from geomarts.operators import erasure
+from geomarts.operators import located
 from geomarts.operators import mobility as mob
 from geomarts.operators import placement as plc
 from geomarts.operators import sketches as sk
@@ -353,6 +357,57 @@ def stage_events_report(spark: SparkSession, data_dir: str, layer_path: str | No
     return spark.read.parquet(layer_path).select(*dlv.RAW_ROW)
 
 
+def _staged_log(spark: SparkSession, data_dir: str, path: str | None, name: str) -> str:
+    """The log laid out in folders by delivery day, as the jobs that change single days keep it."""
+    path = path or scratch_path(spark, name)
+    dlv.stage_events(tb.raw_events(spark, data_dir), path)
+    return path
+
+
+def update_located_events_report(
+    spark: SparkSession, data_dir: str, layer_path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """The located event layer of the log after taking in the landing; unusable rows go to a quarantine."""
+    layer_path = layer_path or scratch_path(spark, "located-events")
+    quarantine_path = quarantine_path or scratch_path(spark, "located-quarantine")
+    cities = tb.cities(spark, data_dir)
+    raw = tb.raw_events(spark, data_dir)
+    landing = read_landing(spark, tb.table_path(data_dir, tb.LANDING))
+    staged = _staged_log(spark, data_dir, None, "located-staged")
+    unusable = can.quarantined_events(raw.select(*dlv.RAW_ROW)).unionByName(can.quarantined_events(landing.select(*dlv.RAW_ROW)))
+    unusable.write.mode("overwrite").parquet(quarantine_path)
+    located.write_located(located.located_events(tb.events(spark, data_dir), cities), layer_path)
+    located.update_located(spark, layer_path, staged, landing, cities)
+    return located.read_located(spark, layer_path)
+
+
+def erase_users_report(
+    spark: SparkSession, data_dir: str, user_ids: Sequence[int] = (4242,), log_path: str | None = None,
+    landing_path: str | None = None,
+) -> DataFrame:
+    """The event log without the rows that name given users; the waiting landing loses them as well."""
+    log_path = _staged_log(spark, data_dir, log_path, "event-log")
+    landing_path = landing_path or scratch_path(spark, "event-landing")
+    read_landing(spark, tb.table_path(data_dir, tb.LANDING)).write.partitionBy("date").parquet(landing_path)
+    for path in (landing_path, log_path):
+        erasure.erase_users(spark, path, user_ids, f"{path}-erasures")
+    return spark.read.parquet(log_path).select(*dlv.RAW_ROW)
+
+
+def restate_marts_report(
+    spark: SparkSession, data_dir: str, first_end: str = "2025-04-28", last_end: str = "2025-05-01", days: int = 30,
+    processed_at: dt.datetime | None = None, out_root: str | None = None,
+) -> DataFrame:
+    """What the landing changes in the daily snapshots of the log, by end date and mart."""
+    out_root = out_root or scratch_path(spark, "marts")
+    processed_at = processed_at or tb.next_midnight(dt.date.fromisoformat(last_end))
+    path = _staged_log(spark, data_dir, None, "restated-events")
+    cities = tb.cities(spark, data_dir)
+    marts.backfill_marts(spark, path, cities, first_end, last_end, days, processed_at, out_root)
+    landing = read_landing(spark, tb.table_path(data_dir, tb.LANDING))
+    return marts.restate_marts(spark, path, landing, cities, first_end, last_end, days, processed_at, out_root)
+
+
 def upsert_messages_report(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Merge landed messages into the store at ``store_path``, begun from the log if it is new; return the store."""
     store_path = store_path or scratch_path(spark, "message-store")
@@ -405,8 +460,6 @@ def refresh_marts_report(spark: SparkSession, data_dir: str, out_root: str | Non
 
 def backfill_marts_report(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Daily runs for the log's last three days (30-day windows)."""
-    import datetime as dt
-
     path = tb.table_path(data_dir, tb.EVENTS)
     end, _ = tb.whole_log_window(spark, path)
     out_root = out_root or scratch_path(spark, "marts")
@@ -417,8 +470,6 @@ def backfill_marts_report(spark: SparkSession, data_dir: str, out_root: str | No
 
 def user_mart_changes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes between the user marts of the log's last day and the day before (30-day windows)."""
-    import datetime as dt
-
     path = tb.table_path(data_dir, tb.EVENTS)
     end, _ = tb.whole_log_window(spark, path)
     cities = tb.cities(spark, data_dir)

@@ -59,7 +59,7 @@ canon AS (
   WHERE event_type IN ('message', 'reaction', 'subscription') AND ts IS NOT NULL
 )"""
 
-DEDUP_ORDER = "ts, date, user_id NULLS FIRST, message_to NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST"
+DEDUP_ORDER = "ts, date, user_id NULLS LAST, lat NULLS LAST, lon NULLS LAST, message_to NULLS LAST"
 
 PLACED_CTE = rf"""
 canon_rid AS MATERIALIZED (SELECT *, row_number() OVER () AS rid FROM canon),
@@ -548,6 +548,32 @@ WHERE date NOT IN (SELECT DISTINCT date FROM event_landing)
 UNION ALL
 SELECT event, event_type, lat, lon, date FROM event_landing"""
 
+_STAGED_CTE = f"staged AS ({STAGE_EVENTS_SQL})"
+
+# The layer anew from the staged rows: messages one per id, each event with its own or taken-over city.
+UPDATE_LOCATED_EVENTS_SQL = with_ctes(
+    _STAGED_CTE, CITIES_CTE, CANON_CTE.replace("FROM geo_events", "FROM staged"), PLACED_CTE, LOCATED_CTE, IMPUTED_CTE
+) + """,
+filled AS (
+  SELECT * FROM imputed
+  WHERE event_type <> 'message' OR rid IN (SELECT rid FROM dedup_placed)
+),
+zones AS (
+  SELECT city_id, CASE WHEN timezone IS NOT NULL
+                       THEN (SELECT name FROM pg_timezone_names() WHERE name = timezone)
+                       ELSE (SELECT name FROM pg_timezone_names() WHERE name = 'Australia/' || city_name) END AS zone
+  FROM cities
+)
+SELECT event_type, user_id, ts, day, message_id, message_to, channel, lat, lon, date, f.city_id, city_name, imputed,
+       CASE WHEN zone IS NOT NULL THEN timezone(zone, ts AT TIME ZONE 'UTC') END AS local_time
+FROM filled f LEFT JOIN zones z USING (city_id)"""
+
+ERASE_USERS_SQL = r"""
+SELECT event, event_type, lat, lon, date FROM geo_events
+WHERE struct_extract(event, 'message_from') IS DISTINCT FROM 4242
+  AND struct_extract(event, 'message_to') IS DISTINCT FROM 4242
+  AND TRY_CAST(regexp_replace(struct_extract(event, 'user'), '^\s+|\s+$', '', 'g') AS BIGINT) IS DISTINCT FROM 4242"""
+
 NEXT_CITY_MODEL_SQL = with_ctes(*VISIT_CTES) + """,
 moves AS (
   SELECT from_city, to_city, count(*) AS n FROM (

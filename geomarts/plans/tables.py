@@ -13,7 +13,7 @@ from geomarts.operators.mobility import located_messages
 from geomarts.operators.placement import nearest_city
 from geomarts.session import remove_own_folder, scratch_path, spread
 from geomarts.sources.cities import load_cities, read_city_file
-from geomarts.sources.events import read_events, scan_date_window
+from geomarts.sources.events import read_events, scan_date_window, window_bounds
 
 EVENTS = "geo_events"
 CITIES = "geo_cities"
@@ -51,8 +51,10 @@ class EventLayer:
     callers that read it through one plain branch.
     """
 
-    def __init__(self, raw: DataFrame, cities_df: DataFrame, write_once: bool = True):
+    def __init__(self, raw: DataFrame, cities_df: DataFrame, write_once: bool = True, placed: DataFrame | None = None):
         self.raw = raw
+        if placed is not None:
+            self.__dict__["placed"] = placed
         self.cities = cities_df
         self.write_once = write_once
         self._written: list[str] = []
@@ -73,6 +75,12 @@ class EventLayer:
     ) -> EventLayer:
         return cls(scan_date_window(spark, events_path, end_date, days), cities_df, write_once)
 
+    def part(self, end_date, days: int) -> EventLayer:
+        """The layer of a shorter window, which shares this one's placed events."""
+        lo, hi = window_bounds(end_date, days)
+        inside = F.col("date").between(F.lit(lo), F.lit(hi))
+        return EventLayer(self.raw.where(inside), self.cities, self.write_once, self.placed.where(inside))
+
     @cached_property
     def placed(self) -> DataFrame:
         events = canonical_events(spread(self.raw))

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
+from geomarts.plans import insights as ins
 from geomarts.plans import queries as q
 from geomarts.plans import statements as sql
 
@@ -65,6 +66,12 @@ CASES = {
     "user_mart_changes": (q.user_mart_changes_report, sql.USER_MART_CHANGES_SQL),
     "validate_landing": (q.validate_landing_report, sql.VALIDATE_LANDING_SQL),
     "stage_events": (q.stage_events_report, sql.STAGE_EVENTS_SQL),
+    "update_located_events": (q.update_located_events_report, sql.UPDATE_LOCATED_EVENTS_SQL),
+    "erase_users": (q.erase_users_report, sql.ERASE_USERS_SQL),
+    "user_encounters": (ins.user_encounters_report, ins.USER_ENCOUNTERS_SQL),
+    "recommend_channels": (ins.recommend_channels_report, ins.RECOMMEND_CHANNELS_SQL),
+    "registration_retention": (ins.registration_retention_report, ins.REGISTRATION_RETENTION_SQL),
+    "implausible_moves": (ins.implausible_moves_report, ins.IMPLAUSIBLE_MOVES_SQL),
     "next_city_model": (q.next_city_model_report, sql.NEXT_CITY_MODEL_SQL),
     "recommendation_zone_summary": (
         q.recommendation_zone_summary_report,
