@@ -15,15 +15,21 @@ from geomarts.plans.tables import table_path
 from geomarts.session import materialize
 
 
+def _new_name(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have yet."""
+    return f"{max(docs.columns, key=len)}_{name}"
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents scored at or above their language's toxicity threshold.
 
     Null and empty texts stay, and so do rows without an id or a language.
     """
     model = queries.toxicity_model(spark, sf_dir)
-    scored = toxicity.score_texts(docs.select(F.struct("*").alias("row"), "text", "lang"), model)
-    kept = (F.col("score") < toxicity.threshold(F.col("lang"), model)) | (F.coalesce(F.trim("text"), F.lit("")) == "")
-    return scored.where(kept).select("row.*")
+    score = _new_name(docs, "score")
+    scored = toxicity.score_texts(docs, model, score_col=score)
+    kept = (F.col(score) < toxicity.threshold(F.col("lang"), model)) | (F.coalesce(F.trim("text"), F.lit("")) == "")
+    return scored.where(kept).select(*docs.columns)
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +37,9 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     No document goes, save those that held nothing else; ``n_chars`` follows the text.
     """
-    cleaned = templates.drop_recurring_lines(docs)
-    changed = F.col("n_dropped") > 0
+    count = _new_name(docs, "dropped")
+    cleaned = templates.drop_recurring_lines(docs, count_col=count)
+    changed = F.col(count) > 0
     length = F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return cleaned.where(~changed | (F.trim("text") != "")).withColumn("n_chars", length).select(*docs.columns)
 

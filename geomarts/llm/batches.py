@@ -2,13 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 4 << 20
 
+_kept: list = [None, None]
+
+
+def kept(key: Any, make: Callable[[], Any]) -> Any:
+    """An object that a Python worker keeps from task to task, such as a table of word hashes.
+
+    A worker keeps one at a time: asking for another lets the last one go, so what one stage
+    of a job built doesn't stay in memory during the next.
+    """
+    if _kept[0] != key:
+        _kept[:] = None, None
+        _kept[:] = key, make()
+    return _kept[1]
+
 
 def pieces(batches: Iterable[pa.RecordBatch], column: int, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows whose ``column`` holds about ``most`` bytes at most.

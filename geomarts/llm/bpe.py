@@ -166,18 +166,6 @@ class Vocabulary:
         return b"".join([*out, self._plain(text[at:])])
 
 
-_loaded: dict[int, Vocabulary] = {}
-
-
-def _vocabulary(spec) -> Vocabulary:
-    """The broadcast vocabulary, built once per Python worker."""
-    key = hash(spec.value)
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = Vocabulary(spec.value)
-    return _loaded[key]
-
-
 def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """Path of a tokenizer file; the folder defaults to the environment's TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -199,7 +187,8 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     spec = _shared(docs, tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(spec)
+        # Built anew for each task, about a second: kept in the worker, it would take memory from later stages.
+        vocabulary = Vocabulary(spec.value)
         for batch in pieces(batches, 1):
             packed = [vocabulary.encode(text) if text else b"" for text in batch.column(1).to_pylist()]
             offsets = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)

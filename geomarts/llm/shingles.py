@@ -11,7 +11,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from geomarts.llm.batches import pieces
+from geomarts.llm.batches import kept, pieces
 
 CACHE_ENTRIES = 400_000
 
@@ -33,9 +33,6 @@ class _Hashes(dict):
         return value
 
 
-_hashes = _Hashes()
-
-
 def shingle_hashes(text: str | None, width: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the text's ``width``-word shingles.
 
@@ -46,7 +43,7 @@ def shingle_hashes(text: str | None, width: int) -> np.ndarray:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    hashed = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    hashed = np.fromiter(map(kept("shingle words", _Hashes).__getitem__, words), np.uint64, len(words))
     width = min(width, len(words))
     found = np.full(len(words) - width + 1, np.uint64(width))
     for i in range(width):

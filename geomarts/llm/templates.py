@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.llm.batches import pieces, runs
+from geomarts.llm.batches import kept, pieces, runs
 from geomarts.llm.near_text import near_duplicates
 from geomarts.llm.shingles import CACHE_ENTRIES, mix
 from geomarts.session import materialize, release, written_mark
@@ -37,8 +37,9 @@ LEADING_WORDS = 3
 AGREEMENT = 0.7
 # Documents are copies if they share this percentage of their shingles of so many words.
 COPY_PERCENT, COPY_WIDTH = 70, 3
-# Only documents with this share of their words in lines that others hold too can be copies.
-SHARED_WORDS = 0.5
+# Only documents with this share of their words in lines that others hold too, or of their sampled runs
+# of words in other documents, can be copies.
+SHARED_WORDS, SHARED_RUNS = 0.5, 0.25
 # Lines of so many words don't recur by chance: a few documents are enough.
 LONG_WORDS, LONG_DOCS = 20, 3
 # Passages of so many words are found inside lines, too.
@@ -60,7 +61,6 @@ class _Words(dict):
         return value
 
 
-_words = _Words()
 _FACTOR = 0x9E3779B97F4A7C15
 _WORD = re.compile(r"\S+[^\S\n]*")
 
@@ -74,7 +74,7 @@ def _word_runs(text: str | None) -> np.ndarray:
     words = (text or "").split()
     if len(words) < LONG_WORDS:
         return np.empty(0, np.uint64)
-    hashed = mix(np.fromiter(map(_words.__getitem__, words), np.uint64, len(words)) + np.uint64(1))
+    hashed = mix(np.fromiter(map(kept("line words", _Words).__getitem__, words), np.uint64, len(words)) + np.uint64(1))
     # Differences of a running sum of words times rising powers, each brought back to the same power.
     sums = np.zeros(len(words) + 1, np.uint64)
     sums[1:] = np.cumsum(hashed * np.cumprod(np.full(len(words), _FACTOR, np.uint64)))
@@ -147,7 +147,7 @@ def _parsed(docs: DataFrame) -> DataFrame:
                         flat += words
             if not rows:
                 continue
-            hashed = np.fromiter(map(_words.__getitem__, flat), np.uint32, len(flat))
+            hashed = np.fromiter(map(kept("line words", _Words).__getitem__, flat), np.uint32, len(flat))
             sizes, keys = np.array(sizes), np.array(keys, np.uint64)
             starts = np.cumsum(sizes) - sizes
             # Without a fixed word there is no template: such lines only equal themselves.
@@ -226,38 +226,57 @@ def _named(texts: DataFrame) -> DataFrame:
     return dealt.mapInArrow(run, "unit long, template long")
 
 
-def _origins(docs: DataFrame, lines: DataFrame, held: DataFrame) -> DataFrame:
-    """The group of copies, as ``origin``, of every document that may have any."""
+def _word_samples(docs: DataFrame) -> DataFrame:
+    """The sampled runs of words of every document."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, 1):
+            found = [_sampled(_word_runs(text)) for text in batch.column(1).to_pylist()]
+            yield _run_rows(batch.column(0), found)
+
+    return docs.mapInArrow(run, f"doc_id {kind}, run long")
+
+
+def _run_rows(ids: pa.Array, found: list[np.ndarray]) -> pa.RecordBatch:
+    rows = np.repeat(np.arange(len(found)), list(map(len, found)))
+    return pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "run"])
+
+
+def _origins(docs: DataFrame, lines: DataFrame, held: DataFrame, samples: DataFrame) -> DataFrame:
+    """The group of copies, as ``origin``, of every document that may have any.
+
+    Copies share lines or, where an edit changed a long line, runs of words within them.
+    """
     spread = held.groupBy("template").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b")
     shared = held.join(spread, "template", "left_semi").groupBy("doc_id").agg(F.sum("n_words").alias("shared"))
     sizes = lines.groupBy("doc_id").agg(F.sum(F.size("words")).alias("n_words"))
-    alike = shared.join(sizes, "doc_id").where(F.col("shared") >= F.col("n_words") * SHARED_WORDS)
+    alike = shared.join(sizes, "doc_id").where(F.col("shared") >= F.col("n_words") * SHARED_WORDS).select("doc_id")
+    often = _often(samples).withColumn("often", F.lit(1))
+    by_runs = samples.join(often, "run", "left").groupBy("doc_id").agg((F.count("often") / F.count("run")).alias("share"))
+    alike = alike.union(by_runs.where(F.col("share") >= SHARED_RUNS).select("doc_id"))
     texts = docs.join(alike, "doc_id", "left_semi").select(F.xxhash64("doc_id").alias("doc_id"), "text")
     groups = near_duplicates(materialize(texts, "template-copies"), COPY_WIDTH, COPY_PERCENT)
     return groups.groupBy(F.col("doc_id").alias("own")).agg(F.min("component_id").alias("origin"))
 
 
-def _recurring_passages(docs: DataFrame, origins: DataFrame) -> DataFrame:
+def _often(samples: DataFrame) -> DataFrame:
+    """Sampled runs that stand in enough documents to be a recurring passage."""
+    return samples.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LONG_DOCS).select("run")
+
+
+def _recurring_passages(docs: DataFrame, origins: DataFrame, samples: DataFrame) -> DataFrame:
     """Per document, as ``passages``, its runs of words around repeated samples that unlike documents share."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 1):
-            found = [_word_runs(text) for text in batch.column(1).to_pylist()]
-            if batch.num_columns > 2:
-                found = [_around(runs_, np.array(near, np.int64).view(np.uint64)) for runs_, near in zip(found, batch.column(2).to_pylist(), strict=True)]
-            else:
-                found = [_sampled(runs_) for runs_ in found]
-            rows = np.repeat(np.arange(len(found)), list(map(len, found)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows)), pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "run"]
-            )
+            near = [np.array(runs_, np.int64).view(np.uint64) for runs_ in batch.column(2).to_pylist()]
+            found = [_around(_word_runs(text), runs_) for text, runs_ in zip(batch.column(1).to_pylist(), near, strict=True)]
+            yield _run_rows(batch.column(0), found)
 
-    schema = f"doc_id {kind}, run long"
-    sampled = materialize(docs.mapInArrow(run, schema), "template-samples")
-    often = sampled.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LONG_DOCS)
-    near = sampled.join(often, "run", "left_semi").groupBy("doc_id").agg(F.collect_set("run").alias("near"))
-    every = docs.join(near, "doc_id").select("doc_id", "text", "near").mapInArrow(run, schema)
+    near = samples.join(_often(samples), "run", "left_semi").groupBy("doc_id").agg(F.collect_set("run").alias("near"))
+    every = docs.join(near, "doc_id").select("doc_id", "text", "near").mapInArrow(run, f"doc_id {kind}, run long")
     every = every.withColumn("own", F.xxhash64("doc_id")).join(origins, "own", "left")
     every = materialize(every.select("doc_id", "run", F.coalesce("origin", "own").alias("origin")), "template-runs")
     shared = every.groupBy("run").agg(F.count_distinct("origin").alias("docs")).where(F.col("docs") >= LONG_DOCS)
@@ -279,6 +298,7 @@ def recurring_lines(
     hashes of runs of words that recur in three; documents without any are left out. Lines with fewer than ``min_words`` words need five times as many documents.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
+    samples = materialize(_word_samples(docs), "template-samples")
     mark = written_mark()
     lines = materialize(_parsed(docs), "template-lines")
 
@@ -290,7 +310,7 @@ def recurring_lines(
     held = busy.select("doc_id", "unit", F.size("words").alias("n_words")).join(_named(texts), "unit", "left")
     held = materialize(held.withColumn("template", F.coalesce("template", "unit")), "template-held")
 
-    origins = materialize(_origins(docs, lines, held), "template-groups")
+    origins = materialize(_origins(docs, lines, held, samples), "template-groups")
     own = held.withColumn("own", F.xxhash64("doc_id")).join(origins, "own", "left")
     held = materialize(own.withColumn("origin", F.coalesce("origin", "own")).drop("own"), "template-origins")
     # Only the groups and these lines are read from here on.
@@ -299,16 +319,17 @@ def recurring_lines(
     recurring = counts.where(F.col("docs") >= _enough(F.col("n_words"), min_docs, min_words))
     found = held.join(recurring, "template", "left_semi").select("doc_id", "unit")
     found = found.groupBy("doc_id").agg(F.collect_set("unit").alias("lines"))
-    return found.join(_recurring_passages(docs, origins), "doc_id", "full")
+    return found.join(_recurring_passages(docs, origins, samples), "doc_id", "full")
 
 
 def drop_recurring_lines(
-    docs: DataFrame, min_docs: int = 10, min_words: int = 3, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_docs: int = 10, min_words: int = 3, id_col: str = "doc_id", text_col: str = "text",
+    count_col: str = "n_dropped",
 ) -> DataFrame:
     """Remove recurring lines, and recurring passages of 50 words or more inside lines, from every text.
 
     Returns all rows and columns of ``docs``, the text without them, and their number as
-    ``n_dropped`` (replacing a column of that name). Texts without recurring lines, null
+    ``count_col`` (replacing a column of that name). Texts without recurring lines, null
     and empty texts and rows without an id stay exactly as they are.
     """
 
@@ -325,5 +346,5 @@ def drop_recurring_lines(
     rows = rows.withColumn("_after", F.pandas_udf(cut, "text string, n long")(F.col(f"_row.{text_col}"), F.col("_lines"), F.col("_passages")))
     changed = F.col("_after.n") > 0
     text = F.when(changed, F.col("_after.text")).otherwise(F.col(f"_row.{text_col}"))
-    columns = [text.alias(c) if c == text_col else F.col(f"_row.`{c}`").alias(c) for c in docs.columns if c != "n_dropped"]
-    return rows.select(*columns, F.when(changed, F.col("_after.n")).otherwise(0).cast("long").alias("n_dropped"))
+    columns = [text.alias(c) if c == text_col else F.col(f"_row.`{c}`").alias(c) for c in docs.columns if c != count_col]
+    return rows.select(*columns, F.when(changed, F.col("_after.n")).otherwise(0).cast("long").alias(count_col))

@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.llm.batches import pieces
+from geomarts.llm.batches import kept, pieces
 
 SPACE = "▁"
 CHUNK_CHARS = 1 << 16
@@ -209,15 +209,9 @@ def piece_scores(model_file: str) -> dict[str, float]:
     return {model.id_to_piece(i): model.get_score(i) for i in ids}
 
 
-_compiled: dict[int, Machine] = {}
-
-
 def _machine(scores) -> Machine:
-    """The machine of a broadcast vocabulary; a Python worker keeps the latest one."""
-    if scores.value["id"] not in _compiled:
-        _compiled.clear()
-        _compiled[scores.value["id"]] = Machine(scores.value["scores"])
-    return _compiled[scores.value["id"]]
+    """The machine of a broadcast vocabulary."""
+    return kept(("machine", scores.value["id"]), lambda: Machine(scores.value["scores"]))
 
 
 def count_tokens(
