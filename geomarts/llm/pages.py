@@ -5,6 +5,9 @@ as boilerplate; these prices are its links to the two terminals of a flow networ
 Blocks next to each other on the page, and blocks under one parent element, are tied
 by smoothness edges. The minimum cut is the cheapest labelling of the whole page, so a
 short heading between paragraphs stays and a sentence in a menu goes.
+
+Text is content unless something speaks against it: the kind or the name of an element
+around it, links, the wording of a notice, or an article elsewhere on the page.
 """
 
 from __future__ import annotations
@@ -16,21 +19,23 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from geomarts.llm.batches import pieces
 
-# A comment, a raw-text element with its content, a declaration, or a tag. An unclosed comment or
-# raw-text element runs to the end of the page.
+# A comment, an empty drawing, a raw-text element with its content, a tag, or a declaration. Each of
+# them runs to the end of the page if it is never closed, so every character is read once. A
+# quote counts only after an equals sign and only if it is closed.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>",
+    r"|<svg\b[^>]*+(?<=/)>"
+    r"|<(script|style|noscript|template|textarea|select|svg|iframe|title)(?=[\s/>])[^>]*+>.*?(?:</\1(?=[\s/>])[^>]*+(?:>|\Z)|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)(?:>|\Z)"
+    r"|<(?:[!?]|/(?=[^\sa-zA-Z]))[^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_NAME_PARTS = re.compile(r"[a-z]+")
+_ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"']++)))?""")
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_UNSEEN = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.IGNORECASE)
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
@@ -39,80 +44,111 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end when the next of their kind, or a block that can't stand inside them, begins.
 CLOSED_BY_NEXT = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr", "td": "td th tr", "th": "td th tr", "option": "option"}
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# Elements nested deeper than this are read as part of the one around them, as browsers do.
+DEEPEST = 512
 
 # What element names, and words in their class, id or role, say about the text inside.
 CONTENT_ELEMENTS = frozenset("article main".split())
 BOILERPLATE_ELEMENTS = frozenset("nav footer aside menu dialog button fieldset".split())
-CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
-BOILERPLATE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo promoted related reply replies search share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar widget widgets".split()
+CONTENT_WORDS = frozenset("article articlebody content entry hentry main post story".split())
+COMMENT_WORDS = frozenset("comment comments commentlist disqus replies reply respond".split())
+BOILERPLATE_WORDS = COMMENT_WORDS | frozenset(
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs consent cookie cookies footer gdpr "
+    "login masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related "
+    "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split()
 )
-# What follows these in a class name says what the page around the text has, not what the text is.
+# What follows these in a name says what the page around the text has, not what the text is.
 MODIFIERS = frozenset("has with no without".split())
+# Names that begin with these say what the text is about.
+TOPICS = frozenset("category tag topic".split())
+
+# The wording of cookie notices and copyright lines, and of headings above readers' comments.
+_COOKIES = re.compile(r"\bcookies?\b", re.IGNORECASE)
+_CONSENT = re.compile(
+    r"\b(?:accept|agree|consent|experience|akzeptieren|zustimmen|einverstanden|accepter|acceptez|aceptar|acepta|acepto)\b", re.IGNORECASE
+)
+_RIGHTS = re.compile(r"^(?:©|\(c\)|copyright\b)|\ball rights reserved\b", re.IGNORECASE)
+NOTICE_WORDS = 80
+_COMMENTS_BEGIN = re.compile(
+    r"(?:\d+ )?(?:(?:reader |user )?comments?|replies|responses|kommentare?|commentaires?|comentarios?)(?: ?\(?\d+\)?)?:?"
+    r"|leave a (?:comment|reply)|(?:kommentar schreiben|laisser un commentaire|deja un comentario)",
+    re.IGNORECASE,
+)
 
 # Classifier weights: evidence for content in favour of boilerplate.
-BIAS, IN_CONTENT, IN_BOILERPLATE, LINKED, PER_WORD, MOST_WORDS, SENTENCE = -0.6, 3.0, -12.0, -3.0, 0.05, 40, 0.6
+BIAS, IN_CONTENT, BESIDE_CONTENT, LINKED, PER_WORD, MOST_WORDS, SENTENCE = 1.0, 3.0, -3.4, -4.0, 0.05, 40, 0.6
+BOILERPLATE_KIND, BOILERPLATE_NAME, NOTICE = -12.0, -7.0, -4.0
 # Smoothness edges.
 NEXT_TO, SAME_PARENT = 0.3, 0.6
 
 
 class _Element:
-    __slots__ = ("name", "evidence", "inside", "key", "closed", "form")
-
-    def __init__(self, name: str, attributes: str, parent: _Element | None, key: int):
-        self.name, self.key = name, key
-        words = set()
-        if attributes:
-            for found in _NAMED.findall(attributes):
-                for value in "".join(found).lower().split():
-                    parts = _NAME_PARTS.findall(value)
-                    words.update(parts[: next((i for i, part in enumerate(parts) if part in MODIFIERS), None)])
-        self.inside = bool(parent and parent.inside)
-        evidence = parent.evidence if parent else 0.0
-        # Whether an element around the text is boilerplate by its kind, and the outermost form around it.
-        self.closed = bool(parent and parent.closed)
-        self.form = (parent.form if parent else 0) or (key if name == "form" else 0)
-        if name in CONTENT_ELEMENTS and not self.inside and not self.closed:
-            # A wrapper's class name says nothing about an article in it.
-            evidence, self.form = 0.0, 0
-        if name in BOILERPLATE_ELEMENTS or (name == "header" and not self.inside):
-            evidence, self.closed = IN_BOILERPLATE, True
-        elif (name not in ("body", "html") and words & BOILERPLATE_WORDS):
-            evidence = IN_BOILERPLATE
-        elif not self.inside and (name in CONTENT_ELEMENTS or words & CONTENT_WORDS):
-            self.inside = True
-            evidence += IN_CONTENT
-        self.evidence = evidence
+    """An element of a page, with what the classifier needs to know of the text inside."""
 
+    __slots__ = ("name", "parent", "holder", "names", "unseen", "words", "holds", "evidence", "inside", "first", "last")
 
-def page_blocks(page: str) -> list[tuple[str, float, int]]:
-    """Blocks of text in page order: the text, its evidence for content, and its parent element."""
-    root = _Element("html", "", None, 0)
-    stack, blocks, text, linked, links, at, count = [root], [], [], 0, 0, 0, 0
-    forms, in_form = [], Counter()
+    def __init__(self, name: str, attributes: str, parent: _Element | None):
+        self.name, self.parent, self.names = name, parent, []
+        self.unseen = parent.unseen if parent else False
+        self.holder = self if parent is None or name not in INLINE and name not in CLOSED_BY_NEXT else parent.holder
+        # Words outside links, headings and articles in it, and its first and last block.
+        self.words, self.holds, self.first, self.last = 0, {name}, None, None
+        self.evidence, self.inside = 0.0, False
+        if attributes and name not in ("html", "body"):
+            for key, *values in _ATTRIBUTE.findall(attributes):
+                key, value = key.lower(), "".join(values)
+                if key in ("class", "id", "role", "itemprop"):
+                    self.names += [_name_words(part) for part in value.split()]
+                elif key == "hidden" or key == "style" and _UNSEEN.search(value):
+                    self.unseen = True
+
+
+def _name_words(name: str) -> set[str]:
+    """The words of one class name that tell what an element is: ``commentList`` gives comment, list and commentlist."""
+    parts = [part.lower() for part in _NAME_PARTS.findall(name)]
+    if parts and parts[0] in TOPICS:
+        return set()
+    parts = parts[: next((i for i, part in enumerate(parts) if part in MODIFIERS), None)]
+    return {*parts, *map("".join, zip(parts, parts[1:], strict=False))}
+
+
+class _Block:
+    __slots__ = ("text", "element", "words", "linked")
+
+    def __init__(self, text: str, element: _Element, linked: float):
+        self.text, self.element, self.linked = text, element, linked
+        self.words = text.count(" ") + 1
+
+
+def _read(page: str) -> tuple[list[_Element], list[_Block]]:
+    """The elements of a page, outer ones first, and its blocks of visible text in page order."""
+    root = _Element("html", "", None)
+    elements, stack, blocks = [root], [root], []
+    text, linked, links, at = [], 0, 0, 0
+    # How many elements of each name are open, and how many were too deep to be kept.
+    opened, deeper = Counter(), Counter()
 
     def close() -> None:
         nonlocal text, linked
         joined = " ".join(html.unescape("".join(text)).split())
         if joined:
-            words = joined.count(" ") + 1
-            share = min(1.0, linked / max(1, sum(map(len, text))))
-            weight = BIAS + stack[-1].evidence + LINKED * share + PER_WORD * min(words, MOST_WORDS)
-            weight += SENTENCE * (joined[-1] in ".!?…\"'”)")
-            holder = next(e for e in reversed(stack) if e.name not in INLINE and e.name not in CLOSED_BY_NEXT or e is root)
-            blocks.append((joined, weight, holder.key))
-            forms.append(stack[-1].form)
-            in_form[forms[-1]] += words
+            blocks.append(_Block(joined, stack[-1], min(1.0, linked / max(1, sum(map(len, text))))))
         text, linked = [], 0
 
     def add(piece: str) -> None:
         nonlocal linked
-        text.append(piece)
-        if links:
-            linked += len(piece)
+        if not stack[-1].unseen:
+            text.append(piece)
+            if links:
+                linked += len(piece)
+
+    def leave(depth: int) -> None:
+        nonlocal links
+        for element in stack[depth:]:
+            opened[element.name] -= 1
+            links -= element.name == "a"
+        del stack[depth:]
 
     for found in _MARKUP.finditer(page):
         if found.start() > at:
@@ -121,32 +157,117 @@ def page_blocks(page: str) -> list[tuple[str, float, int]]:
         name = (found[3] or "").lower()
         if not name:
             continue
-        if name not in INLINE:
+        inline = name in INLINE
+        if not inline:
             close()
         if found[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), 0)
-            # An inline end tag never closes a block around it.
-            if depth and (name not in INLINE or all(e.name in INLINE for e in stack[depth:])):
-                links -= sum(e.name == "a" for e in stack[depth:])
-                del stack[depth:]
+            if deeper[name]:
+                deeper[name] -= 1
+            elif opened[name]:
+                depth = len(stack) - 1
+                # An inline end tag never closes a block around it.
+                while stack[depth].name != name and not (inline and stack[depth].name not in INLINE):
+                    depth -= 1
+                if stack[depth].name == name and depth:
+                    leave(depth)
         elif name not in VOID and not found[4].endswith("/"):
-            closes = CLOSED_BY_NEXT.get(name, "p" if name not in INLINE else "").split()
-            if closes:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name not in INLINE), 0)
+            closes = CLOSED_BY_NEXT.get(name, "" if inline else "p").split()
+            if any(opened[other] for other in closes):
+                depth = len(stack) - 1
+                while depth and stack[depth].name in INLINE:
+                    depth -= 1
                 if depth and stack[depth].name in closes:
-                    links -= sum(e.name == "a" for e in stack[depth:])
-                    del stack[depth:]
-            count += 1
-            stack.append(_Element(name, found[4], stack[-1], count))
+                    leave(depth)
+            if len(stack) > DEEPEST:
+                deeper[name] += 1
+                continue
+            stack.append(_Element(name, found[4], stack[-1]))
+            elements.append(stack[-1])
+            opened[name] += 1
             links += name == "a"
     add(page[at:])
     close()
-    # A form is boilerplate unless it holds most of the page.
-    most = in_form.total() / 2
-    return [
-        (joined, weight + IN_BOILERPLATE * (form > 0 and in_form[form] <= most), holder)
-        for (joined, weight, holder), form in zip(blocks, forms, strict=True)
-    ]
+    return elements, blocks
+
+
+def _judge(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Settle for each element what its kind and name, and those around it, say about the text inside."""
+    for i, block in enumerate(blocks):
+        block.element.words += round(block.words * (1 - block.linked))
+        block.element.first = i if block.element.first is None else block.element.first
+        block.element.last = i
+    for element in reversed(elements[1:]):
+        around = element.parent
+        around.words += element.words
+        around.holds |= element.holds & {"article", "main", "h1"}
+        if element.first is not None:
+            around.first = element.first if around.first is None else min(around.first, element.first)
+            around.last = element.last if around.last is None else max(around.last, element.last)
+    most = elements[0].words / 2
+    for element in elements[1:]:
+        name, around = element.name, element.parent
+        element.evidence, element.inside = around.evidence, around.inside
+        if element.evidence < 0:
+            continue
+        content = sum(not words.isdisjoint(CONTENT_WORDS) and words.isdisjoint(BOILERPLATE_WORDS) for words in element.names)
+        against = any(not words.isdisjoint(BOILERPLATE_WORDS) for words in element.names)
+        comments = any(not words.isdisjoint(COMMENT_WORDS) for words in element.names)
+        header = not element.inside and (
+            name == "header" or any("header" in words and words.isdisjoint(CONTENT_WORDS) for words in element.names)
+        )
+        # What holds the article and most of the page's text is the page, whatever it is called.
+        whole = element.words > most and not element.holds.isdisjoint({"main", "h1"} if comments else {"article", "main", "h1"} - {name})
+        if name == "form":
+            element.evidence = 0.0 if element.words > most else BOILERPLATE_KIND
+        elif (name in BOILERPLATE_ELEMENTS or header) and not whole:
+            element.evidence = BOILERPLATE_KIND
+        elif against and not whole and not (content and (name in CONTENT_ELEMENTS or not comments)):
+            element.evidence = BOILERPLATE_NAME
+        elif not element.inside and (name in CONTENT_ELEMENTS or content):
+            element.inside, element.evidence = True, IN_CONTENT
+
+
+def _comment_blocks(blocks: list[_Block]) -> set[int]:
+    """Blocks that follow a heading such as "3 comments", up to the next heading of its rank or the end of its section."""
+    found: set[int] = set()
+    end = 0
+    for i, block in enumerate(blocks):
+        heading = block.element.name
+        if i < end or not i or heading not in HEADINGS[1:] or not _COMMENTS_BEGIN.fullmatch(block.text):
+            continue
+        section = block.element.parent
+        while section.parent and section.first == section.last:
+            section = section.parent
+        end = i + 1
+        while end <= section.last and blocks[end].element.name not in HEADINGS[: HEADINGS.index(heading) + 1]:
+            end += 1
+        found.update(range(i, end))
+    return found
+
+
+def _is_notice(block: _Block) -> bool:
+    """Whether a block reads like a cookie notice or a copyright line."""
+    if block.words > NOTICE_WORDS:
+        return False
+    return bool(_RIGHTS.search(block.text) or _COOKIES.search(block.text) and _CONSENT.search(block.text))
+
+
+def page_blocks(page: str) -> list[tuple[str, float, int]]:
+    """Blocks of text in page order: the text, its evidence for content, and a number for its parent element."""
+    elements, blocks = _read(page)
+    _judge(elements, blocks)
+    comments = _comment_blocks(blocks)
+    beside = any(block.element.inside and block.element.evidence > 0 for block in blocks)
+    priced = []
+    for i, block in enumerate(blocks):
+        weight = BIAS + block.element.evidence + LINKED * block.linked + PER_WORD * min(block.words, MOST_WORDS)
+        weight += SENTENCE * (block.text[-1] in ".!?…\"'”)")
+        if not block.element.inside:
+            weight += BESIDE_CONTENT * beside + NOTICE * _is_notice(block)
+        if i in comments:
+            weight += BOILERPLATE_KIND
+        priced.append((block.text, weight, id(block.element.holder)))
+    return priced
 
 
 def minimum_cut(weights: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -208,7 +329,9 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     Returns one row per input row: the id, the URL, ``text`` and ``n_chars`` (code points). Null or
     empty HTML and pages without content give an empty text. Malformed markup is read as
-    far as it goes: unclosed elements end with their parent. Rows stay in their partitions.
+    far as it goes: unclosed elements end with their parent, and a tag without an end runs to the end of
+    the page. Text that browsers hide is left out. Repeated rows each give a row; rows stay in
+    their partitions.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

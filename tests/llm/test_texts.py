@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -165,10 +166,59 @@ def test_main_text_of_awkward_pages(spark):
         "<div class=widget><article><p>The harbour opens at nine today.</p></article></div>": "The harbour opens at nine today.",
         "<main><p>The harbour opens at nine today, as it did all summer.</p><form><p>Get our letter every day.</p></form></main>":
         "The harbour opens at nine today, as it did all summer.",
+        "<p>Harbour opening times 2024</p>": "Harbour opening times 2024",
+        "<p title='a > b'>Yes</p><a href=\"x>No</a><p>Still here</p>": "Yes Still here",
+        "<nav><a href=/>Home</a><article><h1>Fish</h1><p>An unclosed menu goes round this article.</p></article>":
+        "Fish An unclosed menu goes round this article.",
     }
     rows = [(i, "u", page, "x") for i, page in enumerate(cases)]
-    got = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
-    assert [(r.text, r.n_chars) for r in sorted(got)] == [(text, len(text)) for text in cases.values()]
+    table = spark.createDataFrame([*rows, rows[5]], "page_id long, url string, html string, text string")
+    got = pages.extract_text(table).collect()
+    texts = [*cases.values()]
+    texts.insert(5, texts[5])
+    assert [(r.text, r.n_chars) for r in sorted(got)] == [(text, len(text)) for text in texts]
+    assert pages.extract_text(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<article class='post hentry category-social tag-cookies'>{}</article>",
+        "<article>{}</article><div class=commentList><p>Loved it, thank you all.</p></div>",
+        "<article>{}</article><div><h3>2 Comments</h3><p>Loved it, thank you all so very much.</p><p>Me too!</p></div>",
+        "<div>We use cookies to improve your experience. <button>Accept</button></div><div>{}</div>",
+        "<div>{}</div><div hidden><p>Nobody sees this sentence.</p></div><p style='display: none'>Nor this one.</p>",
+        "<div id=comments><article><p>Loved it, thank you all.</p></article></div><div class=post>{}</div>",
+        "<div class=related><article><a href=x>Ten fish to try</a></article></div><main>{}</main><p>&copy; 2024 Harbour</p>",
+    ],
+)
+def test_main_text_without_telling_names(around):
+    # Made-up pages around one paragraph.
+    text = "The harbour opens at nine today, as it did all summer."
+    assert pages.main_text(around.format(f"<p>{text}</p>")) == text
+
+
+def test_minimum_cut_equals_trying_all_labels():
+    pick = random.Random(12)
+    for _ in range(150):
+        n = pick.randint(1, 8)
+        weights = [pick.uniform(-3, 3) for _ in range(n)]
+        edges = [(*pick.sample(range(n), 2), pick.uniform(0, 2)) for _ in range(pick.randint(0, 12)) if n > 1]
+
+        def cost(labels: list[bool], weights=weights, edges=edges) -> float:
+            against = sum(abs(w) for w, kept in zip(weights, labels, strict=True) if (w > 0) != kept)
+            return against + sum(c for a, b, c in edges if labels[a] != labels[b])
+
+        least = min(cost([bool(bits >> i & 1) for i in range(n)]) for bits in range(1 << n))
+        assert abs(cost(pages.minimum_cut(weights, edges)) - least) < 1e-6
+
+
+@pytest.mark.parametrize("broken", ['<a "', "<a x='", "<! ", "<script ", "</script ", "<svg ", "<div>", "</b>", "= "])
+def test_broken_pages_are_read_once(broken):
+    # A tag that is never closed, over and over: reading on from each of them would take hours.
+    start = time.process_time()
+    pages.main_text("<p>Text</p>" + broken * ((1 << 20) // len(broken)))
+    assert time.process_time() - start < 10
 
 
 @pytest.mark.parametrize(
