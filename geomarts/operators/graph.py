@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geomarts.operators.skew import with_group_value
 from geomarts.session import materialize, release, written_mark
 
 
@@ -17,16 +18,15 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a vertex to the smallest vertex around it."""
-    both = _both_ways(edges)
-    lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    known = with_group_value(_both_ways(edges), "u", "v", F.min("v"), F.min, "m")
+    return known.where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a vertex and its smaller neighbours to the smallest of them (edges have u > v)."""
-    lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = edges.join(lowest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct()
+    known = with_group_value(edges, "u", "v", F.min("v"), F.min, "m")
+    # The edge to the smallest neighbour stays as it is; the other neighbours move to that one.
+    return known.select(F.when(F.col("v") > F.col("m"), F.col("v")).otherwise(F.col("u")).alias("u"), F.col("m").alias("v")).distinct()
 
 
 def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -36,7 +36,8 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
     smallest vertex by a constant factor, so the number of rounds grows with
     the logarithm of the longest chain. It stops when a round leaves the edge
     table as it was. Each round is written to the shared folder (a lost
-    executor costs one round) and the round before it is deleted. Rows with a
+    executor costs one round) and the round before it is deleted. The neighbours of
+    one vertex are spread over many tasks, so a component may hold most of the graph. Rows with a
     null end and self-loops are ignored. Returns ``vertex`` and ``root``; the
     smallest vertex of a component maps to itself.
     """
@@ -70,7 +71,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots = component_roots(edges, "user_a", "user_b")
     alone = alone.distinct().join(roots, "vertex", "left_anti").select("vertex", F.col("vertex").alias("root"))
     labels = roots.unionByName(alone)
-    sizes = labels.groupBy("root").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "root").select(
+    sized = with_group_value(labels, "root", "vertex", F.count(F.lit(1)), F.sum, "component_size")
+    return sized.select(
         F.col("vertex").alias("user_id"), F.col("root").alias("component_id"), "component_size"
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from geomarts.operators.clustering import activity_hotspots
 from geomarts.operators.graph import connected_components
 from geomarts.operators.proximity import balanced_join
+from geomarts.operators.skew import with_group_value
 from geomarts.plans import queries as q
 from geomarts.plans.tables import LANDING, table_path
 from geomarts.session import scratch_path
@@ -73,6 +74,23 @@ def test_long_chains_settle(spark):
         assert [tuple(g) for g in groups] == [(1, n)]
 
 
+def test_a_hub_is_spread_over_tasks(spark):
+    # One vertex linked to all others: its rows must not meet in one task.
+    hub = spark.range(1, 50_001).select(F.lit(0).cast("long").alias("k"), F.col("id").alias("v"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = with_group_value(hub, "k", "v", F.count(F.lit(1)), F.sum, "n")
+        tasks = found.groupBy(F.spark_partition_id().alias("task"), "n").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(t["count"] for t in tasks) == 50_000 and {t.n for t in tasks} == {50_000}
+    assert len(tasks) == 8 and max(t["count"] for t in tasks) < 12_500
+    groups = connected_components(hub.select(F.col("k").alias("user_a"), F.col("v").alias("user_b")))
+    assert [tuple(r) for r in groups.groupBy("component_id", "component_size").count().collect()] == [(0, 50_001, 50_001)]
+
+
 def test_one_sided_hot_key_is_cut(spark):
     left = spark.createDataFrame([(1, 5)], "k int, a int")
     right = spark.range(100_000).select(F.lit(1).alias("k"), F.col("id").alias("b"))
