@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from geomarts.llm.batches import pieces, runs
 from geomarts.llm.shingles import bin_minima, mix, shingle_sets, sketches
 from geomarts.operators.graph import component_roots
+from geomarts.operators.skew import look_up
 from geomarts.session import materialize
 
 BINS = 200
@@ -165,6 +166,6 @@ def near_duplicates(
         "digest", F.coalesce("root", "first").alias("root")
     )
     component = F.coalesce("root", "doc_id")
-    return known.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left").select(
+    return look_up(known.select("doc_id", "n_shingles", "digest"), groups, ["digest"], "doc_id").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geomarts.operators.skew import look_up
+
 # Hex digits of the digest that the join compares before the full digest.
 PREFIX_DIGITS = 8
 
@@ -95,6 +97,6 @@ def judge_urls(
     fits = expressions.join(hashed, "short").where("digest = rule_digest")
     order = F.struct((-F.length("rule")).alias("length"), F.col("rule"), F.col("verdict"))
     best = fits.groupBy("host", "path").agg(F.min(order).alias("best"))
-    return parts.join(best, ["host", "path"], "left").select(
+    return look_up(parts, best, ["host", "path"], id_col).select(
         id_col, "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict")
     )
