@@ -15,14 +15,18 @@ from geomarts.operators import mobility as mob
 from geomarts.operators import placement as plc
 from geomarts.operators import social as soc
 from geomarts.operators import zones as zn
+from geomarts.operators.campaigns import channel_campaigns
+from geomarts.operators.density import density_map
 from geomarts.operators.encounters import encounters, sightings
 from geomarts.operators.forecast import forecast
 from geomarts.operators.influence import influence, likes
+from geomarts.operators.outcomes import recommendation_outcomes
 from geomarts.operators.recommendations import recommend_channels
 from geomarts.operators.segments import audience_segments
 from geomarts.plans import statements as sql
 from geomarts.plans import tables as tb
 from geomarts.session import materialize, spread
+from geomarts.sources.events import window_bounds
 
 
 def user_encounters_report(
@@ -75,6 +79,30 @@ def implausible_moves_report(spark: SparkSession, data_dir: str, max_kmh: float
     return mob.implausible_moves(placed.where("city_id IS NOT NULL"), max_kmh)
 
 
+def anonymous_density_map_report(
+    spark: SparkSession, data_dir: str, min_users: int = 20, finest_level: int = 15
+) -> DataFrame:
+    """Where users are active, in the smallest map cells that hold at least ``min_users`` of them."""
+    return density_map(tb.events(spark, data_dir), min_users, finest_level)
+
+
+def plan_channel_campaigns_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` channels that together reach most users of each city."""
+    layer = tb.EventLayer.whole_log(spark, data_dir)
+    residents = mob.actual_city(layer.located).select("user_id", F.col("act_city").alias("zone_id"))
+    return channel_campaigns(materialize(residents, "residents"), soc.subscriptions(layer.placed), k)
+
+
+def friend_recommendation_outcomes_report(
+    spark: SparkSession, data_dir: str, end_date: dt.date = dt.date(2025, 3, 31), days: int = 30,
+    follow_days: int = 30, limits_km: tuple[float, ...] = (1, 5, 25, 100),
+) -> DataFrame:
+    """How many possible recommendations of a past day led to messages, by the distance between the two users."""
+    events = materialize(tb.events(spark, data_dir), "canonical-events")
+    window = events.where(F.col("date").between(*map(F.lit, window_bounds(end_date, days))))
+    return recommendation_outcomes(window, events, tb.cities(spark, data_dir), end_date, follow_days, limits_km)
+
+
 _SIGHTINGS = """
 seen AS (
   SELECT DISTINCT user_id, ts, lat, lon FROM canon
@@ -139,3 +167,81 @@ moves AS (
 SELECT user_id, p_ts AS from_ts, p_city AS from_city, ts AS to_ts, lat AS to_lat, lon AS to_lon, city_name AS to_city,
        km AS distance_km, CASE WHEN hours > 0 THEN km / hours END AS speed_kmh
 FROM moves WHERE hours = 0 OR km > 1000 * hours"""
+
+
+
+def _density_levels(finest: int = 15, min_users: int = 20) -> str:
+    """Levels of the density map, finest first: ``t<n>`` are the cells shown, ``r<n>`` the sightings left for level n."""
+    steps = [f"""
+r{finest} AS MATERIALIZED (
+  SELECT user_id, CAST(least(floor((lat + 90) * {2**finest} / 180), {2**finest - 1}) AS BIGINT) AS a,
+         CAST(least(floor((lon + 180) * {2**finest} / 360), {2**finest - 1}) AS BIGINT) AS o
+  FROM (SELECT DISTINCT user_id, ts, lat, lon FROM canon
+        WHERE user_id IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180)
+)"""]
+    for n in range(finest, -1, -1):
+        steps.append(f"""
+t{n} AS MATERIALIZED (
+  SELECT {n} AS level, a AS lat_band, o AS lon_band, a * 180.0::DOUBLE / {2**n} - 90 AS south, o * 360.0::DOUBLE / {2**n} - 180 AS west,
+         count(DISTINCT user_id) AS users, count(*) AS sightings
+  FROM r{n} GROUP BY a, o HAVING count(DISTINCT user_id) >= {min_users}
+)""")
+        if n:
+            steps.append(f"r{n - 1} AS MATERIALIZED (SELECT user_id, a // 2 AS a, o // 2 AS o FROM r{n} ANTI JOIN t{n} ON a = lat_band AND o = lon_band)")
+    return ",".join(steps)
+
+
+ANONYMOUS_DENSITY_MAP_SQL = sql.with_ctes(*sql.BASE_CTES) + "," + _density_levels() + "\n" + " UNION ALL ".join(f"SELECT * FROM t{n}" for n in range(16))
+
+
+def _campaign_steps(k: int = 10) -> str:
+    """Steps of the channel choice: ``c<n>`` is each city's n-th channel, ``m<n>`` the members not reached by then."""
+    steps = []
+    for n in range(1, k + 1):
+        steps.append(f"""
+c{n} AS MATERIALIZED (
+  SELECT zone_id, {n} AS step, channel, added FROM (
+    SELECT zone_id, channel, count(*) AS added, row_number() OVER (PARTITION BY zone_id ORDER BY count(*) DESC, channel) AS place
+    FROM m{n - 1} GROUP BY zone_id, channel)
+  WHERE place = 1
+),
+m{n} AS MATERIALIZED (
+  SELECT * FROM m{n - 1} WHERE user_id NOT IN (SELECT user_id FROM m{n - 1} JOIN c{n} USING (zone_id, channel))
+)""")
+    return ",".join(steps)
+
+
+PLAN_CHANNEL_CAMPAIGNS_SQL = sql.with_ctes(*sql.VISIT_CTES) + """,
+m0 AS MATERIALIZED (
+  SELECT DISTINCT a.user_id, a.act_city AS zone_id, c.channel FROM actual a JOIN canon c USING (user_id)
+  WHERE c.event_type = 'subscription' AND c.channel IS NOT NULL
+),""" + _campaign_steps() + """,
+chosen AS (""" + " UNION ALL ".join(f"SELECT * FROM c{n}" for n in range(1, 11)) + """)
+SELECT zone_id, step, channel, (SELECT count(*) FROM m0 WHERE m0.zone_id = c.zone_id AND m0.channel = c.channel) AS subscribers,
+       added, sum(added) OVER w AS reached,
+       sum(added) OVER w / (SELECT count(*) FROM actual WHERE act_city = c.zone_id) AS reach
+FROM chosen c WINDOW w AS (PARTITION BY zone_id ORDER BY step)"""
+
+FRIEND_RECOMMENDATION_OUTCOMES_SQL = (
+    # The pairs come from the 30 day partitions up to 2025-03-31, what became of them from the whole log.
+    sql.with_ctes(*sql.BASE_CTES).replace("canon AS (", "whole AS (")
+    + """,
+canon AS (SELECT * FROM whole WHERE date BETWEEN DATE '2025-03-02' AND DATE '2025-03-31'),"""
+    + ",".join((sql.CONTACTS_CTE, sql.POSITIONS_CTE, sql.PAIR_POSITIONS_CTE))
+    + """,
+written AS (
+  SELECT DISTINCT least(user_id, message_to) AS user_left, greatest(user_id, message_to) AS user_right, day <= DATE '2025-03-31' AS before
+  FROM whole WHERE event_type = 'message' AND user_id <> message_to AND day <= DATE '2025-04-30'
+),
+judged AS (
+  SELECT CASE WHEN distance_km <= 1 THEN 1.0 WHEN distance_km <= 5 THEN 5.0 WHEN distance_km <= 25 THEN 25.0
+              WHEN distance_km <= 100 THEN 100.0 END AS limit_km,
+         EXISTS (SELECT 1 FROM written w WHERE NOT before AND w.user_left = p.user_left AND w.user_right = p.user_right) AS met
+  FROM pp p WHERE p.user_left < p.user_right AND left_lat IS NOT NULL AND right_lat IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM written w WHERE before AND w.user_left = p.user_left AND w.user_right = p.user_right)
+)
+SELECT l.limit_km::DOUBLE AS limit_km, count(met) AS pairs, count(*) FILTER (met) AS contacted,
+       count(*) FILTER (met) / nullif(count(met), 0) AS contact_rate
+FROM (VALUES (1.0), (5.0), (25.0), (100.0), (NULL)) l(limit_km) LEFT JOIN judged j ON j.limit_km IS NOT DISTINCT FROM l.limit_km
+GROUP BY l.limit_km"""
+)

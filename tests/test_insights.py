@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from geomarts.functions.parse import decimal_comma, event_time, whole_number
+from geomarts.operators.campaigns import channel_campaigns
+from geomarts.operators.density import density_map
 from geomarts.operators.encounters import encounters
 from geomarts.operators.forecast import forecast
 from geomarts.operators.influence import influence
@@ -116,3 +118,24 @@ def test_text_ending_in_a_line_break_is_no_number_or_time(spark):
         decimal_comma(F.lit("12,5\n")), decimal_comma(F.lit("12,5")), whole_number(F.lit(" 7\n")),
     ).first()
     assert row[0] is None and row[1] == dt.datetime(2025, 1, 1) and row[2] is None and row[3] == 12.5 and row[4] == 7
+
+
+def test_density_cells_on_dividing_lines(spark):
+    start = dt.datetime(2025, 3, 1)
+    # Level 1 has one line at latitude 0 and one at longitude 0; the smallest step south of it is still south.
+    spots = [(0.0, 0.0)] * 3 + [(-5e-324, 0.0)] * 2 + [(90.0, 180.0)] * 2 + [(-90.0, -180.0), (91.0, 0.0), (None, 0.0), (float("nan"), 0.0)]
+    rows = [(user, start, lat, lon) for user, (lat, lon) in enumerate(spots)]
+    seen = spark.createDataFrame([*rows, rows[0], (None, start, 0.0, 0.0)], SEEN)
+    got = {tuple(r) for r in density_map(seen, min_users=2, finest_level=1).collect()}
+    # The lone user in the south-west stays hidden at level 0, too.
+    assert got == {(1, 1, 1, 0.0, 0.0, 5, 5), (1, 0, 1, -90.0, 0.0, 2, 2)}
+    assert density_map(seen.limit(0)).count() == 0
+
+
+def test_campaigns_count_each_user_once(spark):
+    residents = spark.createDataFrame([(u, "East" if u < 8 else "West") for u in range(10)], "user_id long, zone_id string")
+    # Channel 1 has users 0 to 4, channel 2 users 1 to 4, channels 3 and 4 user 5 each.
+    subs = spark.createDataFrame([(1, u) for u in range(5)] + [(2, u) for u in range(1, 5)] + [(3, 5), (4, 5)], "channel long, user_id long")
+    got = sorted(map(tuple, channel_campaigns(residents, subs).collect()))
+    assert got == [("East", 1, 1, 5, 5, 5, 5 / 8), ("East", 2, 3, 1, 1, 6, 6 / 8)]
+    assert channel_campaigns(residents, subs.limit(0)).count() == 0

@@ -72,6 +72,9 @@ CASES = {
     "recommend_channels": (ins.recommend_channels_report, ins.RECOMMEND_CHANNELS_SQL),
     "registration_retention": (ins.registration_retention_report, ins.REGISTRATION_RETENTION_SQL),
     "implausible_moves": (ins.implausible_moves_report, ins.IMPLAUSIBLE_MOVES_SQL),
+    "anonymous_density_map": (ins.anonymous_density_map_report, ins.ANONYMOUS_DENSITY_MAP_SQL),
+    "plan_channel_campaigns": (ins.plan_channel_campaigns_report, ins.PLAN_CHANNEL_CAMPAIGNS_SQL),
+    "friend_recommendation_outcomes": (ins.friend_recommendation_outcomes_report, ins.FRIEND_RECOMMENDATION_OUTCOMES_SQL),
     "next_city_model": (q.next_city_model_report, sql.NEXT_CITY_MODEL_SQL),
     "recommendation_zone_summary": (
         q.recommendation_zone_summary_report,
