@@ -54,7 +54,7 @@ def _typed(raw: DataFrame, rule: str = "coalesce") -> DataFrame:
     )
 
 
-def _canonical_select(typed: DataFrame) -> DataFrame:
+def _canonical_select(typed: DataFrame, *more: Column) -> DataFrame:
     e = F.col("event")
     return typed.select(
         F.col("event_type"),
@@ -67,6 +67,7 @@ def _canonical_select(typed: DataFrame) -> DataFrame:
         F.col("lat").cast("double").alias("lat"),
         F.col("lon").cast("double").alias("lon"),
         F.col("date"),
+        *more,
     )
 
 
@@ -84,6 +85,12 @@ def canonical_events(raw: DataFrame, rule: str = "coalesce") -> DataFrame:
     return _canonical_select(typed.where(F.col("_reason").isNull()))
 
 
+def message_texts(raw: DataFrame) -> DataFrame:
+    """The canonical messages with their text as ``message``, which other jobs don't read."""
+    typed = _typed(require_event_columns(raw)).where(F.col("_reason").isNull() & (F.col("event_type") == "message"))
+    return _canonical_select(typed, F.col("event")["message"].alias("message"))
+
+
 def quarantined_events(raw: DataFrame, rule: str = "coalesce") -> DataFrame:
     """The raw rows :func:`canonical_events` leaves out, unchanged, with a ``reason``.
 

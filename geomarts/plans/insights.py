@@ -16,6 +16,8 @@ from geomarts.operators import placement as plc
 from geomarts.operators import social as soc
 from geomarts.operators import zones as zn
 from geomarts.operators.campaigns import channel_campaigns
+from geomarts.operators.canonical import message_texts
+from geomarts.operators.communities import communities
 from geomarts.operators.density import density_map
 from geomarts.operators.encounters import encounters, sightings
 from geomarts.operators.forecast import forecast
@@ -23,6 +25,8 @@ from geomarts.operators.influence import influence, likes
 from geomarts.operators.outcomes import recommendation_outcomes
 from geomarts.operators.recommendations import recommend_channels
 from geomarts.operators.segments import audience_segments
+from geomarts.operators.silence import silence_chances
+from geomarts.operators.trends import trending_words, weekly_words
 from geomarts.plans import statements as sql
 from geomarts.plans import tables as tb
 from geomarts.session import materialize, spread
@@ -103,6 +107,33 @@ def friend_recommendation_outcomes_report(
     return recommendation_outcomes(window, events, tb.cities(spark, data_dir), end_date, follow_days, limits_km)
 
 
+def contact_communities_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by community: groups who mostly message each other."""
+    pairs = soc.contact_pairs(tb.events(spark, data_dir)).withColumn("weight", F.col("a_to_b") + F.col("b_to_a"))
+    return communities(pairs.where("weight > 0"))
+
+
+def predict_silent_users_report(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, horizon_days: int = 14
+) -> DataFrame:
+    """Each user's chance of no event in the two weeks after ``as_of`` (default: two weeks before the log's end), and what happened."""
+    events = tb.events(spark, data_dir).where("user_id IS NOT NULL").groupBy("user_id", "day")
+    days = materialize(events.agg(F.count_distinct("ts").alias("events")), "active-days")
+    latest = days.agg(F.max("day")).first()[0]
+    as_of = as_of or (latest or dt.date.today()) - dt.timedelta(days=horizon_days)
+    until = as_of + dt.timedelta(days=horizon_days)
+    back = days.where((F.col("day") > F.lit(as_of)) & (F.col("day") <= F.lit(until))).select("user_id").distinct()
+    chances = silence_chances(days, as_of, horizon_days).join(back.withColumn("active", F.lit(True)), "user_id", "left")
+    went_silent = F.when(F.lit(latest is not None and until <= latest), F.col("active").isNull())
+    return chances.select("user_id", "last_day", "p_silent", went_silent.alias("went_silent"))
+
+
+def trending_city_words_report(spark: SparkSession, data_dir: str, k: int = 10, min_users: int = 5) -> DataFrame:
+    """The ``k`` words per city and week that more people use than in the four weeks before."""
+    placed = plc.nearest_city(message_texts(spread(tb.raw_events(spark, data_dir))), tb.cities(spark, data_dir))
+    return trending_words(materialize(weekly_words(placed), "weekly-words"), k, min_users)
+
+
 _SIGHTINGS = """
 seen AS (
   SELECT DISTINCT user_id, ts, lat, lon FROM canon
@@ -245,3 +276,29 @@ SELECT l.limit_km::DOUBLE AS limit_km, count(met) AS pairs, count(*) FILTER (met
 FROM (VALUES (1.0), (5.0), (25.0), (100.0), (NULL)) l(limit_km) LEFT JOIN judged j ON j.limit_km IS NOT DISTINCT FROM l.limit_km
 GROUP BY l.limit_km"""
 )
+
+TRENDING_CITY_WORDS_SQL = (
+    sql.with_ctes(*sql.BASE_CTES, sql.PLACED_CTE).replace("lat, lon, date\n", "lat, lon, date, struct_extract(event, 'message') AS message\n", 1)
+    + r""",
+words AS (
+  SELECT DISTINCT week, zone_id, user_id, nfc_normalize(lower(word)) AS word FROM (
+    SELECT date_trunc('week', day)::DATE AS week, city_name AS zone_id, user_id, unnest(regexp_extract_all(message, '[\p{L}\p{M}\p{Nd}]+')) AS word
+    FROM placed WHERE event_type = 'message' AND user_id IS NOT NULL AND city_id IS NOT NULL)
+),
+senders AS (SELECT week, zone_id, count(DISTINCT user_id) AS n FROM words GROUP BY ALL),
+users AS (SELECT week, zone_id, word, count(*) AS n FROM words GROUP BY ALL),
+compared AS (
+  SELECT u.week, u.zone_id, u.word, u.n AS users, s.n AS senders,
+         coalesce((SELECT sum(o.n) FROM users o WHERE o.zone_id = u.zone_id AND o.word = u.word AND o.week BETWEEN u.week - 28 AND u.week - 7), 0)::BIGINT AS users_before,
+         (SELECT sum(o.n) FROM senders o WHERE o.zone_id = u.zone_id AND o.week BETWEEN u.week - 28 AND u.week - 7)::BIGINT AS senders_before
+  FROM users u JOIN senders s USING (week, zone_id) WHERE u.n >= 5
+),
+scored AS (
+  SELECT *, (users / senders - users_before / senders_before) / sqrt(a * (1 - a) * (1 / senders + 1 / senders_before)) AS score
+  FROM (SELECT *, (users + users_before) / (senders + senders_before) AS a FROM compared WHERE senders_before > 0)
+  WHERE users / senders > users_before / senders_before
+)
+SELECT week, zone_id, rank, word, users, users_before, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY week, zone_id ORDER BY round(score, 8) DESC, word) AS rank FROM scored)
+WHERE rank <= 10"""
+)

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.parse import decimal_comma, event_time, whole_number
 from geomarts.operators.campaigns import channel_campaigns
+from geomarts.operators.communities import communities
 from geomarts.operators.density import density_map
 from geomarts.operators.encounters import encounters
 from geomarts.operators.forecast import forecast
 from geomarts.operators.influence import influence
 from geomarts.operators.segments import audience_segments
+from geomarts.operators.silence import silence_chances
+from geomarts.operators.trends import trending_words, weekly_words
 
 SEEN = "user_id long, ts timestamp_ntz, lat double, lon double"
 
@@ -139,3 +142,82 @@ def test_campaigns_count_each_user_once(spark):
     got = sorted(map(tuple, channel_campaigns(residents, subs).collect()))
     assert got == [("East", 1, 1, 5, 5, 5, 5 / 8), ("East", 2, 3, 1, 1, 6, 6 / 8)]
     assert channel_campaigns(residents, subs.limit(0)).count() == 0
+
+
+def _components(users, pairs) -> dict[int, int]:
+    group = {u: u for u in users}
+    for _ in users:
+        for a, b in pairs:
+            group[a] = group[b] = min(group[a], group[b])
+    return group
+
+
+def _modularity(group: dict, edges: list) -> tuple[float, float]:
+    """Modularity of a division, and the most that merging two of its groups adds to it."""
+    total, inside, ends, between = sum(e[2] for e in edges), 0, {}, {}
+    for a, b, weight in edges:
+        a, b = sorted((group[a], group[b]))
+        ends[a], ends[b] = ends.get(a, 0) + weight, ends.get(b, 0) + weight if a != b else ends.get(a, 0) + 2 * weight
+        inside += weight * (a == b)
+        between[a, b] = between.get((a, b), 0) + weight * (a != b)
+    best = max(w / total - ends[a] * ends[b] / (2 * total**2) for (a, b), w in between.items())
+    return inside / total - sum((d / (2 * total)) ** 2 for d in ends.values()), best
+
+
+def test_communities_are_connected_and_none_should_merge(spark):
+    pick = random.Random(11)
+    # Twelve circles of ten users, links between them, and user 0 who writes to everyone.
+    weights = {(0, u): 1 for u in range(1, 121)}
+    for _ in range(500):
+        a = pick.randrange(1, 121)
+        b = (a - 1) // 10 * 10 + pick.randint(1, 10) if pick.random() < 0.85 else pick.randrange(1, 121)
+        if a != b:
+            weights[min(a, b), max(a, b)] = pick.randint(1, 6)
+    edges = [(a, b, w) for (a, b), w in weights.items()]
+    rows = communities(spark.createDataFrame(edges, "user_a long, user_b long, weight long")).collect()
+    group = {r.user_id: r.community_id for r in rows}
+    assert len(rows) == 121 and sorted(group) == list(range(121))
+    assert all(r.community_size == list(group.values()).count(r.community_id) for r in rows)
+    assert group == _components(group, [(a, b) for a, b, _ in edges if group[a] == group[b]])
+
+    closest = {}
+    for a, b, weight in edges:
+        for u, v in ((a, b), (b, a)):
+            closest[u] = max(closest.get(u, (0, 0)), (weight, -v))
+    simple = _components(group, [(u, -v) for u, (_, v) in closest.items()])
+    quality, gain = _modularity(group, edges)
+    assert gain <= 1e-9 and quality >= _modularity(simple, edges)[0] - 1e-9
+    assert communities(spark.createDataFrame([], "user_a long, user_b long, weight long")).count() == 0
+
+
+def test_silence_is_foreseen_from_the_past_alone(spark):
+    pick = np.random.default_rng(8)
+    first, rows = dt.date(2025, 1, 1), []
+    for user in range(400):
+        rate = pick.choice([0.05, 0.2, 1.0])
+        rows += [(user, first + dt.timedelta(days=day), int(n)) for day, n in enumerate(pick.poisson(rate, 80)) if n]
+    active, as_of = spark.createDataFrame(rows, "user_id long, day date, events long"), first + dt.timedelta(days=65)
+    got = {r.user_id: r for r in silence_chances(active, as_of).collect()}
+    assert got == {r.user_id: r for r in silence_chances(active.where(F.col("day") <= F.lit(as_of)), as_of).collect()}
+    seen = {u: max(d for v, d, _ in rows if v == u and d <= as_of) for u in {v for v, d, _ in rows if d <= as_of}}
+    assert {u: r.last_day for u, r in got.items()} == seen
+    back = {u for u, d, _ in rows if d > as_of}
+    silent = np.array([u not in back for u in got], float)
+    chance = np.array([r.p_silent for r in got.values()])
+    assert ((chance - silent) ** 2).mean() < 0.7 * silent.var()
+    # On the first day nothing has been learned yet.
+    assert {r.p_silent for r in silence_chances(active, first).collect()} == {0.5}
+    assert silence_chances(active.limit(0), as_of).count() == 0
+
+
+def test_trending_words_compare_composed_lower_case_words(spark):
+    # Made-up messages: ten users a week; the accent of the second spelling is a character of its own.
+    weeks = [dt.date(2025, 3, 3), dt.date(2025, 3, 10)]
+    rows = [(u, weeks[0], 1, "East", "hello caf\u00e9" if u == 0 else "hello") for u in range(10)]
+    rows += [(u, weeks[1], 1, "East", "Hello, CAF\u00c9!" if u % 2 else "hello-cafe\u0301 cafe\u0301") for u in range(10)]
+    rows += [rows[-1], (3, weeks[1], None, None, "lost"), (None, weeks[1], 1, "East", "nobody"), (4, weeks[1], 1, "East", None)]
+    messages = spark.createDataFrame(rows, "user_id long, day date, city_id long, city_name string, message string")
+    got = trending_words(weekly_words(messages)).collect()
+    assert [tuple(r)[:6] for r in got] == [(weeks[1], "East", 1, "caf\u00e9", 10, 1)]
+    assert abs(got[0].score - 0.9 / math.sqrt(0.55 * 0.45 * 0.2)) < 1e-12
+    assert trending_words(weekly_words(messages.limit(0))).count() == 0

@@ -75,6 +75,7 @@ CASES = {
     "anonymous_density_map": (ins.anonymous_density_map_report, ins.ANONYMOUS_DENSITY_MAP_SQL),
     "plan_channel_campaigns": (ins.plan_channel_campaigns_report, ins.PLAN_CHANNEL_CAMPAIGNS_SQL),
     "friend_recommendation_outcomes": (ins.friend_recommendation_outcomes_report, ins.FRIEND_RECOMMENDATION_OUTCOMES_SQL),
+    "trending_city_words": (ins.trending_city_words_report, ins.TRENDING_CITY_WORDS_SQL),
     "next_city_model": (q.next_city_model_report, sql.NEXT_CITY_MODEL_SQL),
     "recommendation_zone_summary": (
         q.recommendation_zone_summary_report,
