@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geomarts.operators.social import co_subscriber_pairs, contacts, last_position, pair_positions, subscriptions, without_contacts
+from geomarts.operators.pairing import CELL
+from geomarts.operators.social import celled_pairs, contacts, last_position, pair_positions, subscriptions, without_contacts
 
 
 def recommendation_outcomes(
@@ -32,13 +33,15 @@ def recommendation_outcomes(
     positions = last_position(window, cities)
     placed = subscriptions(window).join(positions.select("user_id"), "user_id", "left_semi")
     known = contacts(window).unionByName(contacts(events.where(F.col("day") <= F.lit(end_date)))).distinct()
-    pairs = pair_positions(without_contacts(co_subscriber_pairs(placed), known), positions)
+    pairs, cells = celled_pairs(placed)
+    pairs = pair_positions(without_contacts(pairs, known, cells), positions, cells)
 
     after = F.col("day").between(F.lit(end_date + dt.timedelta(days=1)), F.lit(end_date + dt.timedelta(days=follow_days)))
     met = contacts(events.where(after)).select(F.col("user_a").alias("user_left"), F.col("user_b").alias("user_right"), F.lit(1).alias("met"))
+    met = cells.by_pair(met, "user_left", "user_right").hint("shuffle_hash")
     limits = sorted({float(limit) for limit in limits_km})
     limit = F.coalesce(*[F.when(F.col("distance_km") <= km, F.lit(km)) for km in limits], F.lit(None).cast("double"))
-    counts = pairs.join(met, ["user_left", "user_right"], "left").groupBy(limit.alias("limit")).agg(
+    counts = pairs.join(met, [CELL, "user_left", "user_right"], "left").groupBy(limit.alias("limit")).agg(
         F.count(F.lit(1)).alias("pairs"), F.count("met").alias("contacted")
     )
     rows = events.sparkSession.createDataFrame([(km,) for km in (*limits, None)], "limit_km double")
