@@ -125,7 +125,7 @@ def stream_hourly_zone_activity(
 
 
 def stream_message_dedup(
-    spark: SparkSession, landing_folder: str, out: str, checkpoint: str, files_per_batch: int = 1,
+    spark: SparkSession, landing_folder: str, out: str, checkpoint: str, files_per_batch: int | None = None,
     resend_window: dt.timedelta = RESEND_WINDOW,
 ) -> DataFrame:
     """Pass each landed message on once: the copy received first; later copies are dropped.
