@@ -101,7 +101,7 @@ def stream_contact_pairs(
 
 def stream_hourly_zone_activity(
     spark: SparkSession, landing_folder: str, cities: DataFrame, out: str, checkpoint: str,
-    files_per_batch: int = 1, lateness: str = LATENESS,
+    files_per_batch: int | None = None, lateness: str = LATENESS,
 ) -> DataFrame:
     """Landed events per city, UTC hour and type, as deliveries arrive.
 
