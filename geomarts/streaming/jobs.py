@@ -164,7 +164,7 @@ def stream_message_dedup(
 
 
 def stream_stage_events(
-    spark: SparkSession, landing_folder: str, out: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, landing_folder: str, out: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append every landing row, unchanged, to a date-partitioned table, exactly once.
 
