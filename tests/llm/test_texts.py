@@ -7,6 +7,7 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from geomarts.llm import bpe, chats, mixing, near_text, pages, queries, templates, toxicity, urls
@@ -253,3 +254,19 @@ def test_toxicity_on_held_out_texts():
     found = toxicity.Scorer(model).score([*texts[600:], None, ""]) >= toxicity.THRESHOLD
     assert sum(a == b for a, b in zip(found, labels[600:], strict=False)) >= 290
     assert not found[-2:].any()
+
+
+@pytest.mark.parametrize("task_texts", [2000, 40])
+def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch, task_texts):
+    # Made-up texts in which one invented stem marks toxicity; it comes after 20,000 other characters.
+    monkeypatch.setattr(toxicity, "TASK_TEXTS", task_texts)
+    filler, pick = f"{'otherwiseunremarkable' * 8} " * 150, random.Random(8)
+    rows = []
+    for i in range(600):
+        stem = "zorgu" if i % 3 == 0 else "mintar"
+        rows.append((i, f"{filler} {stem}{''.join(pick.choices('aeiou', k=3))}", "xx", int(i % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    assert min(len(row[1]) for row in rows) > 20_000
+    model = toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic"), F.col("doc_id") < 400)
+    scored = toxicity.score_texts(docs.where("doc_id >= 400"), model).collect()
+    assert sum((row.score >= toxicity.THRESHOLD) == bool(row.toxic) for row in scored) >= 195
