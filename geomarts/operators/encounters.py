@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import haversine_km, unit_xyz_km
-from geomarts.operators.proximity import SLICE_ROWS, balanced_join
+from geomarts.operators.proximity import SLICE_ROWS, balanced_join, in_cells, in_near_cells
 
 
 def sightings(events: DataFrame) -> DataFrame:
@@ -33,9 +33,9 @@ def encounters(
 
     Space and time are cut into cells twice as wide as the limits. Whatever lies within the
     limits of a sighting is in its own cell or, along each axis, in the neighbour on the side
-    it lies on. One side of the join is copied to these 16 cells, the other stays in its own,
-    so every meeting is found once, whatever midnight, border or meridian lies between.
-    Crowded cells are split over several tasks.
+    it lies on. One side of the join is copied to those of these 16 cells that aren't before its
+    own, the other stays in its own, so every meeting is found once, whatever midnight, border or
+    meridian lies between. Crowded cells are split over several tasks.
     """
     # A hair wider than the limits, so rounding can't put a cell's edge between two sightings.
     width = 2 * max(float(radius_km), 1e-3) * (1 + 1e-9)
@@ -44,22 +44,22 @@ def encounters(
     cells = ["_x", "_y", "_z", "_t"]
     at = seen.select("user_id", "ts", "lat", "lon", *[axis.alias(name) for axis, name in zip(axes, cells, strict=True)])
 
-    sides = ("user", "ts", "lat", "lon")
-    columns = (F.col("user_id"), F.col("ts"), F.col("lat"), F.col("lon"))
-    left = at.select(*[c.alias(f"left_{n}") for c, n in zip(columns, sides)], *[F.floor(c).alias(c) for c in cells])
-    right = at.select(*[c.alias(f"right_{n}") for c, n in zip(columns, sides)], *cells)
-    for cell in cells:
-        own = F.floor(cell)
-        beside = own + F.when(F.col(cell) - own < 0.5, -1).otherwise(1)
-        right = right.withColumn(cell, F.explode(F.array(own, beside)))
+    def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
+        # One number for the cell is less to shuffle. Cells that share it by chance only add candidates.
+        columns = [F.col(c).alias(f"{name}_{n}") for c, n in zip(("user_id", "ts", "lat", "lon"), ("user", "ts", "lat", "lon"))]
+        return rows.select(*columns, F.xxhash64(*cells).alias("_cell"), *more)
 
-    pairs = balanced_join(left, right, cells, slice_rows).where("left_user < right_user")
+    left, right = side(in_cells(at, cells), "left"), side(in_near_cells(at, cells).where("_ahead >= 0"), "right", "_ahead")
+    pairs = balanced_join(left, right, ["_cell"], slice_rows).where(
+        "left_user < right_user OR (_ahead > 0 AND left_user > right_user)"
+    )
     later, earlier = F.greatest("left_ts", "right_ts"), F.least("left_ts", "right_ts")
     distance = haversine_km(F.col("left_lat"), F.col("left_lon"), F.col("right_lat"), F.col("right_lon"))
     met = pairs.where(later <= earlier + F.make_dt_interval(mins=F.lit(minutes))).where(distance <= float(radius_km))
     # First per day: a pair that meets often is reduced before its days are counted.
-    daily = met.select("left_user", "right_user", later.alias("met")).groupBy(
-        F.col("left_user").alias("user_left"), F.col("right_user").alias("user_right"), F.to_date("met").alias("day")
+    users = F.least("left_user", "right_user").alias("user_left"), F.greatest("left_user", "right_user").alias("user_right")
+    daily = met.select(*users, later.alias("met")).groupBy(
+        "user_left", "user_right", F.to_date("met").alias("day")
     ).agg(F.min("met").alias("first"), F.max("met").alias("last"))
     return daily.groupBy("user_left", "user_right").agg(
         F.count(F.lit(1)).alias("days"), F.min("first").alias("first_met"), F.max("last").alias("last_met")

@@ -78,6 +78,23 @@ def test_balanced_join_splits_hot_keys_without_losing_pairs(spark):
     assert got == expected
 
 
+def test_balanced_join_shuffles_each_side_once(spark):
+    left = spark.range(1000).select(F.col("id").alias("k"), F.col("id").alias("a"))
+    right = spark.range(1000).select(F.col("id").alias("k"), F.col("id").alias("b"))
+    joined = balanced_join(left, right, ["k"])
+    assert joined.count() == 1000
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        plan = balanced_join(left, right, ["k"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    # One for the sizes of the keys, and one for each side.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_grid_nearest_city_equals_full_comparison(spark):
     from geomarts.operators.placement import nearest_city, nearest_city_by_grid
 
