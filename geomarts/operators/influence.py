@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from geomarts.operators.canonical import canonical_events
 from geomarts.session import materialize, release, written_mark
 
 DAMPING = 0.85
+# Rows of the likes that one task passes influence along.
+TASK_ROWS = 1_000_000
 
 
 def likes(raw: DataFrame) -> DataFrame:
@@ -33,6 +37,9 @@ def influence(likes: DataFrame, error: float = 0.001) -> DataFrame:
     or to everyone alike if they like nobody. Each round changes the total by at most 85 % of
     the change before, so the changes still to come are bounded by the last one, and every
     user has at least 0.15 / N. It stops once that proves each value right to ``error`` of itself.
+
+    The likes are kept by fan, and the influence of users is brought to them in each round. Joins
+    are merges, since a broadcast would take the users through the driver round after round.
     """
     spark = likes.sparkSession
     outset = written_mark()
@@ -53,12 +60,14 @@ def influence(likes: DataFrame, error: float = 0.001) -> DataFrame:
     ranks = users.withColumn("rank", F.lit(1.0 / n))
     idle = users.where("not likes").count() / n
     mark = written_mark()
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(shares.count() / TASK_ROWS))
+    by_fan = shares.repartition(tasks, "user_id").sortWithinPartitions("user_id").persist()
     while True:
-        passed = shares.join(ranks.select("user_id", "rank"), "user_id").groupBy(F.col("author").alias("user_id")).agg(
+        passed = by_fan.join(ranks.select("user_id", "rank").hint("merge"), "user_id").groupBy(F.col("author").alias("user_id")).agg(
             F.sum(F.col("rank") * F.col("share")).alias("received")
         )
         rank = F.lit((1 - DAMPING + DAMPING * idle) / n) + DAMPING * F.coalesce("received", F.lit(0.0))
-        ranks = ranks.withColumnRenamed("rank", "before").join(passed, "user_id", "left").withColumn("rank", rank)
+        ranks = ranks.withColumnRenamed("rank", "before").join(passed.hint("merge"), "user_id", "left").withColumn("rank", rank)
         ranks = materialize(ranks.select("user_id", "fans", "likes", "rank", "before"), "influence-ranks")
         change, idle = ranks.agg(
             F.sum(F.abs(F.col("rank") - F.col("before"))), F.coalesce(F.sum(F.when(~F.col("likes"), F.col("rank"))), F.lit(0.0))
@@ -67,5 +76,6 @@ def influence(likes: DataFrame, error: float = 0.001) -> DataFrame:
         ranks = ranks.drop("before")
         if change * DAMPING / (1 - DAMPING) <= error * (1 - DAMPING) / n:
             break
+    by_fan.unpersist()
     release(spark, outset, keep=1)
     return ranks.select("user_id", F.col("rank").alias("influence"), "fans")

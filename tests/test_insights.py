@@ -75,6 +75,22 @@ def test_influence_solves_the_equations(spark):
     assert influence(spark.createDataFrame([], "fan long, author long, messages long")).count() == 0
 
 
+def test_influence_rounds_broadcast_nothing(spark, monkeypatch):
+    from geomarts.operators import influence as module
+
+    plans, write = [], module.materialize
+
+    def written(rows, name):
+        if name == "influence-ranks":
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, name)
+
+    monkeypatch.setattr(module, "materialize", written)
+    likes = spark.createDataFrame([(1, 2, 3), (2, 3, 1), (3, 1, 1)], "fan long, author long, messages long")
+    assert influence(likes, error=100.0).count() == 3
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_forecast_beats_last_week_and_ignores_the_future(spark):
     pick = np.random.default_rng(2)
     first, rows = dt.date(2025, 1, 1), []
