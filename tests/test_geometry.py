@@ -148,3 +148,17 @@ def test_octant_join_equals_brute_force(spark):
     df = spark.createDataFrame(points, "user_id long, lat double, lon double, city_name string")
     got = {(r.user_left, r.user_right) for r in pairs_within_octant(df, 1.0, slice_rows=16).collect()}
     assert got == _brute(points, 1.0)
+
+
+def test_pairs_between_equal_brute_force(spark):
+    from geomarts.operators.proximity import pairs_between
+
+    rng = random.Random(7)
+    points = []
+    for uid in range(1, 160):
+        la, lo = rng.choice([(-33.87, 151.21), (89.9995, 0.0), (0.0, 179.9995)])
+        points.append((uid, la + rng.uniform(-0.01, 0.01), ((lo + rng.uniform(-0.01, 0.01) + 180) % 360) - 180, "c"))
+    everyone = spark.createDataFrame(points, "user_id long, lat double, lon double, city_name string")
+    some = everyone.where("user_id % 3 = 0")
+    got = [(r.user_a, r.user_b) for r in pairs_between(some, everyone, 1.0, slice_rows=16).collect()]
+    assert sorted(got) == sorted(p for p in _brute(points, 1.0) if p[0] % 3 == 0 or p[1] % 3 == 0)
