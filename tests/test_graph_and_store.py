@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from geomarts.operators import clustering
 from geomarts.operators.clustering import activity_hotspots
 from geomarts.operators.graph import connected_components
 from geomarts.operators.proximity import balanced_join
 from geomarts.operators.skew import with_group_value
 from geomarts.plans import queries as q
 from geomarts.plans.tables import LANDING, table_path
-from geomarts.session import scratch_path
+from geomarts.session import materialize, scratch_path
 from tests.compare import rows_of_spark
 
 
@@ -112,3 +115,29 @@ def test_hotspots_settle_on_separate_groups(spark):
     assert sorted(round(s.center_lat) for s in spots) == [-17, -15]
     assert all(abs(s.center_lon) > 179.99 and s.messages == s.users == 30 and s.mean_distance_km < 1 for s in spots)
     assert activity_hotspots(points.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("border, passes", [(500_000, 2), (300, 15)])
+def test_hotspots_take_few_passes_and_equal_plain_rounds(spark, monkeypatch, border, passes):
+    random = np.random.default_rng(3)
+    spots = random.uniform(0, 0.2, (2000, 2)) + [[50.0, 10.0]]
+    rows = [(1, "Town", i, i, float(lat), float(lon)) for i, (lat, lon) in enumerate(spots)]
+    points = spark.createDataFrame(rows, "city_id int, city_name string, user_id int, message_id int, lat double, lon double")
+    written = []
+    monkeypatch.setattr(clustering, "materialize", lambda df, name: written.append(name) or materialize(df, name))
+    monkeypatch.setattr(clustering, "BORDER_MESSAGES", border)
+    found = sorted((s.cluster, s.center_lat, s.center_lon, s.messages) for s in activity_hotspots(points).collect())
+
+    first = [r.message_id for r in points.orderBy(F.xxhash64("message_id")).limit(4).collect()]
+    lat, lon = np.radians(spots).T
+    places = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+    middles, near, rounds = places[first], None, 0
+    while near is None or (near != before).any():
+        before, rounds = near, rounds + 1
+        near = ((places[:, None] - middles) ** 2).sum(axis=2).argmin(axis=1)
+        middles = np.stack([places[near == i].mean(axis=0) for i in range(4)])
+        middles /= np.linalg.norm(middles, axis=1)[:, None]
+    assert rounds > 12 and written.count("hotspot-centres") - 1 <= passes
+    for (cluster, c_lat, c_lon, messages), (x, y, z) in zip(found, middles, strict=True):
+        assert messages == (near == cluster).sum()
+        assert (c_lat, c_lon) == pytest.approx((np.degrees(np.arcsin(z)), np.degrees(np.arctan2(y, x))), abs=1e-6)
