@@ -206,7 +206,8 @@ class Scorer:
 
     def _restart(self) -> None:
         self.known: dict[str, int] = {"": 0}
-        self.answers = np.zeros((len(self.table), 4096, FILTERS), np.float32)
+        # Room for all words kept: memory is only taken as rows are filled, and growing would hold two copies.
+        self.answers = np.zeros((len(self.table), 2 * CACHE_WORDS, FILTERS), np.float32)
 
     def raw(self, texts: list[str | None]) -> np.ndarray:
         """Uncalibrated scores."""

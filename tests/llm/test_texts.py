@@ -256,6 +256,14 @@ def test_toxicity_on_held_out_texts():
     assert not found[-2:].any()
 
 
+def test_new_words_do_not_copy_the_answers_to_known_ones():
+    scorer = toxicity.Scorer(toxicity._new_model())
+    scorer.raw(["one two"])
+    answers, word = scorer.answers, "abcdefghijklmnopqrst"
+    scorer.raw([" ".join(a + b + c + d for a in word for b in word for c in word for d in "xy")])
+    assert len(scorer.known) > 10_000 and scorer.answers is answers
+
+
 @pytest.mark.parametrize("task_texts", [2000, 40])
 def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch, task_texts):
     # Made-up texts in which one invented stem marks toxicity; it comes after 20,000 other characters.
