@@ -243,8 +243,8 @@ def _run_rows(ids: pa.Array, found: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "run"])
 
 
-def _origins(docs: DataFrame, lines: DataFrame, held: DataFrame, samples: DataFrame) -> DataFrame:
-    """The group of copies, as ``origin``, of every document that may have any.
+def _possible_copies(docs: DataFrame, lines: DataFrame, held: DataFrame, samples: DataFrame) -> DataFrame:
+    """Texts of the documents that may have copies, by a hash of their id.
 
     Copies share lines or, where an edit changed a long line, runs of words within them.
     """
@@ -255,8 +255,12 @@ def _origins(docs: DataFrame, lines: DataFrame, held: DataFrame, samples: DataFr
     often = _often(samples).withColumn("often", F.lit(1))
     by_runs = samples.join(often, "run", "left").groupBy("doc_id").agg((F.count("often") / F.count("run")).alias("share"))
     alike = alike.union(by_runs.where(F.col("share") >= SHARED_RUNS).select("doc_id"))
-    texts = docs.join(alike, "doc_id", "left_semi").select(F.xxhash64("doc_id").alias("doc_id"), "text")
-    groups = near_duplicates(materialize(texts, "template-copies"), COPY_WIDTH, COPY_PERCENT)
+    return docs.join(alike, "doc_id", "left_semi").select(F.xxhash64("doc_id").alias("doc_id"), "text")
+
+
+def _origins(texts: DataFrame) -> DataFrame:
+    """The group of copies, as ``origin``, of every document among ``texts``."""
+    groups = near_duplicates(texts, COPY_WIDTH, COPY_PERCENT)
     return groups.groupBy(F.col("doc_id").alias("own")).agg(F.min("component_id").alias("origin"))
 
 
@@ -310,7 +314,10 @@ def recurring_lines(
     held = busy.select("doc_id", "unit", F.size("words").alias("n_words")).join(_named(texts), "unit", "left")
     held = materialize(held.withColumn("template", F.coalesce("template", "unit")), "template-held")
 
-    origins = materialize(_origins(docs, lines, held, samples), "template-groups")
+    copies = materialize(_possible_copies(docs, lines, held, samples), "template-copies")
+    # The parsed lines, about as large as the texts, aren't read again.
+    release(docs.sparkSession, mark, keep=2)
+    origins = materialize(_origins(copies), "template-groups")
     own = held.withColumn("own", F.xxhash64("doc_id")).join(origins, "own", "left")
     held = materialize(own.withColumn("origin", F.coalesce("origin", "own")).drop("own"), "template-origins")
     # Only the groups and these lines are read from here on.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import time
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from geomarts.llm import bpe, chats, mixing, near_text, pages, queries, templates, toxicity, urls
+from geomarts.session import shared_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -111,6 +113,21 @@ def test_lines_shared_by_texts_of_one_length_go(spark):
     assert all(got[i].text == text for i, text in rows[12:])
 
 
+def test_parsed_lines_are_gone_before_copies_are_compared(spark, monkeypatch):
+    seen = []
+
+    def compare(*args):
+        seen.extend(name.rsplit("-", 1)[0] for name in os.listdir(folder.removeprefix("file:")) if name not in before)
+        return near_text.near_duplicates(*args)
+
+    folder = shared_dir(spark)
+    before = set(os.listdir(folder.removeprefix("file:")))
+    monkeypatch.setattr(templates, "near_duplicates", compare)
+    docs = spark.createDataFrame([(i, f"a line that all documents share\nand one of its own {i}") for i in range(12)], "doc_id long, text string")
+    templates.recurring_lines(docs).count()
+    assert "template-copies" in seen and "template-held" in seen and "template-lines" not in seen
+
+
 def test_short_lines_go_if_many_documents_hold_them(spark):
     # Made-up pages: a two-word link on all of them, another on a few.
     rows = [(i, " ".join(_words(i, 30)) + "\nRead more" + "\nSign in" * (i < 20)) for i in range(60)]
